@@ -7,12 +7,19 @@ range-partitioned on the ordering (so a hot group spans many partitions),
 numbered or summed inside each partition, and corrected by a small table with
 one row per partition (and group), whose size is bounded by the partition
 count.
+
+The range-partitioned rows feed two branches (the per-partition totals and
+the rows themselves), so they are persisted: two separate range exchanges
+would sample different split points and disagree about which row is in which
+partition. A lost cached block is recomputed from the same shuffle, whose
+split points are fixed once per query, so recovery gives the same partitions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +41,7 @@ def sequential_index(df: DataFrame, order: list, out_col: str = "position",
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
@@ -56,7 +64,8 @@ def grouped_prefix_sum(df: DataFrame, group_cols: list[str], order_cols: list, v
     totals of the group's pieces in earlier partitions.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = (df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_part", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
     w_local = (Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(w_local), F.lit(0)))

@@ -40,8 +40,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads the session's checkpoint directory (``spark.checkpoint.dir``, or one
-    set with ``SparkContext.setCheckpointDir``). Raises when none is set,
-    because a machine-local fallback would break on a cluster.
+    set with ``SparkContext.setCheckpointDir``). When neither is set it falls
+    back to a folder in the SQL warehouse, never to a machine-local temp dir.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -51,8 +51,12 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir to shared storage")
+    # No checkpoint folder configured: use a folder inside the SQL warehouse,
+    # which a cluster places on shared storage for its managed tables.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{warehouse.rstrip('/')}/_sparkloom_work"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
