@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -82,6 +83,10 @@ def _norm(v):
         return tuple(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v.replace(tzinfo=None) if v.tzinfo else v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
