@@ -36,12 +36,23 @@ def sequential_index(df: DataFrame, order: list, out_col: str = "position",
     get distinct positions in an arbitrary order, so make the ordering total
     when ties matter.
     """
+    return index_from_ranged(ranged_rows(df, order, partitions), out_col)
+
+
+def ranged_rows(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, tagged with their
+    partition and their row number inside it, and persisted (see above).
+    Callers that own the lifetime (such as a streaming batch) unpersist it."""
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def index_from_ranged(ranged: DataFrame, out_col: str = "position") -> DataFrame:
+    """Turn per-partition row numbers into global positions."""
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
