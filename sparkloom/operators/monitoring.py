@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import MONITORED_DAY_EPOCH, time_of_day_ts
-from .ordering import sequential_index
+from .ordering import prefix_aggregate, sequential_index
 
 ENTRANCE_ROOM = "1000"
 UNSAFE_ROOM = "26"
@@ -50,18 +50,43 @@ def event_times(registrations: DataFrame, sensors: DataFrame) -> DataFrame:
     return reg.unionByName(sen).withColumn("ts", time_of_day_ts("time"))
 
 
+def registration_events(registrations: DataFrame) -> DataFrame:
+    """Registrations as sightings in the entrance room, with their phone."""
+    return registrations.select(
+        time_of_day_ts("time").alias("ts"), F.lit("registration").alias("source"), "line_no", "child_id",
+        F.lit(ENTRANCE_ROOM).alias("room"), F.lit(True).alias("is_registration"), "phone").where(
+        F.col("ts").isNotNull())
+
+
+def sensor_events(sensors: DataFrame) -> DataFrame:
+    """Sensor moves as sightings in their ``to_room``, without a phone."""
+    return sensors.select(
+        time_of_day_ts("time").alias("ts"), F.lit("sensor").alias("source"), "line_no", "child_id",
+        F.col("to_room").alias("room"), F.lit(False).alias("is_registration"),
+        F.lit(None).cast("string").alias("phone")).where(F.col("ts").isNotNull() & F.col("room").isNotNull())
+
+
 def merge_events(registrations: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per sighting: registrations in the entrance room with their phone,
     sensor moves in their ``to_room`` without one. Rows without a valid time,
     and sensor rows without ``to_room``, are dropped."""
-    reg = registrations.select(
-        time_of_day_ts("time").alias("ts"), F.lit("registration").alias("source"), "line_no", "child_id",
-        F.lit(ENTRANCE_ROOM).alias("room"), F.lit(True).alias("is_registration"), "phone")
-    sen = sensors.select(
-        time_of_day_ts("time").alias("ts"), F.lit("sensor").alias("source"), "line_no", "child_id",
-        F.col("to_room").alias("room"), F.lit(False).alias("is_registration"),
-        F.lit(None).cast("string").alias("phone"))
-    return reg.unionByName(sen).where(F.col("ts").isNotNull() & F.col("room").isNotNull())
+    return registration_events(registrations).unionByName(sensor_events(sensors))
+
+
+def drop_late_rows(rows: DataFrame, lateness_s: int = 600, carried_max: Column | None = None) -> DataFrame:
+    """Rows of one input table that are not late, in ``line_no`` order.
+
+    A row is late when its time is more than ``lateness_s`` seconds before the
+    greatest valid time of the table's earlier lines (``carried_max`` covers
+    lines seen before this DataFrame). The running maximum is a distributed
+    prefix aggregate, so no single task sees the whole table.
+    """
+    timed = rows.withColumn("_t", F.unix_micros(time_of_day_ts("time")))
+    prior = prefix_aggregate(timed, [], [F.col("line_no")], "_t", "_prior", "max")
+    if carried_max is not None:
+        prior = prior.withColumn("_prior", F.greatest(F.col("_prior"), carried_max))
+    late = F.col("_t") < F.col("_prior") - lateness_s * 1_000_000
+    return prior.where(~F.coalesce(late, F.lit(False))).drop("_t", "_prior")
 
 
 def event_order() -> list[Column]:

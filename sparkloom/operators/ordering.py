@@ -20,7 +20,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
@@ -62,10 +62,6 @@ def index_from_ranged(ranged: DataFrame, out_col: str = "position") -> DataFrame
             .drop("_mid", "_part", "_local", "_base"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def grouped_prefix_sum(df: DataFrame, group_cols: list[str], order_cols: list, value_col: str,
                        out_col: str, partitions: int | None = None) -> DataFrame:
     """Add the sum of ``value_col`` over the earlier rows of each group (exclusive).
@@ -74,20 +70,35 @@ def grouped_prefix_sum(df: DataFrame, group_cols: list[str], order_cols: list, v
     across range partitions, summed locally, and each piece is offset by the
     totals of the group's pieces in earlier partitions.
     """
+    return prefix_aggregate(df, group_cols, order_cols, value_col, out_col, "sum", partitions)
+
+
+def prefix_aggregate(df: DataFrame, group_cols: list[str], order_cols: list, value_col: str,
+                     out_col: str, how: str = "sum", partitions: int | None = None) -> DataFrame:
+    """Exclusive running ``sum`` or ``max`` of ``value_col`` within each group in order.
+
+    For ``sum`` rows with no earlier value get 0; for ``max`` they get NULL.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = (df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_part", F.spark_partition_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
     w_local = (Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(w_local), F.lit(0)))
-    totals = ranged.groupBy("_part", *group_cols).agg(F.sum(value_col).alias("_total"))
-    w_seg = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", agg(value_col).over(w_local))
+    totals = ranged.groupBy("_part", *group_cols).agg(agg(value_col).alias("_total"))
+    w_seg = (Window.partitionBy(*group_cols).orderBy("_part") if group_cols else Window.orderBy("_part")
+             ).rowsBetween(Window.unboundedPreceding, -1)
     seg = totals.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_part").alias("_g_part"),
-                        F.coalesce(F.sum("_total").over(w_seg), F.lit(0)).alias("_base"))
+                        agg("_total").over(w_seg).alias("_base"))
     cond = reduce(lambda a, b: a & b,
                   [local[c].eqNullSafe(seg[f"_g_{c}"]) for c in group_cols] + [local["_part"] == seg["_g_part"]])
     joined = local.join(seg, cond)
-    return (joined.withColumn(out_col, (F.col("_base") + F.col("_local")).cast("bigint"))
+    if how == "sum":
+        value = F.coalesce(F.col("_base"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        value = F.greatest(F.col("_base"), F.col("_local"))
+    return (joined.withColumn(out_col, value)
             .drop("_part", "_local", "_base", "_g_part", *[f"_g_{c}" for c in group_cols]))
 
 

@@ -35,4 +35,4 @@ def lines_as_chunks(lines: DataFrame, file_col: str = "file_name", order_col: st
         F.encode(F.concat(F.col(line_col), F.lit("\n")), "UTF-8").alias("chunk"))
     sized = sized.withColumn("_len", F.octet_length("chunk").cast("bigint"))
     offsets = grouped_prefix_sum(sized, ["file_id"], ["_order"], "_len", "byte_offset")
-    return offsets.select("file_id", "byte_offset", "chunk")
+    return offsets.select("file_id", F.col("byte_offset").cast("bigint").alias("byte_offset"), "chunk")
