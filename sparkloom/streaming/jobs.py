@@ -156,7 +156,9 @@ def run_tiered_discounts_stream(spark: SparkSession, source: str, out: str, chec
     """Price purchases as they arrive and append them to CSV files (exactly once)."""
     purchases = read_stream(spark, source, "purchases", fmt=fmt, max_files_per_trigger=max_files_per_trigger)
     priced = mon.tiered_discounts(purchases)
-    writer = priced.writeStream.format("csv").option("header", True).option("path", out).outputMode("append")
+    writer = (priced.writeStream.format("csv").option("header", True).option("path", out)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .outputMode("append"))
     return start(writer, checkpoint, available_now)
 
 
@@ -165,8 +167,14 @@ def tiered_discounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "tiered_discounts_stream")
     run_tiered_discounts_stream(spark, table_glob(data_dir, "purchases"), f"{folder}/out", f"{folder}/checkpoint",
                                 fmt="parquet")
+    return read_discounts(spark, f"{folder}/out")
+
+
+def read_discounts(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files written by the discount stream, names kept exactly (spaces included)."""
     return (spark.read.schema("id string, customer_name string, amount double, discount double")
-            .option("header", True).csv(f"{folder}/out"))
+            .option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 # Child directory -------------------------------------------------------------------

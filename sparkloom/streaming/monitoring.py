@@ -245,6 +245,7 @@ def flush(spark: SparkSession, accepted_regs: str, accepted_sensors: str, out: s
         full = _batch_result(name, events)
         emitted = read_emitted(spark, out, name)
         rest = full if emitted is None else full.join(emitted.select(*_KEYS[name]), _KEYS[name], "left_anti")
+        rest = rest.select(*full.columns)
         rest.write.mode("overwrite").parquet(f"{out}/{name}_final")
     events.unpersist()
 

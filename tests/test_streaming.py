@@ -37,7 +37,8 @@ def _arrive(df, folder, order_col, pieces, fmt="parquet"):
 
 def _write(part, folder, fmt):
     if fmt == "csv":
-        part.write.mode("append").option("header", True).csv(folder)
+        (part.write.mode("append").option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(folder))
     else:
         part.write.mode("append").parquet(folder)
 
@@ -95,8 +96,7 @@ def test_tiered_discounts_csv_stream_restart(spark, small_dir, scratch):
         spark, scratch, "td", "purchases", "id",
         lambda s, o, c: jobs.run_tiered_discounts_stream(spark, s, o, c, fmt="csv", max_files_per_trigger=1),
         fmt="csv", data_dir=small_dir)
-    got = spark.read.schema("id string, customer_name string, amount double, discount double").option(
-        "header", True).csv(out)
+    got = jobs.read_discounts(spark, out)
     _same(got, mon_jobs.tiered_discounts(spark, small_dir))
 
 
