@@ -43,7 +43,8 @@ def run_prefix_sort(spark: SparkSession, data_dir: str, out_dir: str, files: int
 
 
 def _corpus_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines_as_chunks(read_table(spark, data_dir, "corpus_lines").select("file_name", "line_no", "line"))
+    lines = read_table(spark, data_dir, "corpus_lines", balance=True)
+    return lines_as_chunks(lines.select("file_name", "line_no", "line"))
 
 
 def xor_checksum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ DEFAULT_KEYWORDS = ["history", "adventure"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines")
+    return read_table(spark, data_dir, "corpus_lines", balance=True)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = False) -> DataFrame:
+    """Read one input table with its declared schema.
+
+    ``balance`` is for jobs with heavy per-row work (tokenizing, parsing): see
+    ``spread``.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df) if balance else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A file written as one row group is read by a single task, which would then
+    tokenize, parse or join everything alone. Large inputs already have at
+    least as many splits as cores and are returned unchanged; filters and
+    column pruning still reach the Parquet scan through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
