@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import MONITORED_DAY_EPOCH, time_of_day_ts
+from ..session import shuffle_partitions
 from .ordering import prefix_aggregate, sequential_index
 
 ENTRANCE_ROOM = "1000"
@@ -99,21 +101,45 @@ def ordered_events(events: DataFrame) -> DataFrame:
     return sequential_index(events, event_order(), "ord").select("ord", *EVENT_COLUMNS)
 
 
-def _child_window() -> Window:
-    return Window.partitionBy("child_id").orderBy(*event_order())
-
-
-def with_child_context(events: DataFrame) -> DataFrame:
+def with_child_context(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``next_ts`` (the child's next event), ``registered`` (a registration
     at or before this event) and ``reg_phone`` (phone of the child's latest
-    registration at or before it, NULL phones included)."""
-    w = _child_window()
+    registration at or before it, NULL phones included).
+
+    A segmented scan instead of a window per child: rows are range-partitioned
+    on (child, event order), so a child with a large share of the rows spans
+    several partitions. Each piece (partition, child) is scanned locally; a
+    table with one row per piece (its first time, whether it holds a
+    registration, its last registration) carries values across pieces of the
+    same child, and is joined back on (partition, child).
+    """
+    n = partitions or shuffle_partitions(events.sparkSession)
+    order = event_order()
+    reg_struct = F.when(F.col("is_registration"), F.struct(F.col("phone").alias("p")))
+    ranged = (events.repartitionByRange(n, F.col("child_id"), *order)
+              .withColumn("_part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK))
+    w = Window.partitionBy("_part", "child_id").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    last_reg = F.last(F.when(F.col("is_registration"), F.struct(F.col("phone").alias("p"))), ignorenulls=True)
-    return (events
-            .withColumn("next_ts", F.lead("ts").over(w))
-            .withColumn("registered", F.max(F.col("is_registration").cast("int")).over(upto) == 1)
-            .withColumn("reg_phone", last_reg.over(upto)["p"]))
+    local = (ranged.withColumn("_next", F.lead("ts").over(w))
+             .withColumn("_reg", F.max(F.col("is_registration").cast("int")).over(upto))
+             .withColumn("_last_reg", F.last(reg_struct, ignorenulls=True).over(upto)))
+    pieces = ranged.groupBy("_part", "child_id").agg(
+        F.min("ts").alias("_first"), F.max(F.col("is_registration").cast("int")).alias("_has_reg"),
+        F.max_by(reg_struct, F.when(F.col("is_registration"), F.struct("ts", "line_no", "source")))
+        .alias("_piece_reg"))
+    by_child = Window.partitionBy("child_id").orderBy("_part")
+    before = by_child.rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.select(
+        F.col("_part").alias("_c_part"), F.col("child_id").alias("_c_child"),
+        F.lead("_first").over(by_child).alias("_next_piece_first"),
+        F.max("_has_reg").over(before).alias("_reg_before"),
+        F.last("_piece_reg", ignorenulls=True).over(before).alias("_phone_before"))
+    joined = local.join(carried, (local["_part"] == carried["_c_part"]) & (local["child_id"] == carried["_c_child"]))
+    return joined.select(
+        *events.columns,
+        F.coalesce("_next", "_next_piece_first").alias("next_ts"),
+        (F.greatest(F.col("_reg"), F.coalesce(F.col("_reg_before"), F.lit(0))) == 1).alias("registered"),
+        F.coalesce(F.col("_last_reg"), F.col("_phone_before"))["p"].alias("reg_phone"))
 
 
 def _clock(events: DataFrame) -> Column:

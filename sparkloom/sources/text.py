@@ -57,8 +57,8 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     raw = spark.read.option("lineSep", "\n}").schema("value string").text(path)
     fragment = F.regexp_replace(F.col("value"), r"^[\s,\[\]]+", "")
     fragment = F.regexp_replace(fragment, r"[\s,\]]+$", "")
+    # The separator consumed each record's closing brace; put it back.
     body = (raw.select(fragment.alias("frag"))
             .where(F.length("frag") > 0)
-            .select(F.when(F.col("frag").endswith("}"), F.col("frag"))
-                    .otherwise(F.concat(F.col("frag"), F.lit("}"))).alias("doc")))
+            .select(F.concat(F.col("frag"), F.lit("}")).alias("doc")))
     return body.select(F.from_json("doc", schema).alias("r")).select("r.*")

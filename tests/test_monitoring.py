@@ -86,3 +86,22 @@ def test_tiered_discount_hand_case(spark):
                                "id string, first_name string, last_name string, amount double")
     got = {r.id: (r.customer_name, r.discount) for r in mon.tiered_discounts(df).collect()}
     assert got == {"b": (None, 2.5), "c": ("A B", 10.0), "d": ("A B", 50.0)}
+
+
+def test_child_context_stitches_a_hot_child_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    # Made-up sightings: one child has most rows; registrations are sprinkled in.
+    sens = [(i, f"{8 + i // 3600:02d}:{(i // 60) % 60:02d}:{i % 60:02d}", "s", "hot" if i % 10 else f"c{i % 7}",
+             "1", str(i % 30)) for i in range(2000)]
+    regs = [(j, f"{8 + (j * 97) // 3600:02d}:{((j * 97) // 60) % 60:02d}:{(j * 97) % 60:02d}",
+             "hot" if j % 2 else "c3", "P", "C", None if j % 5 == 0 else f"555-{j}") for j in range(40)]
+    ev = _events(spark, regs, sens)
+    got = mon.with_child_context(ev, partitions=13).select("source", "line_no", "next_ts", "registered", "reg_phone")
+    w = Window.partitionBy("child_id").orderBy(*mon.event_order())
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    last_reg = F.last(F.when(F.col("is_registration"), F.struct(F.col("phone").alias("p"))), ignorenulls=True)
+    want = ev.select("source", "line_no", F.lead("ts").over(w).alias("next_ts"),
+                     (F.max(F.col("is_registration").cast("int")).over(upto) == 1).alias("registered"),
+                     last_reg.over(upto)["p"].alias("reg_phone"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
