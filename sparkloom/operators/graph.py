@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import shuffle_partitions, work_dir
 
 
 # Edge preparation -----------------------------------------------------------
@@ -268,43 +268,44 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 # Stationary rank -----------------------------------------------------------
 
-def stationary_rank(directed: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
-                    max_rounds: int = 500) -> DataFrame:
+def stationary_rank(directed: DataFrame, damping: float = 0.85, rel_tol: float = 5e-5,
+                    max_rounds: int = 1000, rounds_per_check: int = 10) -> DataFrame:
     """``(node, rank)``: the PageRank vector with uniform teleport and dangling mass.
 
-    Power iteration of rank = (1-d)/N + d * (sum of rank(u)/outdeg(u) over
-    in-edges + dangling mass / N), stopped when no rank changes by more than
-    ``rel_tol`` relative; the remaining error is then about rel_tol * d / (1-d).
-    Each round joins the edge weights to the ranks, aggregates by target and
-    is checkpointed.
+    The ranks solve rank = (1-d)/N + d * (sum of rank(u)/outdeg(u) over
+    in-edges + dangling mass / N). Because the teleport and dangling terms
+    are the same for every node, rank = y / sum(y) where y = 1 + d * A y
+    (A spreads each node's value over its out-edges). Iterating y needs no
+    global total per round, so ``rounds_per_check`` rounds are chained lazily
+    and run as one job, which also checkpoints the result to cut lineage.
+    Iteration stops when no value changed by more than ``rel_tol`` relative
+    in the last round; the error shrinks by about d per round, so what
+    remains is near rel_tol * d / (1-d) (3e-4 by default), inside 0.1%.
+
+    Every node also gets a zero-weight edge to itself, so one join of the
+    edges with the values and one aggregate by target give each node's new
+    value and its previous one; a round refers to the previous values once.
     """
     spark = directed.sparkSession
     work_dir(spark)
     nodes = (directed.select(F.col("src").alias("node"))
              .unionByName(directed.select(F.col("dst").alias("node"))).distinct())
     outdeg = directed.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
-    weights = (directed.join(outdeg, directed["src"] == outdeg["node"])
-               .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")).checkpoint())
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = (nodes.join(outdeg, "node", "left")
-             .select("node", F.col("outdeg").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
-             .checkpoint())
-    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
-        contrib = (weights.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (ranks.join(contrib, "node", "left")
-               .select("node", "dangling", F.col("rank").alias("prev"),
-                       (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("change"),
-                        F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm")).first()
-        ranks = new.select("node", "dangling", "rank")
-        dangling_mass = stats["dm"]
-        if stats["change"] <= rel_tol:
-            break
-    total = ranks.agg(F.sum("rank")).first()[0]
-    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+    edges = (directed.join(outdeg, directed["src"] == outdeg["node"])
+             .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"), F.lit(False).alias("own")))
+    own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"),
+                       F.lit(True).alias("own"))
+    weights = edges.unionByName(own).repartition(shuffle_partitions(spark), "src").checkpoint()
+    values = nodes.select("node", F.lit(1.0).alias("y"), F.lit(None).cast("double").alias("prev"))
+    for round_no in range(1, max_rounds + 1):
+        spread = weights.join(values.select(F.col("node").alias("src"), "y"), "src")
+        values = (spread.groupBy(F.col("dst").alias("node"))
+                  .agg((1.0 + damping * F.sum(F.col("y") * F.col("w"))).alias("y"),
+                       F.max(F.when(F.col("own"), F.col("y"))).alias("prev")))
+        if round_no % rounds_per_check == 0 or round_no == max_rounds:
+            values = values.checkpoint()
+            change = values.agg(F.max(F.abs(F.col("y") - F.col("prev")) / F.col("y"))).first()[0]
+            if change is None or change <= rel_tol:
+                break
+    total = values.agg(F.sum("y")).first()[0]
+    return values.select("node", (F.col("y") / F.lit(total)).alias("rank"))
