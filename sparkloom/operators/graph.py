@@ -131,7 +131,8 @@ def _ranked(und: DataFrame) -> DataFrame:
 
 def triangles(und: DataFrame) -> DataFrame:
     """``(x, y, z)``: each triangle once (``x`` its lowest-ranked node, ``y < z`` by id)."""
-    o = _ranked(und)
+    work_dir(und.sparkSession)
+    o = _ranked(und).checkpoint()  # both sides of the wedge join read one copy
     o1, o2 = o.alias("o1"), o.alias("o2")
     wedges = (o1.join(o2, (F.col("o1.u") == F.col("o2.u")) & (F.col("o1.v") < F.col("o2.v")))
               .select(F.col("o1.u").alias("x"), F.col("o1.v").alias("y"), F.col("o2.v").alias("z")))
@@ -180,8 +181,10 @@ def three_cycles(directed: DataFrame) -> DataFrame:
     d = directed.where(F.col("src") != F.col("dst"))
     deg = degrees(undirected_edges(d))
     ds, dd = deg.alias("ds"), deg.alias("dd")
+    work_dir(directed.sparkSession)
     ranked = (d.join(ds, F.col("src") == F.col("ds.node")).join(dd, F.col("dst") == F.col("dd.node"))
-              .select("src", "dst", F.col("ds.degree").alias("gs"), F.col("dd.degree").alias("gd")))
+              .select("src", "dst", F.col("ds.degree").alias("gs"), F.col("dd.degree").alias("gd"))
+              .checkpoint())
     src_low = (F.col("gs") < F.col("gd")) | ((F.col("gs") == F.col("gd")) & (F.col("src") < F.col("dst")))
     out_hi = ranked.where(src_low).select(F.col("src").alias("v"), F.col("dst").alias("p"))
     in_hi = ranked.where(~src_low).select(F.col("dst").alias("v"), F.col("src").alias("q"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import graph
 from ..sources.sinks import joined_line, write_lines
+from ..session import work_dir
 from ..sources.tables import read_table
 
 
@@ -20,11 +21,16 @@ def _citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _directed(spark, data_dir, keep_self_loops=False):
-    return graph.directed_edges(_citations(spark, data_dir), keep_self_loops=keep_self_loops)
+    """Distinct directed edges, materialized once: jobs read them in several
+    branches, and a reliable checkpoint keeps them from being recomputed."""
+    work_dir(spark)
+    return graph.directed_edges(_citations(spark, data_dir), keep_self_loops=keep_self_loops).checkpoint()
 
 
 def _undirected(spark, data_dir):
-    return graph.undirected_edges(_citations(spark, data_dir))
+    """The simple undirected graph, materialized once for the same reason."""
+    work_dir(spark)
+    return graph.undirected_edges(_citations(spark, data_dir)).checkpoint()
 
 
 def direct_citers(spark: SparkSession, data_dir: str) -> DataFrame:
