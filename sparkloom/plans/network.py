@@ -73,8 +73,8 @@ def run_fanout_job(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10
 def run_trace_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the validated trace table and the quarantined rows with reasons."""
     classified = network.classify_trace_rows(read_table(spark, data_dir, "net_trace")).persist()
-    network.valid_trace(classified).write.mode("overwrite").parquet(f"{out_dir}/trace")
-    network.quarantined_trace(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    network.valid_trace(classified).write.mode("errorifexists").parquet(f"{out_dir}/trace")
+    network.quarantined_trace(classified).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     classified.unpersist()
 
 
@@ -82,8 +82,8 @@ def run_verdict_classifier(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Write connection scores and return the held-out area under the ROC curve."""
     scores, auc = classify.fit_and_score(read_table(spark, data_dir, "net_trace"),
                                          read_table(spark, data_dir, "fw_verdicts"))
-    scores.write.mode("overwrite").parquet(f"{out_dir}/scores")
-    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").json(f"{out_dir}/metrics")
+    scores.write.mode("errorifexists").parquet(f"{out_dir}/scores")
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("errorifexists").json(f"{out_dir}/metrics")
     return auc
 
 

@@ -39,7 +39,7 @@ def run_prefix_sort(spark: SparkSession, data_dir: str, out_dir: str, files: int
     records = read_table(spark, data_dir, "sort_records").select(sort_key().alias("key"), "line")
     (records.repartitionByRange(files, "key", "line").sortWithinPartitions("key", "line")
      .select(F.concat_ws("\t", "key", "line").alias("value"))
-     .write.mode("overwrite").text(out_dir))
+     .write.mode("errorifexists").text(out_dir))
 
 
 def _corpus_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

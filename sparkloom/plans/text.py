@@ -85,7 +85,7 @@ def run_ranked_word_count(spark: SparkSession, data_dir: str, out_dir: str) -> N
 def run_bigram_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Count bigrams, then write the per-initial winners as tab-separated text."""
     counts = bigram_count(spark, data_dir)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/bigram_counts")
+    counts.write.mode("errorifexists").parquet(f"{out_dir}/bigram_counts")
     winners = text.top_per_initial(spark.read.parquet(f"{out_dir}/bigram_counts"))
     write_lines(winners, f"{out_dir}/winners", joined_line("\t", "initial", "bigram", "n"),
                 sort_by=[F.col("initial")])

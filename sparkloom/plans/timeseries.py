@@ -70,8 +70,8 @@ def run_price_ingest(spark: SparkSession, csv_path: str, out_dir: str) -> None:
     """Read CSV prices with the declared schema, quarantine impossible dates, write the clean table."""
     prices = read_delimited(spark, csv_path, SCHEMAS["stock_prices"], sep=",")
     clean, quarantined = ts.ingest(prices)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/prices")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean.write.mode("errorifexists").parquet(f"{out_dir}/prices")
+    quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
 
 
 def run_growth_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -2,7 +2,7 @@
 
 Writers are the only place jobs touch storage. They write part files in
 parallel (one per partition) unless a fixed file count is part of the
-output's meaning.
+output's meaning, and by default refuse to replace an existing output.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
     """Tab-separated (by default) part files with no header and no quoting."""
     (df.write.mode(mode)
      .option("sep", sep).option("header", False)
@@ -19,7 +19,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "over
      .csv(path))
 
 
-def write_lines(df: DataFrame, path: str, line: Column, mode: str = "overwrite",
+def write_lines(df: DataFrame, path: str, line: Column, mode: str = "errorifexists",
                 sort_by: list | None = None, single_file: bool = False) -> None:
     """Write one formatted text line per row.
 

@@ -49,13 +49,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
-def overwrite_table(path: str):
-    """A ``foreachBatch`` function that replaces the table at ``path`` with the batch."""
+def publish_versions(path: str):
+    """A ``foreachBatch`` function that publishes each batch's complete table
+    as a new version ``path/v=<batch id>``.
+
+    Nothing already published is replaced; a retried batch rewrites only its
+    own version, which this job created.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/v={batch_id:012d}")
     return write
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version published by ``publish_versions``."""
+    versions = sorted(n for n in list_names(spark, path) if n.startswith("v="))
+    if not versions:
+        raise FileNotFoundError(f"no published version under {path}")
+    return spark.read.parquet(f"{path}/{versions[-1]}")
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -18,7 +18,8 @@ from ..operators import monitoring as mon
 from ..operators import network, social, text
 from ..operators.ordering import index_from_ranged, ranged_rows
 from ..sources.tables import read_table
-from .common import list_names, overwrite_table, path_exists, read_stream, run_folder, start, table_glob
+from .common import (list_names, path_exists, publish_versions, read_latest, read_stream, run_folder, start,
+                     table_glob)
 
 # Tweets arrive up to two days late; state for a tweet id is kept this long
 # past the newest event time, which covers every copy of an on-time record.
@@ -29,11 +30,11 @@ TWEET_LATENESS = "3 days"
 
 def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep per-word counts in the checkpointed state; publish the complete table after each batch."""
+    """Keep per-word counts in the checkpointed state; publish the complete table as a new version after each batch."""
     lines = read_stream(spark, source, "corpus_lines", max_files_per_trigger=max_files_per_trigger)
     counts = (lines.select(F.explode(word_tokens("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_table(out))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out))
     return start(writer, checkpoint, available_now)
 
 
@@ -41,7 +42,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts computed by the stream over the whole corpus table."""
     folder = run_folder(spark, "word_count_stream")
     run_word_count_stream(spark, table_glob(data_dir, "corpus_lines"), f"{folder}/counts", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/counts")
+    return read_latest(spark, f"{folder}/counts")
 
 
 # Keyword counts ----------------------------------------------------------------
@@ -53,8 +54,8 @@ def run_keyword_counts_stream(spark: SparkSession, source: str, out: str, checkp
     lines = read_stream(spark, source, "corpus_lines", max_files_per_trigger=max_files_per_trigger)
     totals = text.keyword_counts(lines.select("line"), keywords)
     state = f"{checkpoint}_totals"
-    start(totals.writeStream.outputMode("complete").foreachBatch(overwrite_table(state)), checkpoint, True)
-    final = spark.read.parquet(state)
+    start(totals.writeStream.outputMode("complete").foreachBatch(publish_versions(state)), checkpoint, True)
+    final = read_latest(spark, state)
     final.coalesce(1).write.mode("append").option("header", False).csv(out)
 
 
@@ -118,7 +119,7 @@ def run_hashtag_counts_stream(spark: SparkSession, source: str, out: str, checkp
             .dropDuplicatesWithinWatermark(["tweet_id"]))
     counts = (once.select(F.explode(F.array_distinct(social.usable_tags())).alias("tag"))
               .groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_table(out))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out))
     return start(writer, checkpoint, available_now)
 
 
@@ -126,7 +127,7 @@ def hashtag_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag counts maintained by the stream over the whole tweet table."""
     folder = run_folder(spark, "hashtag_counts_stream")
     run_hashtag_counts_stream(spark, table_glob(data_dir, "tweets"), f"{folder}/counts", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/counts")
+    return read_latest(spark, f"{folder}/counts")
 
 
 # Firewall ------------------------------------------------------------------------
@@ -137,7 +138,7 @@ def run_blocked_sources_stream(spark: SparkSession, source: str, verdicts: DataF
     counts per source; the complete counts are published after each batch."""
     trace = read_stream(spark, source, "net_trace", max_files_per_trigger=max_files_per_trigger)
     counts = network.blocked_counts(network.blocked_log(trace, verdicts))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_table(out))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out))
     return start(writer, checkpoint, available_now)
 
 
@@ -146,7 +147,7 @@ def blocked_sources_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "blocked_sources_stream")
     run_blocked_sources_stream(spark, table_glob(data_dir, "net_trace"), read_table(spark, data_dir, "fw_verdicts"),
                                f"{folder}/counts", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/counts")
+    return read_latest(spark, f"{folder}/counts")
 
 
 # Purchases -----------------------------------------------------------------------

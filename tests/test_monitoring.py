@@ -81,6 +81,7 @@ def test_anchored_windows_hand_case(spark):
 
 
 def test_tiered_discount_hand_case(spark):
+    # Made-up purchases for the test.
     df = spark.createDataFrame([("a", "A", "B", 249.99), ("b", "A", None, 250.0), ("c", "A", "B", 500.0),
                                 ("d", "A", "B", 1000.0), ("e", "A", "B", None)],
                                "id string, first_name string, last_name string, amount double")

@@ -26,6 +26,7 @@ def test_trace_ingest_matches_sql(spark, odd_dir):
 
 
 def test_blocked_rows_multiply_and_case_matters(spark):
+    # Made-up connections and verdicts for the test.
     trace = spark.createDataFrame(
         [(1, "09:00:00", "1.1.1.1.5", "2.2.2.2.80:"), (2, "09:00:01", "1.1.1.1.6", "2.2.2.2.80:"),
          (3, "09:00:02", "1.1.1.1.7", None), (None, "09:00:03", "1.1.1.1.8", "2.2.2.2.80:")],
@@ -39,6 +40,7 @@ def test_blocked_rows_multiply_and_case_matters(spark):
 
 
 def test_fanout_strips_ports_and_filters_protocol(spark):
+    # Made-up packet rows for the test.
     trace = spark.createDataFrame(
         [("1.1.1.1.5", "2.2.2.2.80:", "tcp"), ("1.1.1.1.5", "2.2.2.2.443:", "tcp"),
          ("1.1.1.1.5", "3.3.3.3.53:", "udp"), ("1.1.1.1.9", "4.4.4.4.1:", "TCP")],
@@ -47,6 +49,7 @@ def test_fanout_strips_ports_and_filters_protocol(spark):
 
 
 def test_trace_quarantine_reasons(spark):
+    # Made-up packet rows for the test, some deliberately malformed.
     trace = spark.createDataFrame(
         [(1, "09:00:01.5", "IP", "10.0.0.1.4431", ">", "10.0.0.9.80:", "tcp", "0"),
          (2, "09:00:01", "IP", "10.0.0.1", ">", "10.0.0.9.80:", "tcp", "0"),

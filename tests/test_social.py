@@ -25,6 +25,7 @@ TWEET_SCHEMA = ("tweet_id long, user struct<screen_name:string, followers_count:
 
 
 def test_tweet_hand_case(spark):
+    # Made-up posts and users for the test.
     tweets = spark.createDataFrame([
         (1, ("ann", 12), ([("Go",), ("Go",), ("go",)],)),
         (2, ("ann", 15), ([],)),
@@ -40,6 +41,7 @@ def test_tweet_hand_case(spark):
 
 
 def test_reports_hand_cases(spark):
+    # Made-up tracts and repositories for the test.
     tracts = spark.createDataFrame([("IA", 5), ("IA", 7), ("TX", 20), ("USPS", None)], "state string, aland long")
     assert [tuple(r) for r in reports.top_land_area(tracts).collect()] == [("TX", 20), ("IA", 12), ("USPS", None)]
     repos = spark.createDataFrame([("a", "Java", 3), ("b", "Java", 9), ("c", "Java", 9), ("d", "C", 0),

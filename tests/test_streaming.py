@@ -17,6 +17,7 @@ from sparkloom.plans import social as social_jobs
 from sparkloom.plans import text as text_jobs
 from sparkloom.sources.tables import read_table
 from sparkloom.streaming import jobs
+from sparkloom.streaming.common import read_latest
 
 
 def _fresh(scratch, name):
@@ -65,7 +66,7 @@ def test_word_count_stream_restart(spark, small_dir, scratch):
     out = _run_in_two_stops(spark, scratch, "wc", "corpus_lines", "line_id",
                             lambda s, o, c: jobs.run_word_count_stream(spark, s, o, c, max_files_per_trigger=1),
                             data_dir=small_dir)
-    _same(spark.read.parquet(out), text_jobs.word_count(spark, small_dir))
+    _same(read_latest(spark, out), text_jobs.word_count(spark, small_dir))
 
 
 def test_numbered_lines_stream_restart(spark, small_dir, scratch):
@@ -79,7 +80,7 @@ def test_hashtag_stream_counts_copies_once(spark, small_dir, scratch):
     out = _run_in_two_stops(spark, scratch, "ht", "tweets", "tweet_id",
                             lambda s, o, c: jobs.run_hashtag_counts_stream(spark, s, o, c, max_files_per_trigger=1),
                             data_dir=small_dir)
-    _same(spark.read.parquet(out), social_jobs.hashtag_counts(spark, small_dir))
+    _same(read_latest(spark, out), social_jobs.hashtag_counts(spark, small_dir))
 
 
 def test_blocked_sources_stream_restart(spark, small_dir, scratch):
@@ -88,7 +89,7 @@ def test_blocked_sources_stream_restart(spark, small_dir, scratch):
         spark, scratch, "bs", "net_trace", "time",
         lambda s, o, c: jobs.run_blocked_sources_stream(spark, s, verdicts, o, c, max_files_per_trigger=1),
         data_dir=small_dir)
-    _same(spark.read.parquet(out), net_jobs.blocked_sources(spark, small_dir))
+    _same(read_latest(spark, out), net_jobs.blocked_sources(spark, small_dir))
 
 
 def test_tiered_discounts_csv_stream_restart(spark, small_dir, scratch):
