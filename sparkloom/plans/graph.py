@@ -116,6 +116,13 @@ def run_significance_job(spark: SparkSession, data_dir: str, out_dir: str, k: in
                 sort_by=[F.col("significance").desc(), F.col("node")], single_file=True)
 
 
+def run_adjacency_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write ``node<TAB>n1,n2,...`` lines: each patent's sorted neighbours, comma-joined."""
+    adj = citation_adjacency(spark, data_dir)
+    line = F.concat_ws("\t", F.col("node").cast("string"), F.array_join(F.col("neighbors").cast("array<string>"), ","))
+    write_lines(adj, out_dir, line)
+
+
 def run_clustering_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write triplets, triangles and the coefficient as one tab-separated line."""
     write_lines(clustering_coefficient(spark, data_dir), out_dir,

@@ -34,6 +34,14 @@ def read_stream(spark: SparkSession, source: str, name: str, fmt: str = "parquet
     return reader.format(fmt).load(source)
 
 
+def stream_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of text files arriving in ``source``: one ``line`` per row."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(source).withColumnRenamed("value", "line")
+
+
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a query with its checkpoint; with ``available_now`` wait until all input is processed."""
     writer = writer.option("checkpointLocation", checkpoint)

@@ -19,7 +19,7 @@ from ..operators import network, social, text
 from ..operators.ordering import index_from_ranged, ranged_rows
 from ..sources.tables import read_table
 from .common import (list_names, path_exists, publish_versions, read_latest, read_stream, run_folder, start,
-                     table_glob)
+                     stream_lines, table_glob)
 
 # Tweets arrive up to two days late; state for a tweet id is kept this long
 # past the newest event time, which covers every copy of an on-time record.
@@ -29,9 +29,15 @@ TWEET_LATENESS = "3 days"
 # Word counts -----------------------------------------------------------------
 
 def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep per-word counts in the checkpointed state; publish the complete table as a new version after each batch."""
-    lines = read_stream(spark, source, "corpus_lines", max_files_per_trigger=max_files_per_trigger)
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          fmt: str = "parquet"):
+    """Keep per-word counts in the checkpointed state; publish the complete
+    table as a new version after each batch. ``fmt="text"`` streams plain
+    text files instead of line tables."""
+    if fmt == "text":
+        lines = stream_lines(spark, source, max_files_per_trigger)
+    else:
+        lines = read_stream(spark, source, "corpus_lines", max_files_per_trigger=max_files_per_trigger)
     counts = (lines.select(F.explode(word_tokens("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out))

@@ -126,3 +126,14 @@ def test_rank_matches_dense_power_iteration(spark, small_dir):
     for v, i in idx.items():
         assert abs(got[v] - rank[i]) <= 1e-3 * rank[i]
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_adjacency_job_writes_comma_joined_lists(spark, small_dir, scratch):
+    import os
+    out = os.path.join(scratch, "adjacency")
+    jobs.run_adjacency_job(spark, small_dir, out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    adj = {r.node: list(r.neighbors) for r in jobs.citation_adjacency(spark, small_dir).collect()}
+    assert len(lines) == len(adj)
+    node, nbrs = lines[0].split("\t")
+    assert [int(x) for x in nbrs.split(",")] == adj[int(node)]

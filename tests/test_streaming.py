@@ -118,3 +118,17 @@ def test_whole_table_streams_equal_batch(spark, small_dir, name):
              "child_directory_stream": mon_jobs.child_directory, "numbered_lines_stream": text_jobs.numbered_lines,
              "keyword_counts_stream": text_jobs.keyword_counts}[name]
     _same(getattr(jobs, name)(spark, small_dir), batch(spark, small_dir))
+
+
+def test_word_count_stream_over_text_files(spark, scratch):
+    src = _fresh(scratch, "text-in")
+    out = os.path.join(_fresh(scratch, "text-out"), "counts")
+    ckpt = os.path.join(_fresh(scratch, "text-ck"), "checkpoint")
+    with open(os.path.join(src, "a.txt"), "w") as fh:
+        fh.write("a b  a\n A a.\n\n")
+    jobs.run_word_count_stream(spark, src, out, ckpt, fmt="text")
+    with open(os.path.join(src, "b.txt"), "w") as fh:
+        fh.write("b\tc\n")
+    jobs.run_word_count_stream(spark, src, out, ckpt, fmt="text")
+    got = {r.word: r.n for r in read_latest(spark, out).collect()}
+    assert got == {"a": 2, "b": 2, "A": 1, "a.": 1, "c": 1}
