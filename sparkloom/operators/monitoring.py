@@ -5,9 +5,10 @@ and door-sensor moves ``(line_no, time, sensor_id, child_id, from_room,
 to_room)`` are merged into one event table of sightings. Event order is
 ``ts``, then registrations before sensor rows, then ``line_no``.
 
-Alerts and snapshots need each child's next event, computed with ``lead``
-over a window partitioned by child; the clock (the greatest event time) is a
-scalar subquery, evaluated once. Statistics are plain grouped aggregates over
+Alerts and snapshots need each child's next event and latest registration,
+computed by a segmented scan over range partitions (see
+``with_child_context``); the clock (the greatest event time) is a scalar
+subquery over the small table of pieces, evaluated once. Statistics are plain grouped aggregates over
 epoch-aligned windows, so the batch and streaming forms share their grouping.
 """
 
@@ -103,8 +104,9 @@ def ordered_events(events: DataFrame) -> DataFrame:
 
 def with_child_context(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``next_ts`` (the child's next event), ``registered`` (a registration
-    at or before this event) and ``reg_phone`` (phone of the child's latest
-    registration at or before it, NULL phones included).
+    at or before this event), ``reg_phone`` (phone of the child's latest
+    registration at or before it, NULL phones included) and ``clock`` (the
+    greatest event time).
 
     A segmented scan instead of a window per child: rows are range-partitioned
     on (child, event order), so a child with a large share of the rows spans
@@ -124,7 +126,8 @@ def with_child_context(events: DataFrame, partitions: int | None = None) -> Data
              .withColumn("_reg", F.max(F.col("is_registration").cast("int")).over(upto))
              .withColumn("_last_reg", F.last(reg_struct, ignorenulls=True).over(upto)))
     pieces = ranged.groupBy("_part", "child_id").agg(
-        F.min("ts").alias("_first"), F.max(F.col("is_registration").cast("int")).alias("_has_reg"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.max(F.col("is_registration").cast("int")).alias("_has_reg"),
         F.max_by(reg_struct, F.when(F.col("is_registration"), F.struct("ts", "line_no", "source")))
         .alias("_piece_reg"))
     by_child = Window.partitionBy("child_id").orderBy("_part")
@@ -135,16 +138,13 @@ def with_child_context(events: DataFrame, partitions: int | None = None) -> Data
         F.max("_has_reg").over(before).alias("_reg_before"),
         F.last("_piece_reg", ignorenulls=True).over(before).alias("_phone_before"))
     joined = local.join(carried, (local["_part"] == carried["_c_part"]) & (local["child_id"] == carried["_c_child"]))
+    clock = pieces.select(F.max("_last")).scalar()
     return joined.select(
         *events.columns,
         F.coalesce("_next", "_next_piece_first").alias("next_ts"),
         (F.greatest(F.col("_reg"), F.coalesce(F.col("_reg_before"), F.lit(0))) == 1).alias("registered"),
-        F.coalesce(F.col("_last_reg"), F.col("_phone_before"))["p"].alias("reg_phone"))
-
-
-def _clock(events: DataFrame) -> Column:
-    """The greatest event time, as a scalar subquery."""
-    return events.select(F.max("ts")).scalar()
+        F.coalesce(F.col("_last_reg"), F.col("_phone_before"))["p"].alias("reg_phone"),
+        clock.alias("clock"))
 
 
 def _gap_micros(events_ctx: DataFrame, clock: Column) -> Column:
@@ -156,7 +156,7 @@ def missing_alerts(events: DataFrame, gap_s: int = 900) -> DataFrame:
     unseen for more than ``gap_s`` seconds after an event; one alert per gap,
     at the event time plus ``gap_s``."""
     ctx = with_child_context(events)
-    late = ctx.where(F.col("registered") & (_gap_micros(ctx, _clock(events)) > gap_s * 1_000_000))
+    late = ctx.where(F.col("registered") & (_gap_micros(ctx, F.col("clock")) > gap_s * 1_000_000))
     return late.select(
         F.timestamp_add("SECOND", F.lit(gap_s), F.col("ts")).alias("alert_ts"), "child_id",
         F.col("ts").alias("last_ts"), F.col("room").alias("last_room"), F.col("reg_phone").alias("phone"))
@@ -167,7 +167,7 @@ def danger_alerts(events: DataFrame, room: str = UNSAFE_ROOM, limit_s: int = 300
     not followed by any sighting for more than ``limit_s`` seconds."""
     ctx = with_child_context(events)
     stuck = ctx.where(F.col("registered") & (F.col("room") == room)
-                      & (_gap_micros(ctx, _clock(events)) > limit_s * 1_000_000))
+                      & (_gap_micros(ctx, F.col("clock")) > limit_s * 1_000_000))
     return stuck.select(F.timestamp_add("SECOND", F.lit(limit_s), F.col("ts")).alias("alert_ts"), "child_id",
                         F.col("reg_phone").alias("phone"))
 
@@ -185,7 +185,7 @@ def location_snapshots(events: DataFrame, every_s: int = 300) -> DataFrame:
     t = F.unix_micros("ts")
     lo = F.ceil(t / F.lit(p)).cast("bigint") * p
     hi_next = F.floor((F.unix_micros("next_ts") - 1) / F.lit(p)).cast("bigint") * p
-    hi_clock = F.floor(F.unix_micros(_clock(events)) / F.lit(p)).cast("bigint") * p
+    hi_clock = F.floor(F.unix_micros(F.col("clock")) / F.lit(p)).cast("bigint") * p
     hi = F.when(F.col("next_ts").isNotNull(), hi_next).otherwise(hi_clock)
     ticks = F.when(lo <= hi, F.sequence(lo, hi, F.lit(p).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
     return ctx.select(F.explode(ticks).alias("_tick"), "child_id", F.col("ts").alias("last_ts"), "room").select(
