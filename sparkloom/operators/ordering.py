@@ -23,7 +23,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -43,8 +42,7 @@ def ranged_rows(df: DataFrame, order: list, partitions: int | None = None) -> Da
     """Rows range-partitioned and sorted by ``order``, tagged with their
     partition and their row number inside it, and persisted (see above).
     Callers that own the lifetime (such as a streaming batch) unpersist it."""
-    n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = (_range(df, partitions, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
@@ -80,8 +78,7 @@ def prefix_aggregate(df: DataFrame, group_cols: list[str], order_cols: list, val
     For ``sum`` rows with no earlier value get 0; for ``max`` they get NULL.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = (_range(df, partitions, *group_cols, *order_cols).withColumn("_part", F.spark_partition_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
     w_local = (Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -102,6 +99,13 @@ def prefix_aggregate(df: DataFrame, group_cols: list[str], order_cols: list, val
             .drop("_part", "_local", "_base", "_g_part", *[f"_g_{c}" for c in group_cols]))
 
 
+def _range(df: DataFrame, partitions: int | None, *cols) -> DataFrame:
+    """Range-partition on ``cols``; without an explicit count the session's
+    shuffle partitions are used and adaptive execution may merge neighbouring
+    ranges (which keeps them in order)."""
+    return df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+
+
 def top_k(df: DataFrame, k: int, order: list) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-task top-k and a merge."""
     return df.orderBy(*order).limit(k)

@@ -42,16 +42,36 @@ def stream_lines(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.text(source).withColumnRenamed("value", "line")
 
 
-def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a query with its checkpoint; with ``available_now`` wait until all input is processed."""
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint; with ``available_now`` wait until all input is processed.
+
+    ``state_partitions`` fixes the number of state store partitions of a new
+    query (recorded in its checkpoint; a restarted query keeps its own). It is
+    applied through the session's shuffle partition setting while the query
+    starts; with ``available_now`` the previous setting is restored afterwards.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    previous = None
+    if state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+    finally:
+        if previous is not None and available_now:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     return query
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: twice the cluster's cores."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder (under the session's checkpoint folder) for one job run."""
     return scratch_path(spark, name)

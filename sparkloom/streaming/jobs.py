@@ -18,7 +18,7 @@ from ..operators import monitoring as mon
 from ..operators import network, social, text
 from ..operators.ordering import index_from_ranged, ranged_rows
 from ..sources.tables import read_table
-from .common import (list_names, path_exists, publish_versions, read_latest, read_stream, run_folder, start,
+from .common import (default_state_partitions, list_names, path_exists, publish_versions, read_latest, read_stream, run_folder, start,
                      stream_lines, table_glob)
 
 # Tweets arrive up to two days late; state for a tweet id is kept this long
@@ -30,7 +30,7 @@ TWEET_LATENESS = "3 days"
 
 def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
-                          fmt: str = "parquet"):
+                          fmt: str = "parquet", state_partitions: int | None = None):
     """Keep per-word counts in the checkpointed state; publish the complete
     table as a new version after each batch. ``fmt="text"`` streams plain
     text files instead of line tables."""
@@ -41,26 +41,29 @@ def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint
     counts = (lines.select(F.explode(word_tokens("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out))
-    return start(writer, checkpoint, available_now)
+    return start(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts computed by the stream over the whole corpus table."""
     folder = run_folder(spark, "word_count_stream")
-    run_word_count_stream(spark, table_glob(data_dir, "corpus_lines"), f"{folder}/counts", f"{folder}/checkpoint")
+    run_word_count_stream(spark, table_glob(data_dir, "corpus_lines"), f"{folder}/counts", f"{folder}/checkpoint",
+                          state_partitions=default_state_partitions(spark))
     return read_latest(spark, f"{folder}/counts")
 
 
 # Keyword counts ----------------------------------------------------------------
 
 def run_keyword_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                              keywords: list[str], max_files_per_trigger: int | None = None) -> None:
+                              keywords: list[str], max_files_per_trigger: int | None = None,
+                              state_partitions: int | None = None) -> None:
     """Running keyword totals in state; once the input is exhausted, append the
     totals (zero counts included) to ``out`` as CSV."""
     lines = read_stream(spark, source, "corpus_lines", max_files_per_trigger=max_files_per_trigger)
     totals = text.keyword_counts(lines.select("line"), keywords)
     state = f"{checkpoint}_totals"
-    start(totals.writeStream.outputMode("complete").foreachBatch(publish_versions(state)), checkpoint, True)
+    start(spark, totals.writeStream.outputMode("complete").foreachBatch(publish_versions(state)), checkpoint, True,
+          state_partitions)
     final = read_latest(spark, state)
     final.coalesce(1).write.mode("append").option("header", False).csv(out)
 
@@ -70,7 +73,7 @@ def keyword_counts_stream(spark: SparkSession, data_dir: str, keywords: list[str
     folder = run_folder(spark, "keyword_counts")
     words = keywords or ["history", "adventure"]
     run_keyword_counts_stream(spark, table_glob(data_dir, "corpus_lines"), f"{folder}/out",
-                              f"{folder}/checkpoint", words)
+                              f"{folder}/checkpoint", words, state_partitions=default_state_partitions(spark))
     return spark.read.schema("word string, n bigint").csv(f"{folder}/out")
 
 
@@ -104,7 +107,7 @@ def run_numbered_lines_stream(spark: SparkSession, source: str, out: str, checkp
             f"{ledger}/b={batch_id}")
 
     lines = read_stream(spark, source, "corpus_lines", max_files_per_trigger=max_files_per_trigger)
-    return start(lines.writeStream.foreachBatch(number), checkpoint, available_now)
+    return start(spark, lines.writeStream.foreachBatch(number), checkpoint, available_now)
 
 
 def numbered_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +120,8 @@ def numbered_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Hashtags ----------------------------------------------------------------------
 
 def run_hashtag_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None, available_now: bool = True):
+                              max_files_per_trigger: int | None = None, available_now: bool = True,
+                              state_partitions: int | None = None):
     """Per-tag distinct tweet counts; repeated records are dropped with state
     keyed by ``tweet_id`` and bounded by an event-time watermark."""
     tweets = read_stream(spark, source, "tweets", max_files_per_trigger=max_files_per_trigger)
@@ -126,33 +130,36 @@ def run_hashtag_counts_stream(spark: SparkSession, source: str, out: str, checkp
     counts = (once.select(F.explode(F.array_distinct(social.usable_tags())).alias("tag"))
               .groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out))
-    return start(writer, checkpoint, available_now)
+    return start(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def hashtag_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag counts maintained by the stream over the whole tweet table."""
     folder = run_folder(spark, "hashtag_counts_stream")
-    run_hashtag_counts_stream(spark, table_glob(data_dir, "tweets"), f"{folder}/counts", f"{folder}/checkpoint")
+    run_hashtag_counts_stream(spark, table_glob(data_dir, "tweets"), f"{folder}/counts", f"{folder}/checkpoint",
+                              state_partitions=default_state_partitions(spark))
     return read_latest(spark, f"{folder}/counts")
 
 
 # Firewall ------------------------------------------------------------------------
 
 def run_blocked_sources_stream(spark: SparkSession, source: str, verdicts: DataFrame, out: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None, available_now: bool = True):
+                               max_files_per_trigger: int | None = None, available_now: bool = True,
+                               state_partitions: int | None = None):
     """Stream trace rows against the (static) verdict table and keep blocked
     counts per source; the complete counts are published after each batch."""
     trace = read_stream(spark, source, "net_trace", max_files_per_trigger=max_files_per_trigger)
     counts = network.blocked_counts(network.blocked_log(trace, verdicts))
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out))
-    return start(writer, checkpoint, available_now)
+    return start(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def blocked_sources_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocked counts per source maintained by the stream over the whole trace."""
     folder = run_folder(spark, "blocked_sources_stream")
     run_blocked_sources_stream(spark, table_glob(data_dir, "net_trace"), read_table(spark, data_dir, "fw_verdicts"),
-                               f"{folder}/counts", f"{folder}/checkpoint")
+                               f"{folder}/counts", f"{folder}/checkpoint",
+                               state_partitions=default_state_partitions(spark))
     return read_latest(spark, f"{folder}/counts")
 
 
@@ -166,7 +173,7 @@ def run_tiered_discounts_stream(spark: SparkSession, source: str, out: str, chec
     writer = (priced.writeStream.format("csv").option("header", True).option("path", out)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .outputMode("append"))
-    return start(writer, checkpoint, available_now)
+    return start(spark, writer, checkpoint, available_now)
 
 
 def tiered_discounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +219,7 @@ def run_child_directory_stream(spark: SparkSession, source: str, out: str, check
 
     registrations = read_stream(spark, source, "child_registrations", fmt=fmt,
                                 max_files_per_trigger=max_files_per_trigger)
-    return start(registrations.writeStream.foreachBatch(upsert), checkpoint, available_now)
+    return start(spark, registrations.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def _latest_version(spark: SparkSession, versions: str, before: int):

@@ -38,7 +38,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.parse import time_of_day_ts
 from ..operators import monitoring as mon
-from .common import list_names, path_exists, read_stream, run_folder, start, table_glob
+from .common import default_state_partitions, list_names, path_exists, read_stream, run_folder, start, table_glob
 
 LATENESS_S = 600
 ACCEPTED_SCHEMA = T.StructType([
@@ -84,7 +84,7 @@ def run_accept_stream(spark: SparkSession, source: str, table: str, out: str, ch
             f"{ledger}/b={batch_id}")
 
     rows = read_stream(spark, source, table, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
-    return start(rows.writeStream.foreachBatch(accept), checkpoint, available_now)
+    return start(spark, rows.writeStream.foreachBatch(accept), checkpoint, available_now)
 
 
 def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +182,8 @@ def _per_batch_writer(out: str, kinds: tuple[str, ...]):
 
 def run_monitor_streams(spark: SparkSession, accepted_regs: str, accepted_sensors: str, out: str, checkpoint: str,
                         outputs: tuple[str, ...] = OUTPUTS, lateness_s: int = LATENESS_S,
-                        max_files_per_trigger: int | None = None, available_now: bool = True) -> list:
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        state_partitions: int | None = None) -> list:
     """Start one checkpointed query per requested output."""
     events = (_accepted_stream(spark, accepted_regs, lateness_s, max_files_per_trigger)
               .unionByName(_accepted_stream(spark, accepted_sensors, lateness_s, max_files_per_trigger)))
@@ -191,7 +192,7 @@ def run_monitor_streams(spark: SparkSession, accepted_regs: str, accepted_sensor
         if name in outputs:
             writer = (stats(events).writeStream.outputMode("append").format("parquet")
                       .option("path", f"{out}/{name}"))
-            queries.append(start(writer, f"{checkpoint}/{name}", available_now))
+            queries.append(start(spark, writer, f"{checkpoint}/{name}", available_now, state_partitions))
     kinds = tuple(k for k in _PER_CHILD if k in outputs)
     if kinds:
         per_child = (events.select("child_id", F.unix_micros("ts").alias("t"), "ts", "is_registration", "line_no",
@@ -200,7 +201,7 @@ def run_monitor_streams(spark: SparkSession, accepted_regs: str, accepted_sensor
                      .applyInPandasWithState(child_processor(), _OUT, _STATE, "append",
                                              GroupStateTimeout.EventTimeTimeout))
         writer = per_child.writeStream.foreachBatch(_per_batch_writer(f"{out}/per_child", kinds))
-        queries.append(start(writer, f"{checkpoint}/per_child", available_now))
+        queries.append(start(spark, writer, f"{checkpoint}/per_child", available_now, state_partitions))
     return queries
 
 
@@ -259,7 +260,8 @@ def read_output(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 def run_child_safety(spark: SparkSession, registrations: str, sensors: str, folder: str,
                      outputs: tuple[str, ...] = OUTPUTS, fmt: str = "parquet",
-                     max_files_per_trigger: int | None = None, end_of_input: bool = True) -> dict[str, DataFrame]:
+                     max_files_per_trigger: int | None = None, end_of_input: bool = True,
+                     state_partitions: int | None = None) -> dict[str, DataFrame]:
     """The whole monitor over two sources: accept, evaluate and, when the input
     has ended, flush; returns each output (None before the end of input)."""
     run_accept_stream(spark, registrations, "child_registrations", f"{folder}/accepted/registrations",
@@ -268,7 +270,8 @@ def run_child_safety(spark: SparkSession, registrations: str, sensors: str, fold
     run_accept_stream(spark, sensors, "door_sensors", f"{folder}/accepted/sensors",
                       f"{folder}/checkpoints/accept_sensors", fmt=fmt, max_files_per_trigger=max_files_per_trigger)
     run_monitor_streams(spark, f"{folder}/accepted/registrations", f"{folder}/accepted/sensors", f"{folder}/out",
-                        f"{folder}/checkpoints/monitor", outputs, max_files_per_trigger=max_files_per_trigger)
+                        f"{folder}/checkpoints/monitor", outputs, max_files_per_trigger=max_files_per_trigger,
+                        state_partitions=state_partitions)
     if not end_of_input:
         return {}
     flush(spark, f"{folder}/accepted/registrations", f"{folder}/accepted/sensors", f"{folder}/out", outputs)
@@ -278,7 +281,7 @@ def run_child_safety(spark: SparkSession, registrations: str, sensors: str, fold
 def _run_tables(spark: SparkSession, data_dir: str, name: str, outputs: tuple[str, ...]) -> dict[str, DataFrame]:
     folder = run_folder(spark, name)
     return run_child_safety(spark, table_glob(data_dir, "child_registrations"), table_glob(data_dir, "door_sensors"),
-                            folder, outputs)
+                            folder, outputs, state_partitions=default_state_partitions(spark))
 
 
 def missing_child_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
