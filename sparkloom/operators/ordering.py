@@ -104,8 +104,3 @@ def _range(df: DataFrame, partitions: int | None, *cols) -> DataFrame:
     shuffle partitions are used and adaptive execution may merge neighbouring
     ranges (which keeps them in order)."""
     return df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-
-
-def top_k(df: DataFrame, k: int, order: list) -> DataFrame:
-    """The first ``k`` rows in ``order``; planned as a per-task top-k and a merge."""
-    return df.orderBy(*order).limit(k)

@@ -20,9 +20,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their file and a position that follows file order.
 
-    ``line_pos`` comes from the scan itself (the block start of the split in
-    the high bits of the partition-ordered id), so ordering by
-    ``(file_name, line_pos)`` reproduces file order without a global sort.
+    ``block_start`` is the byte offset of the split a line was read from and
+    ``line_pos`` grows with the line's position inside that split, so ordering
+    by ``(file_name, block_start, line_pos)`` reproduces file order without
+    reading any file in one task.
     """
     return (spark.read.schema("value string").text(path)
             .select(F.col("_metadata.file_path").alias("file_name"),

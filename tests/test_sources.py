@@ -63,3 +63,18 @@ def test_line_round_trip_and_writers(spark, scratch):
     write_lines(spark.createDataFrame([("b", 2), ("a", 1)], "k string, n long"), out2,
                 joined_line("\t\t", "k", "n"), sort_by=["n"], single_file=True)
     assert [r.value for r in spark.read.text(out2).collect()] == ["a\t\t1", "b\t\t2"]
+
+
+def test_numbered_lines_keep_file_order_across_splits(spark, scratch):
+    from pyspark.sql import functions as F
+    from sparkloom.sources.text import read_numbered_lines
+    path = os.path.join(scratch, "ordered.txt")
+    with open(path, "w") as fh:
+        fh.write("".join(f"line {i:05d}\n" for i in range(3000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = read_numbered_lines(spark, path).orderBy("file_name", "block_start", "line_pos").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.line for r in rows] == [f"line {i:05d}" for i in range(3000)]
