@@ -18,8 +18,8 @@ from ..operators import monitoring as mon
 from ..operators import network, social, text
 from ..operators.ordering import index_from_ranged, ranged_rows
 from ..sources.tables import read_table
-from .common import (default_state_partitions, list_names, path_exists, publish_versions, read_latest, read_stream, run_folder, start,
-                     stream_lines, table_glob)
+from .common import (default_state_partitions, list_names, path_exists, publish_versions, read_latest,
+                     read_stream, run_folder, start, stream_lines, table_glob)
 
 # Tweets arrive up to two days late; state for a tweet id is kept this long
 # past the newest event time, which covers every copy of an on-time record.
