@@ -42,15 +42,27 @@ def run_prefix_sort(spark: SparkSession, data_dir: str, out_dir: str, files: int
      .write.mode("errorifexists").text(out_dir))
 
 
+_SAMPLED_BYTES = (CHECKSUM_START, CHECKSUM_START + CHECKSUM_STRIDE * (CHECKSUM_COUNT - 1))
+
+
+def _corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "corpus_lines", balance=True).select("file_name", "line_no", "line")
+
+
 def _corpus_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "corpus_lines", balance=True)
-    return lines_as_chunks(lines.select("file_name", "line_no", "line"))
+    """Chunks of the lines that hold sampled bytes (offsets use every line)."""
+    return lines_as_chunks(_corpus_lines(spark, data_dir), byte_range=_SAMPLED_BYTES)
 
 
 def xor_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(file_name, n_bytes, checksum)`` of every corpus file's bytes."""
+    """``(file_name, n_bytes, checksum)`` of every corpus file's bytes; a file
+    too short to reach a sampled position reads 0 bytes and checksum 0."""
     sums = binary.xor_checksum(_corpus_chunks(spark, data_dir), CHECKSUM_START, CHECKSUM_STRIDE, CHECKSUM_COUNT)
-    return sums.select(F.col("file_id").alias("file_name"), "n_bytes", "checksum")
+    files = _corpus_lines(spark, data_dir).select(F.col("file_name").alias("file_id")).distinct()
+    return (files.join(sums, "file_id", "left")
+            .select(F.col("file_id").alias("file_name"),
+                    F.coalesce("n_bytes", F.lit(0)).cast("int").alias("n_bytes"),
+                    F.coalesce("checksum", F.lit(0)).cast("int").alias("checksum")))
 
 
 def running_xor(spark: SparkSession, data_dir: str) -> DataFrame:

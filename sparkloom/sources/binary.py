@@ -23,16 +23,25 @@ def read_binary_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lines_as_chunks(lines: DataFrame, file_col: str = "file_name", order_col: str = "line_no",
-                    line_col: str = "line") -> DataFrame:
+                    line_col: str = "line", byte_range: tuple[int, int] | None = None) -> DataFrame:
     """Treat each file's lines, in order, as one byte string.
 
     Each line becomes a chunk of its UTF-8 bytes plus one line feed, placed at
     the byte offset where it starts in its file. Returns
     ``(file_id, byte_offset, chunk)``; no file is ever gathered into one row.
+
+    Offsets are computed on narrow rows (file, order, byte length). With
+    ``byte_range=(lo, hi)`` only lines overlapping bytes lo..hi are kept before
+    their text is joined back, so only those lines' text is moved.
     """
-    sized = lines.select(
-        F.col(file_col).alias("file_id"), F.col(order_col).alias("_order"),
-        F.encode(F.concat(F.col(line_col), F.lit("\n")), "UTF-8").alias("chunk"))
-    sized = sized.withColumn("_len", F.octet_length("chunk").cast("bigint"))
+    line_bytes = F.encode(F.concat(F.col(line_col), F.lit("\n")), "UTF-8")
+    sized = lines.select(F.col(file_col).alias("file_id"), F.col(order_col).alias("_order"),
+                         F.octet_length(line_bytes).cast("bigint").alias("_len"))
     offsets = grouped_prefix_sum(sized, ["file_id"], ["_order"], "_len", "byte_offset")
-    return offsets.select("file_id", F.col("byte_offset").cast("bigint").alias("byte_offset"), "chunk")
+    if byte_range is not None:
+        lo, hi = byte_range
+        offsets = offsets.where((F.col("byte_offset") <= hi) & (F.col("byte_offset") + F.col("_len") > lo))
+    text = lines.select(F.col(file_col).alias("file_id"), F.col(order_col).alias("_order"),
+                        line_bytes.alias("chunk"))
+    return (offsets.join(text, ["file_id", "_order"])
+            .select("file_id", F.col("byte_offset").cast("bigint").alias("byte_offset"), "chunk"))

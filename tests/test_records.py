@@ -83,3 +83,15 @@ def test_binary_file_round_trip(spark, scratch):
             expected ^= b - 256 if b > 127 else b
             n += 1
     assert (got.n_bytes, got.checksum) == (n, expected)
+
+
+def test_xor_checksum_matches_sql_on_odd_rows(spark, odd_dir):
+    assert_same_rows(jobs.xor_checksum(spark, odd_dir), duck(jobs.XOR_CHECKSUM_SQL, odd_dir))
+
+
+def test_short_file_reads_no_bytes(spark):
+    lines = spark.createDataFrame([("short", 1, "tiny"), ("long", 1, "x" * 40)],
+                                  "file_name string, line_no int, line string")
+    chunks = lines_as_chunks(lines, byte_range=(16, 16 + 8 * 124))
+    sums = {r.file_id: (r.n_bytes, r.checksum) for r in binary.xor_checksum(chunks).collect()}
+    assert "short" not in sums and sums["long"][0] == 4
