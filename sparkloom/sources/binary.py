@@ -31,8 +31,9 @@ def lines_as_chunks(lines: DataFrame, file_col: str = "file_name", order_col: st
     ``(file_id, byte_offset, chunk)``; no file is ever gathered into one row.
 
     Offsets are computed on narrow rows (file, order, byte length). With
-    ``byte_range=(lo, hi)`` only lines overlapping bytes lo..hi are kept before
-    their text is joined back, so only those lines' text is moved.
+    ``byte_range=(lo, hi)`` only lines overlapping bytes lo..hi, and each file's
+    first line (so every file keeps a chunk), are kept before their text is
+    joined back, so only those lines' text is moved.
     """
     line_bytes = F.encode(F.concat(F.col(line_col), F.lit("\n")), "UTF-8")
     sized = lines.select(F.col(file_col).alias("file_id"), F.col(order_col).alias("_order"),
@@ -40,7 +41,8 @@ def lines_as_chunks(lines: DataFrame, file_col: str = "file_name", order_col: st
     offsets = grouped_prefix_sum(sized, ["file_id"], ["_order"], "_len", "byte_offset")
     if byte_range is not None:
         lo, hi = byte_range
-        offsets = offsets.where((F.col("byte_offset") <= hi) & (F.col("byte_offset") + F.col("_len") > lo))
+        overlaps = (F.col("byte_offset") <= hi) & (F.col("byte_offset") + F.col("_len") > lo)
+        offsets = offsets.where(overlaps | (F.col("byte_offset") == 0))
     text = lines.select(F.col(file_col).alias("file_id"), F.col(order_col).alias("_order"),
                         line_bytes.alias("chunk"))
     return (offsets.join(text, ["file_id", "_order"])

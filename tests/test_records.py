@@ -94,4 +94,4 @@ def test_short_file_reads_no_bytes(spark):
                                   "file_name string, line_no int, line string")
     chunks = lines_as_chunks(lines, byte_range=(16, 16 + 8 * 124))
     sums = {r.file_id: (r.n_bytes, r.checksum) for r in binary.xor_checksum(chunks).collect()}
-    assert "short" not in sums and sums["long"][0] == 4
+    assert sums == {"short": (0, 0), "long": (4, sums["long"][1])}
