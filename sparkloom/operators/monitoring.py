@@ -150,28 +150,29 @@ def _gap_micros(events_ctx: DataFrame, clock: Column) -> Column:
     return F.unix_micros(F.coalesce(F.col("next_ts"), clock)) - F.unix_micros(F.col("ts"))
 
 
-def missing_alerts(events: DataFrame, gap_s: int = 900) -> DataFrame:
+def missing_alerts(events: DataFrame, gap_s: int = 900, context: DataFrame | None = None) -> DataFrame:
     """``(alert_ts, child_id, last_ts, last_room, phone)``: a registered child
     unseen for more than ``gap_s`` seconds after an event; one alert per gap,
     at the event time plus ``gap_s``."""
-    ctx = with_child_context(events)
+    ctx = context if context is not None else with_child_context(events)
     late = ctx.where(F.col("registered") & (_gap_micros(ctx, F.col("clock")) > gap_s * 1_000_000))
     return late.select(
         F.timestamp_add("SECOND", F.lit(gap_s), F.col("ts")).alias("alert_ts"), "child_id",
         F.col("ts").alias("last_ts"), F.col("room").alias("last_room"), F.col("reg_phone").alias("phone"))
 
 
-def danger_alerts(events: DataFrame, room: str = UNSAFE_ROOM, limit_s: int = 300) -> DataFrame:
+def danger_alerts(events: DataFrame, room: str = UNSAFE_ROOM, limit_s: int = 300,
+                  context: DataFrame | None = None) -> DataFrame:
     """``(alert_ts, child_id, phone)``: a registered child's sighting in ``room``
     not followed by any sighting for more than ``limit_s`` seconds."""
-    ctx = with_child_context(events)
+    ctx = context if context is not None else with_child_context(events)
     stuck = ctx.where(F.col("registered") & (F.col("room") == room)
                       & (_gap_micros(ctx, F.col("clock")) > limit_s * 1_000_000))
     return stuck.select(F.timestamp_add("SECOND", F.lit(limit_s), F.col("ts")).alias("alert_ts"), "child_id",
                         F.col("reg_phone").alias("phone"))
 
 
-def location_snapshots(events: DataFrame, every_s: int = 300) -> DataFrame:
+def location_snapshots(events: DataFrame, every_s: int = 300, context: DataFrame | None = None) -> DataFrame:
     """``(tick, child_id, last_ts, room)``: at every multiple of ``every_s``
     seconds from the first event through the clock, each child's latest event.
 
@@ -180,7 +181,7 @@ def location_snapshots(events: DataFrame, every_s: int = 300) -> DataFrame:
     each event expands into its own ticks and no state is carried.
     """
     p = every_s * 1_000_000
-    ctx = with_child_context(events)
+    ctx = context if context is not None else with_child_context(events)
     t = F.unix_micros("ts")
     lo = F.ceil(t / F.lit(p)).cast("bigint") * p
     hi_next = F.floor((F.unix_micros("next_ts") - 1) / F.lit(p)).cast("bigint") * p

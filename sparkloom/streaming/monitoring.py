@@ -220,9 +220,12 @@ _KEYS = {"missing": ["child_id", "alert_ts"], "unsafe_room": ["child_id", "alert
          "child_stats": ["window_start", "child_id"]}
 
 
-def _batch_result(name: str, events: DataFrame) -> DataFrame:
-    return {"missing": mon.missing_alerts, "unsafe_room": mon.danger_alerts, "locations": mon.location_snapshots,
-            "room_stats": mon.room_stats, "child_stats": mon.child_stats}[name](events)
+def _batch_result(name: str, events: DataFrame, context: DataFrame | None) -> DataFrame:
+    if name in _PER_CHILD:
+        fn = {"missing": mon.missing_alerts, "unsafe_room": mon.danger_alerts,
+              "locations": mon.location_snapshots}[name]
+        return fn(events, context=context)
+    return {"room_stats": mon.room_stats, "child_stats": mon.child_stats}[name](events)
 
 
 def read_emitted(spark: SparkSession, out: str, name: str) -> DataFrame | None:
@@ -242,12 +245,15 @@ def flush(spark: SparkSession, accepted_regs: str, accepted_sensors: str, out: s
           outputs: tuple[str, ...] = OUTPUTS) -> None:
     """Append, per output, the rows the watermark has not released yet."""
     events = read_accepted(spark, accepted_regs).unionByName(read_accepted(spark, accepted_sensors)).persist()
+    context = mon.with_child_context(events).persist() if set(outputs) & set(_PER_CHILD) else None
     for name in outputs:
-        full = _batch_result(name, events)
+        full = _batch_result(name, events, context)
         emitted = read_emitted(spark, out, name)
         rest = full if emitted is None else full.join(emitted.select(*_KEYS[name]), _KEYS[name], "left_anti")
         rest = rest.select(*full.columns)
         rest.write.mode("overwrite").parquet(f"{out}/{name}_final")
+    if context is not None:
+        context.unpersist()
     events.unpersist()
 
 
