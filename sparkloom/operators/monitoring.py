@@ -274,10 +274,12 @@ def anchored_windows(events: DataFrame, origin: dt.datetime | None = None, perio
         reached = (chain.join(hop, "node").where(F.col("to").isNotNull())
                    .select(F.col("to").alias("node"), (F.col("step") + (1 << k)).alias("step")))
         chain = chain.unionByName(reached).checkpoint()
+        k += 1
+        if (1 << k) >= max_chain:
+            break
         j1, j2 = jump.alias("j1"), jump.alias("j2")
         jump = (j1.join(j2, F.col("j1.dst") == F.col("j2.src"), "left")
                 .select(F.col("j1.src").alias("src"), F.col("j2.dst").alias("dst")).checkpoint())
-        k += 1
     flushes = chain.where(F.col("step") > 0).agg(
         F.sort_array(F.collect_list("node")).alias("f")).scalar()
     t = F.unix_micros("ts")
