@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +59,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def portions(batches: Iterator[pd.DataFrame], letters: int) -> Iterator[pd.DataFrame]:
+    """Cut batches with a ``text`` column into parts of about ``letters`` characters.
+
+    A task's memory then follows the longest text, not the number of rows.
+    """
+    for b in batches:
+        if len(b):
+            part = np.cumsum(b["text"].str.len().fillna(0).to_numpy(np.int64)) // letters
+            for _, rows in b.groupby(part, sort=False):
+                yield rows

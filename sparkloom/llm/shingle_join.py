@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkloom.llm.common import store
+from sparkloom.llm.common import portions, store
 from sparkloom.operators.graph import connected_components
 from sparkloom.session import shuffle_partitions
 from sparkloom.sources.tables import read_table
@@ -53,9 +53,9 @@ def _listed(buckets: int):
     """Deal a batch's shingles to buckets, packed, and send its documents along."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for part in range(0, len(b), 30_000):  # documents are numbered with two bytes
-                yield deal(b.iloc[part:part + 30_000])
+        for b in portions(batches, 16_000_000):
+            for part in range(0, len(b), 60_000):  # documents are numbered with two bytes
+                yield deal(b.iloc[part:part + 60_000])
 
     def deal(b: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(t) for t in b["text"]]
