@@ -150,7 +150,14 @@ def similar_links(sets: DataFrame, percent: int = 75) -> DataFrame:
     far = lambda c, t: 1 - F.col(c) / F.col(t)
     limit = 1 - percent / 100 + 1e-9
     front = F.size("tokens") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    lists = store(sets.select("set_id", "n", "weight", F.explode(F.slice("tokens", F.lit(1), front)).alias("token")), "shingle-lists")
+    lists = (sets.select("set_id", "n", "weight", F.size("tokens").alias("k"), F.posexplode(F.slice("tokens", F.lit(1), front)).alias("i", "token"))
+             .select("set_id", "n", "weight", "token", (F.col("k") - F.col("i")).alias("left")))
+    lists = store(lists, "shingle-lists")
+
+    def can_link(left_a: str, n_a: str, left_b: str, n_b: str):
+        """From the first shingle two sets share, neither may have fewer left than a link takes."""
+        return F.least(left_a, left_b) * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
+
 
     # The set with the most common shingles leads a list: of edited copies that is the original, which links them all.
     # Every set meets the leader it shares most lists with. Whoever has followers leads; the others follow.
@@ -168,10 +175,10 @@ def similar_links(sets: DataFrame, percent: int = 75) -> DataFrame:
     # Clusters that meet in a list, whose sizes allow a link and that aren't connected yet, are compared through their leaders.
     member = store(lists.join(clusters, "set_id"), "clustered-lists")
     mixed = member.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("token")
-    met_in = member.join(mixed, "token", "left_semi").groupBy("token", "part", "leader").agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
-    other = met_in.select("token", *[F.col(c).alias(n) for c, n in (("part", "part_b"), ("leader", "b"), ("lo", "lo_b"), ("hi", "hi_b"))])
+    met_in = member.join(mixed, "token", "left_semi").groupBy("token", "part", "leader").agg(F.min("n").alias("lo"), F.max("n").alias("hi"), F.max("left").alias("left"))
+    other = met_in.select("token", *[F.col(c).alias(n) for c, n in (("part", "part_b"), ("leader", "b"), ("lo", "lo_b"), ("hi", "hi_b"), ("left", "left_b"))])
     pairs = (met_in.withColumnRenamed("leader", "a").join(other, "token")
-             .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("part_b"))
+             .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("part_b")) & can_link("left", "lo", "left_b", "lo_b")
                     & (F.col("hi") * 100 >= F.col("lo_b") * percent) & (F.col("hi_b") * 100 >= F.col("lo") * percent))
              .select("a", "b").distinct())
     compared = store(_compared(pairs, sets), "leader-pairs")
@@ -184,10 +191,10 @@ def similar_links(sets: DataFrame, percent: int = 75) -> DataFrame:
         near = near.join(reach.select(F.col("leader").alias(side), F.col("r").alias(f"r_{side}")), side)
     near = (near.where((F.col("r_a") + F.col("r_b") > 0) & (far("common", "total") <= limit + F.col("r_a") + F.col("r_b")))
             .select("a", "b", far("common", "total").alias("apart")))
-    sides = [member.select("token", F.col("leader").alias(s), F.col("set_id").alias(f"set_{s}"), F.col("n").alias(f"n_{s}"), F.col("d").alias(f"d_{s}"))
+    sides = [member.select("token", F.col("leader").alias(s), F.col("set_id").alias(f"set_{s}"), F.col("n").alias(f"n_{s}"), F.col("left").alias(f"left_{s}"), F.col("d").alias(f"d_{s}"))
              for s in ("a", "b")]
     open_pairs = (near.join(sides[0], "a").join(sides[1], ["b", "token"])
-                  .where((F.col("apart") <= limit + F.col("d_a") + F.col("d_b"))
+                  .where((F.col("apart") <= limit + F.col("d_a") + F.col("d_b")) & can_link("left_a", "n_a", "left_b", "n_b")
                          & (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent))
                   .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
     return links.unionByName(_compared(open_pairs, sets).where(linked).select("a", "b"))
