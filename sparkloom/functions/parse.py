@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MONITORED_DAY_EPOCH = 1128384000
 
 # H or HH (0-23), colon, MM, colon, SS, then optionally a dot and 0-3 fraction digits.
-_TIME_OF_DAY = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])(\.([0-9]{0,3}))?$"
+_TIME_OF_DAY = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])(\.([0-9]{0,3}))?\z"
 
 
 def _col(c) -> Column:

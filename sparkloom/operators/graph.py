@@ -113,7 +113,7 @@ def adjacency(und: DataFrame) -> DataFrame:
 def triplet_count(und: DataFrame) -> DataFrame:
     """``(triplets)``: sum over nodes of d(d-1)/2."""
     d = degrees(und)
-    return d.agg(F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0))
+    return d.agg(F.coalesce(F.sum(F.expr("degree * (degree - 1) div 2")), F.lit(0))
                  .cast("bigint").alias("triplets"))
 
 
@@ -244,6 +244,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             cur = nxt
             break
         cur = nxt
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     links = (cur.select(F.col("u").alias("node"), F.col("v").alias("m"))
              .unionByName(cur.select(F.col("v").alias("node"), F.col("u").alias("m"))))
     best = links.groupBy("node").agg(F.min("m").alias("m"))
@@ -310,5 +312,7 @@ def stationary_rank(directed: DataFrame, damping: float = 0.85, rel_tol: float =
             change = values.agg(F.max(F.abs(F.col("y") - F.col("prev")) / F.col("y"))).first()[0]
             if change is None or change <= rel_tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     total = values.agg(F.sum("y")).first()[0]
     return values.select("node", (F.col("y") / F.lit(total)).alias("rank"))

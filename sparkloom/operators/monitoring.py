@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import MONITORED_DAY_EPOCH, time_of_day_ts
+from ..session import work_dir
 from .ordering import prefix_aggregate, sequential_index
 
 ENTRANCE_ROOM = "1000"
@@ -114,11 +114,12 @@ def with_child_context(events: DataFrame, partitions: int | None = None) -> Data
     registration, its last registration) carries values across pieces of the
     same child, and is joined back on (partition, child).
     """
+    work_dir(events.sparkSession)
     order = event_order()
     reg_struct = F.when(F.col("is_registration"), F.struct(F.col("phone").alias("p")))
     ranged = ((events.repartitionByRange(partitions, F.col("child_id"), *order) if partitions
                else events.repartitionByRange(F.col("child_id"), *order))
-              .withColumn("_part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     w = Window.partitionBy("_part", "child_id").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = (ranged.withColumn("_next", F.lead("ts").over(w))

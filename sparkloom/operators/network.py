@@ -21,7 +21,7 @@ from ..functions.parse import strip_port
 
 # A connection-trace row is well formed when its fields match these shapes.
 _IPV4_PORT = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,5})"
-_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"
+_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
 def blocked_log(trace: DataFrame, verdicts: DataFrame, status: str = "Blocked") -> DataFrame:
@@ -76,7 +76,7 @@ def approx_fanout(trace: DataFrame, protocol: str = "tcp", rsd: float = 0.01) ->
 
 
 def _endpoint(col: str, suffix: str):
-    pattern = _IPV4_PORT + suffix + "$"
+    pattern = _IPV4_PORT + suffix + r"\z"
     parts = [F.regexp_extract(F.col(col), pattern, i) for i in range(1, 6)]
     octets_ok = F.lit(True)
     for p in parts[:4]:

@@ -9,20 +9,21 @@ one row per partition (and group), whose size is bounded by the partition
 count.
 
 The range-partitioned rows feed two branches (the per-partition totals and
-the rows themselves), so they are persisted: two separate range exchanges
+the rows themselves), so they are checkpointed: two separate range exchanges
 would sample different split points and disagree about which row is in which
-partition. A lost cached block is recomputed from the same shuffle, whose
-split points are fixed once per query, so recovery gives the same partitions.
+partition. A checkpoint also survives lost executors, and unlike cached rows it
+is never matched with a later query over changed input.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -40,13 +41,13 @@ def sequential_index(df: DataFrame, order: list, out_col: str = "position",
 
 def ranged_rows(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, tagged with their
-    partition and their row number inside it, and persisted (see above).
-    Callers that own the lifetime (such as a streaming batch) unpersist it."""
+    partition and their row number inside it, and checkpointed (see above)."""
     ranged = (_range(df, partitions, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    work_dir(df.sparkSession)
+    return ranged.checkpoint()
 
 
 def index_from_ranged(ranged: DataFrame, out_col: str = "position") -> DataFrame:
@@ -78,8 +79,9 @@ def prefix_aggregate(df: DataFrame, group_cols: list[str], order_cols: list, val
     For ``sum`` rows with no earlier value get 0; for ``max`` they get NULL.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
+    work_dir(df.sparkSession)
     ranged = (_range(df, partitions, *group_cols, *order_cols).withColumn("_part", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .checkpoint())
     w_local = (Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", agg(value_col).over(w_local))

@@ -34,10 +34,17 @@ def prefix_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_prefix_sort(spark: SparkSession, data_dir: str, out_dir: str, files: int = 4) -> None:
-    """Write ``key<TAB>line`` into ``files`` files, each sorted, file i's keys
-    at or before file i+1's."""
-    records = read_table(spark, data_dir, "sort_records").select(sort_key().alias("key"), "line")
-    (records.repartitionByRange(files, "key", "line").sortWithinPartitions("key", "line")
+    """Write ``key<TAB>line`` into exactly ``files`` files, each sorted, file
+    i's keys at or before file i+1's.
+
+    Files hold equal numbers of lines, however often one line repeats. Fewer
+    lines than ``files`` are padded with empty files.
+    """
+    records = read_table(spark, data_dir, "sort_records").select(sort_key().alias("key"), "line", "rec_id")
+    placed = sequential_index(records, [F.col("key"), F.col("line"), F.col("rec_id")], "position")
+    total = placed.count()
+    part = F.expr(f"cast((position - 1) * {files} div {max(total, 1)} as int)")
+    (placed.withColumn("part", part).repartitionById(files, "part").sortWithinPartitions("position")
      .select(F.concat_ws("\t", "key", "line").alias("value"))
      .write.mode("errorifexists").text(out_dir))
 
@@ -46,7 +53,7 @@ _SAMPLED_BYTES = (CHECKSUM_START, CHECKSUM_START + CHECKSUM_STRIDE * (CHECKSUM_C
 
 
 def _corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines", balance=True).select("file_name", "line_no", "line")
+    return read_table(spark, data_dir, "corpus_lines").select("file_name", "line_no", "line")
 
 
 def _corpus_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
-    """Tab-separated (by default) part files with no header and no quoting."""
-    (df.write.mode(mode)
-     .option("sep", sep).option("header", False)
-     .option("quote", "").option("escape", "").option("nullValue", "")
-     .csv(path))
+    """Tab-separated (by default) part files with no header and no quoting.
+
+    Values are written as they are, spaces, ``#`` and empty strings included.
+    Inside a value a backslash, the separator, a line feed and a carriage
+    return are written as ``\\\\``, ``\\t`` (a backslash and the separator if
+    that isn't a tab), ``\\n`` and ``\\r``. NULL is written as nothing.
+    """
+    def safe(name: str) -> Column:
+        value = F.coalesce(F.col(f"`{name}`").cast("string"), F.lit(""))
+        for raw, shown in (("\\", "\\\\"), (sep, "\\t" if sep == "\t" else "\\" + sep), ("\n", "\\n"), ("\r", "\\r")):
+            value = F.replace(value, F.lit(raw), F.lit(shown))
+        return value
+
+    df.select(F.concat_ws(sep, *[safe(c) for c in df.columns]).alias("value")).write.mode(mode).text(path)
 
 
 def write_lines(df: DataFrame, path: str, line: Column, mode: str = "errorifexists",

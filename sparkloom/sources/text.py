@@ -57,9 +57,22 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     """
     raw = spark.read.option("lineSep", "\n}").schema("value string").text(path)
     fragment = F.regexp_replace(F.col("value"), r"^[\s,\[\]]+", "")
-    fragment = F.regexp_replace(fragment, r"[\s,\]]+$", "")
     # The separator consumed each record's closing brace; put it back.
     body = (raw.select(fragment.alias("frag"))
-            .where(F.length("frag") > 0)
+            .where(F.length("frag") > 0)  # what follows the last record is only brackets and white space
             .select(F.concat(F.col("frag"), F.lit("}")).alias("doc")))
     return body.select(F.from_json("doc", schema).alias("r")).select("r.*")
+
+
+def read_fields(spark: SparkSession, path: str, **fields: tuple[int, str]) -> DataFrame:
+    """Columns picked by position from lines split on runs of white space.
+
+    ``read_fields(spark, path, citing=(0, "bigint"), cited=(1, "bigint"))``.
+    Leading white space is ignored. Lines with too few fields are dropped; a
+    field that does not parse as its type becomes NULL.
+    """
+    parts = F.split(F.regexp_replace("value", r"^\s+", ""), r"\s+")
+    need = max(position for position, _ in fields.values()) + 1
+    full = F.size(F.array_remove(F.slice("parts", 1, need), "")) == need
+    return (spark.read.schema("value string").text(path).select(parts.alias("parts")).where(full)
+            .select(*[F.get("parts", F.lit(i)).try_cast(kind).alias(name) for name, (i, kind) in fields.items()]))

@@ -21,10 +21,6 @@ from ..sources.tables import read_table
 from .common import (default_state_partitions, list_names, path_exists, publish_versions, read_latest,
                      read_stream, run_folder, start, stream_lines, table_glob)
 
-# Tweets arrive up to two days late; state for a tweet id is kept this long
-# past the newest event time, which covers every copy of an on-time record.
-TWEET_LATENESS = "3 days"
-
 
 # Word counts -----------------------------------------------------------------
 
@@ -56,16 +52,20 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_keyword_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                               keywords: list[str], max_files_per_trigger: int | None = None,
-                              state_partitions: int | None = None) -> None:
-    """Running keyword totals in state; once the input is exhausted, append the
-    totals (zero counts included) to ``out`` as CSV."""
+                              state_partitions: int | None = None, ended: bool = True) -> None:
+    """Running keyword totals in state; with ``ended`` the totals (zero counts
+    included) are written as CSV to ``out/totals``, a folder this job makes.
+
+    Pass ``ended=False`` while more input is to come. A later or repeated run
+    on the same checkpoint replaces the totals instead of adding to them.
+    """
     lines = read_stream(spark, source, "corpus_lines", max_files_per_trigger=max_files_per_trigger)
     totals = text.keyword_counts(lines.select("line"), keywords)
     state = f"{checkpoint}_totals"
     start(spark, totals.writeStream.outputMode("complete").foreachBatch(publish_versions(state)), checkpoint, True,
           state_partitions)
-    final = read_latest(spark, state)
-    final.coalesce(1).write.mode("append").option("header", False).csv(out)
+    if ended:
+        read_latest(spark, state).coalesce(1).write.mode("overwrite").option("header", False).csv(f"{out}/totals")
 
 
 def keyword_counts_stream(spark: SparkSession, data_dir: str, keywords: list[str] | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def keyword_counts_stream(spark: SparkSession, data_dir: str, keywords: list[str
     words = keywords or ["history", "adventure"]
     run_keyword_counts_stream(spark, table_glob(data_dir, "corpus_lines"), f"{folder}/out",
                               f"{folder}/checkpoint", words, state_partitions=default_state_partitions(spark))
-    return spark.read.schema("word string, n bigint").csv(f"{folder}/out")
+    return spark.read.schema("word string, n bigint").csv(f"{folder}/out/totals")
 
 
 # Line numbering ----------------------------------------------------------------
@@ -102,7 +102,6 @@ def run_numbered_lines_stream(spark: SparkSession, source: str, out: str, checkp
         rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         count = rows.count()
         rows.unpersist()
-        ranged.unpersist()
         spark.createDataFrame([(batch_id, count)], "batch long, rows long").write.mode("overwrite").parquet(
             f"{ledger}/b={batch_id}")
 
@@ -122,11 +121,11 @@ def numbered_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_hashtag_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                               max_files_per_trigger: int | None = None, available_now: bool = True,
                               state_partitions: int | None = None):
-    """Per-tag distinct tweet counts; repeated records are dropped with state
-    keyed by ``tweet_id`` and bounded by an event-time watermark."""
+    """Per-tag distinct tweet counts. A repeated record counts once however late
+    it arrives: the state keeps every ``tweet_id`` seen, so use the RocksDB
+    state store for long streams."""
     tweets = read_stream(spark, source, "tweets", max_files_per_trigger=max_files_per_trigger)
-    once = (tweets.withWatermark("created_at", TWEET_LATENESS)
-            .dropDuplicatesWithinWatermark(["tweet_id"]))
+    once = tweets.dropDuplicates(["tweet_id"])
     counts = (once.select(F.explode(F.array_distinct(social.usable_tags())).alias("tag"))
               .groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out))

@@ -167,7 +167,8 @@ def _accepted_stream(spark: SparkSession, folder: str, lateness_s: int, max_file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (reader.parquet(folder).drop("batch")
-            .withWatermark("ts", f"{lateness_s} seconds")
+            # Spark drops rows at the watermark itself; a row exactly lateness_s behind is still on time.
+            .withWatermark("ts", f"{lateness_s * 1000 + 1} milliseconds")
             .dropDuplicatesWithinWatermark(["source", "line_no"]))
 
 

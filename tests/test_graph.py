@@ -137,3 +137,11 @@ def test_adjacency_job_writes_comma_joined_lists(spark, small_dir, scratch):
     assert len(lines) == len(adj)
     node, nbrs = lines[0].split("\t")
     assert [int(x) for x in nbrs.split(",")] == adj[int(node)]
+
+
+def test_unfinished_components_are_an_error(spark):
+    import pytest
+    from sparkloom.operators.graph import connected_components
+    chain = spark.createDataFrame([(i, i + 1) for i in range(64)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=1)

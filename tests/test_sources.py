@@ -78,3 +78,35 @@ def test_numbered_lines_keep_file_order_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r.line for r in rows] == [f"line {i:05d}" for i in range(3000)]
+
+
+def test_delimited_output_keeps_values(spark, tmp_path):
+    from sparkloom.sources.sinks import write_delimited
+    rows = [(" a ", 1), ("", 2), ("#x", 3), ("t\tb", 4), (None, 5)]
+    write_delimited(spark.createDataFrame(rows, "w string, n int"), str(tmp_path / "out"))
+    got = {r.value for r in spark.read.text(str(tmp_path / "out")).collect()}
+    assert got == {" a \t1", "\t2", "#x\t3", "t\\tb\t4", "\t5"}
+
+
+def test_json_record_may_end_in_an_array(spark, tmp_path):
+    from sparkloom.sources.text import read_json_records
+    (tmp_path / "a.json").write_text('[\n{\n  "a": 1,\n  "b": [2, 3]\n},\n{\n  "a": 4,\n  "b": []\n}\n]\n')
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.ArrayType(T.LongType()))])
+    got = sorted((r.a, r.b) for r in read_json_records(spark, str(tmp_path / "a.json"), schema).collect())
+    assert got == [(1, [2, 3]), (4, [])]
+
+
+def test_fields_by_position_drop_short_lines(spark, tmp_path):
+    from sparkloom.sources.text import read_fields
+    (tmp_path / "e.txt").write_text("1   2\n\n 3\t4  x\n5\nx 6\n")
+    got = read_fields(spark, str(tmp_path / "e.txt"), citing=(0, "bigint"), cited=(1, "bigint")).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 2), (3, 4), (None, 6)]
+
+
+def test_results_follow_replaced_input(spark, tmp_path):
+    from sparkloom.plans import text
+    schema = "line_id long, file_name string, line_no int, line string"
+    for word in ("old", "new"):
+        spark.createDataFrame([(1, "f", 1, word)], schema).write.mode("overwrite").parquet(str(tmp_path / "corpus_lines.parquet"))
+        assert [r.word for r in text.ranked_word_count(spark, str(tmp_path)).collect()] == [word]
