@@ -128,7 +128,7 @@ def learn_rules(labelled: DataFrame, features: Sequence[str] = RATIOS, max_rules
     edges, rules = _edges(labelled, features, parts), []
     cols = {f: F.col(f) for f in features}
     rest = labelled
-    while len(rules) < max_rules:
+    while any(edges.values()) and len(rules) < max_rules:
         rule: Rule = ()
         while len(rule) < max_tests and (test := _grow(rest.where("not held"), edges, rule, min_rows)):
             rule += (test,)

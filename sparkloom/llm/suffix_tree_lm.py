@@ -77,14 +77,15 @@ def grow_tree(texts: DataFrame, min_share: float = 2e-6, min_gain: float = 1e-7,
         pairs = counts.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
         context = F.shiftrightunsigned("key", 8)
         large = pairs.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") >= max(2, min_share * total))
-        rows = pairs.join(large, context == F.col("context")).select("key", "n", "all").toPandas()  # bounded by min_share
-        keys = rows["key"].to_numpy(np.int64).astype(np.uint64)
+        rows = pairs.join(large, context == F.col("context")).select("key", "n").toArrow()  # bounded by min_share
+        keys, n = rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy().astype(float)
         order = np.argsort(keys)
-        keys, n, all_n = keys[order], rows["n"].to_numpy(float)[order], rows["all"].to_numpy(float)[order]
+        keys, n = keys[order], n[order]
+        owner = np.unique(keys >> np.uint64(8), return_inverse=True)[1]
+        all_n = np.bincount(owner, n)[owner] if len(n) else n
         shorter = predict(levels, keys)
         p = (n + backing * 10 ** shorter) / (all_n + backing)
         if length and len(keys):
-            owner = np.unique(keys >> np.uint64(8), return_inverse=True)[1]
             gain = np.bincount(owner, n * (np.log2(n / all_n) - shorter * np.log2(10))) / total
             keep = (gain >= min_gain)[owner]
             keys, p, all_n = keys[keep], p[keep], all_n[keep]
