@@ -13,27 +13,23 @@ compared with that of a model of single words, which is given beside it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkloom.llm.common import portions, store, text_or_empty
-from sparkloom.session import shuffle_partitions
 from sparkloom.sources.tables import read_table
 
 DEPTH = 7  # letters of context; with the next one they fill the eight bytes of a key
+NEAR = 3  # letters of context that decide where a key is counted
 END = 1  # the end mark; control characters in a text keep their own meaning only up to this clash
 _KEY = "key long, n long"
 
 
-def letters(words: list[bytes]) -> bytes:
-    """The symbols that the tree predicts: every word and a space, then the end mark."""
-    return b" ".join([*words, bytes([END])])
-
-
 def contexts(stream: bytes, ends: np.ndarray) -> np.ndarray:
     """For each letter a number of eight bytes: the seven before it, oldest first, then itself.
 
@@ -48,18 +44,51 @@ def contexts(stream: bytes, ends: np.ndarray) -> np.ndarray:
     return key
 
 
-def _joined(batch: pd.DataFrame) -> tuple[bytes, np.ndarray]:
-    streams = [letters((t or "").encode("utf-8", "surrogatepass").lower().split()) for t in batch["text"]]
+def _split(batch: pd.DataFrame) -> list[list[bytes]]:
+    return [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in batch["text"]]
+
+
+def _joined(texts: list[list[bytes]]) -> tuple[bytes, np.ndarray]:
+    """The letters of all texts (every word and a space, then the end mark) and where each text ends."""
+    streams = [b" ".join([*words, bytes([END])]) for words in texts]
     return b"".join(streams), np.cumsum([len(s) for s in streams])
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in portions(batches, 4_000_000):
-        stream, ends = _joined(b)
-        keys, n = np.unique(contexts(stream, ends), return_counts=True)
+def _word_ids(texts: list[list[bytes]]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for words in texts for w in words), np.uint64).astype(np.int64)
+
+
+def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in portions(batches, 8_000_000):
+        keys, n = np.unique(contexts(*_joined(_split(b))), return_counts=True)
         yield pd.DataFrame({"key": keys.astype(np.int64), "n": n})
 
 
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in portions(batches, 8_000_000):
+        ids, n = np.unique(_word_ids(_split(b)), return_counts=True)
+        yield pd.DataFrame({"key": ids, "n": n})
+
+
+def frequent_contexts(texts: DataFrame, least: float) -> DataFrame:
+    """``(length, key, n)``: how often each letter follows each context that occurs ``least`` times.
+
+    All counts are dealt once, by the context's last letters. Longer contexts
+    with the same end are then counted where they are.
+    """
+    near = F.col("key").bitwiseAND(F.lit(((1 << (8 * NEAR)) - 1) << 8))
+    counts = texts.mapInPandas(_count_contexts, _KEY).withColumn("near", near).repartition("near")
+    levels = []
+    for length in range(DEPTH + 1):
+        together = ["near"] if length >= NEAR else []
+        mask = -1 if length == DEPTH else (1 << (8 * (length + 1))) - 1
+        pairs = counts.groupBy(*together, F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
+        context = Window.partitionBy(*together, F.shiftrightunsigned("key", 8))
+        levels.append(pairs.withColumn("all", F.sum("n").over(context)).where(F.col("all") >= least)
+                      .select(F.lit(length).alias("length"), "key", "n"))
+    return reduce(DataFrame.unionByName, levels)
+
+
 def grow_tree(texts: DataFrame, min_share: float = 2e-6, min_gain: float = 1e-7, backing: float = 4.0) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each context length the sorted keys (context, next letter) and log10 probabilities of the tree.
 
@@ -69,16 +98,13 @@ def grow_tree(texts: DataFrame, min_share: float = 2e-6, min_gain: float = 1e-7,
     times the Kullback-Leibler divergence. ``backing`` is the weight of the
     shorter context's distribution in each one's.
     """
-    counts = store(texts.mapInPandas(_count, _KEY).groupBy("key").agg(F.sum("n").alias("n")), "context-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # A text has at most two letters more than bytes: a space after its last word and the end mark.
+    total = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 2), F.lit(0))).first()[0]
+    rows = frequent_contexts(texts, max(2, min_share * total)).toArrow()  # bounded by min_share
+    lengths, all_keys, all_counts = (rows[c].to_numpy() for c in ("length", "key", "n"))
     levels: list[tuple[np.ndarray, np.ndarray]] = []
     for length in range(DEPTH + 1):
-        mask = -1 if length == DEPTH else (1 << (8 * (length + 1))) - 1
-        pairs = counts.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
-        context = F.shiftrightunsigned("key", 8)
-        large = pairs.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") >= max(2, min_share * total))
-        rows = pairs.join(large, context == F.col("context")).select("key", "n").toArrow()  # bounded by min_share
-        keys, n = rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy().astype(float)
+        keys, n = all_keys[lengths == length].astype(np.uint64), all_counts[lengths == length].astype(float)
         order = np.argsort(keys)
         keys, n = keys[order], n[order]
         owner = np.unique(keys >> np.uint64(8), return_inverse=True)[1]
@@ -115,68 +141,29 @@ def predict(levels: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np
 
 
 def _score(model):
+    """Score each text by the tree, and by the frequent words; its other words are handed on."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        levels, frequent, logs = model.value
         for b in portions(batches, 4_000_000):
-            stream, ends = _joined(b)
+            texts = _split(b)
+            stream, ends = _joined(texts)
             keys, at = np.unique(contexts(stream, ends), return_inverse=True)
-            p = predict(model.value, keys)[at]
-            yield pd.DataFrame({"row_key": b["row_key"].to_numpy(), "score": np.add.reduceat(p, np.concatenate([[0], ends[:-1]]))})
+            score = np.add.reduceat(predict(levels, keys)[at], np.concatenate([[0], ends[:-1]]))
+            sizes = np.array([len(words) for words in texts])
+            ids, owner = _word_ids(texts), np.repeat(np.arange(len(b)), sizes)
+            place = np.searchsorted(frequent[:-1], ids)
+            found = frequent[place] == ids
+            found &= place < len(frequent) - 1
+            others = np.split(ids[~found], np.cumsum(np.bincount(owner[~found], minlength=len(b)))[:-1])
+            yield pd.DataFrame({"row_key": b["row_key"], "doc_id": b["doc_id"], "held_out": b["held_out"], "n_tokens": sizes + 1, "score": score,
+                                "logs": np.bincount(owner[found], logs[place[found]], len(b)),
+                                "known": np.bincount(owner[found], minlength=len(b)), "others": others})
 
     return run
 
 
-def tree_scores(texts: DataFrame, levels: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``(row_key, score)``: log10 of each text's probability. The tree's size is bounded, so it is sent to all tasks."""
-    model = texts.sparkSession.sparkContext.broadcast(levels)
-    return texts.select("row_key", "text").mapInPandas(_score(model), "row_key long, score double")
-
-
-def _word_lists(buckets: int):
-    """Deal each batch's distinct (text, word) pairs to buckets by word, packed."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in portions(batches, 8_000_000):
-            words = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in b["text"]]
-            sizes = np.array([len(w) for w in words])
-            ids = np.fromiter((xxhash.xxh3_64_intdigest(x) for w in words for x in w), np.uint64, sizes.sum())
-            owner = np.repeat(np.arange(len(b)), sizes)
-            order = np.lexsort((ids, owner))
-            ids, owner = ids[order], owner[order]
-            new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (owner[1:] != owner[:-1])])) if len(ids) else np.empty(0, int)
-            times = np.diff(np.append(new, len(ids)))
-            ids, owner = ids[new], owner[new]
-            bucket = (ids % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            keys, train = b["row_key"].to_numpy(np.int64), ~b["held_out"].to_numpy(bool)
-            rows = []
-            for k, (i, j) in enumerate(zip(ends, ends[1:])):
-                if i < j:
-                    part = order[i:j]
-                    who, local = np.unique(owner[part], return_inverse=True)
-                    rows.append((k, keys[who].tobytes(), train[who].tobytes(), local.astype(np.uint32).tobytes(),
-                                 ids[part].tobytes(), times[part].astype(np.uint32).tobytes()))
-            yield pd.DataFrame(rows, columns=["bucket", "texts", "train", "owner", "word", "times"])
-
-    return run
-
-
-def _word_sums(rows: pd.DataFrame) -> pd.DataFrame:
-    """Each text's part of the word model from one bucket; NULL ``row_key``: the bucket's distinct training words."""
-    texts = [np.frombuffer(x, np.int64) for x in rows["texts"]]
-    shift = np.cumsum([0, *map(len, texts)])
-    owner = np.concatenate([np.frombuffer(x, np.uint32) + s for x, s in zip(rows["owner"], shift)])
-    join = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in rows[name]])
-    times, train = join("times", np.uint32), join("train", bool)
-    at = np.unique(join("word", np.uint64), return_inverse=True)[1]
-    seen = np.bincount(at, times * train[owner])
-    n = int(shift[-1])
-    out = pd.DataFrame({"row_key": pd.array(np.concatenate(texts), "Int64"), "logs": np.bincount(owner, times * np.log10(seen + 0.1)[at], n),
-                        "known": np.bincount(owner, times * (seen > 0)[at], n).astype(np.int64)})
-    return pd.concat([out, pd.DataFrame({"row_key": pd.array([None], "Int64"), "logs": [0.0], "known": [int((seen > 0).sum())]})])
-
-
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, frequent_share: float = 2e-6) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
     Both models learn from the rows that aren't ``held_out``. Tokens are the
@@ -184,27 +171,32 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` is log10 of the text's probability by single tokens, with
     0.1 added to each count. A NULL text is empty: it has only its end.
     Repeated rows are scored and learned from each; an empty table stays empty.
+
+    Words that make up ``frequent_share`` of the training words, at most
+    1 / ``frequent_share`` of them, are looked up while a text is read. The
+    counts of all others are joined.
     """
-    spark = docs.sparkSession
-    rows = store(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty("text").alias("text"))
-                 .withColumn("row_key", F.monotonically_increasing_id()), "scored-texts")
-    levels = grow_tree(rows.where("not held_out").select("text"))
-    buckets = max(64, 2 * shuffle_partitions(spark))
-    sums = (rows.select("row_key", "held_out", "text").mapInPandas(
-        _word_lists(buckets), "bucket long, texts binary, train binary, owner binary, word binary, times binary")
-        .groupBy("bucket").applyInPandas(_word_sums, "row_key long, logs double, known long")
-        .groupBy("row_key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known")))
-    sums = store(sums, "word-sums")
-    tokens = (F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")) + 1).cast("long")
-    sized = store(rows.select("row_key", "doc_id", "held_out", tokens.alias("n_tokens")), "text-sizes")
-    n, ends = sized.where("not held_out").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.count(F.lit(1))).first()
-    distinct = sums.where("row_key is null").agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0] + (ends > 0)
-    each = float(np.log10(n + 0.1 * (distinct + 1)))
-    end = float(np.log10(ends + 0.1))
-    return (sized.join(sums.where("row_key is not null"), "row_key", "left").join(tree_scores(rows, levels), "row_key")
-            .select("doc_id", "held_out", "n_tokens", (F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-                    F.lit(n).cast("long").alias("train_tokens"),
-                    (F.coalesce("logs", F.lit(0.0)) + end - F.col("n_tokens") * each).alias("base_score"), "score"))
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       text_or_empty("text").alias("text"))
+    training = rows.where("not held_out").select("text")
+    levels = grow_tree(training)
+    counts = store(training.mapInPandas(_count_words, _KEY).groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    ends = training.count()
+    frequent = counts.where(F.col("n") >= frequent_share * n_words).orderBy("key").toArrow()  # bounded by frequent_share
+    ids = np.append(frequent["key"].to_numpy(), 0)  # one more, so that every place exists
+    model = docs.sparkSession.sparkContext.broadcast((levels, ids, np.log10(frequent["n"].to_numpy() + 0.1)))
+    scored = store(rows.withColumn("row_key", F.monotonically_increasing_id()).mapInPandas(
+        _score(model), "row_key long, doc_id string, held_out boolean, n_tokens long, score double, logs double, known long, others array<long>"),
+        "scored-texts")
+    others = (scored.select("row_key", F.explode("others").alias("key")).join(counts, "key", "left").groupBy("row_key")
+              .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("other_logs"), F.count("n").alias("other_known")))
+    n, kinds = n_words + ends, distinct + (ends > 0)
+    each, end = float(np.log10(n + 0.1 * (kinds + 1))), float(np.log10(ends + 0.1))
+    return scored.drop("others").join(others, "row_key", "left").select(
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "held_out", "n_tokens",
+        (F.col("known") + F.coalesce("other_known", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.coalesce("other_logs", F.lit(0.0)) + end - F.col("n_tokens") * each).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
