@@ -14,7 +14,7 @@ the join so only matching rows are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import strip_port
@@ -115,3 +115,44 @@ def quarantined_trace(classified: DataFrame) -> DataFrame:
     """Malformed rows, as read, with the reason they were set aside."""
     return classified.where(F.col("reason").isNotNull()).select(
         "cid", "time", "word", "src", "sign", "dst", "protocol", "extra", "reason")
+
+
+def blocked_share(trace: DataFrame, verdicts: DataFrame, status: str = "Blocked") -> DataFrame:
+    """``(port, protocol, connections, blocked, blocked_share)`` per destination port and protocol.
+
+    A connection is a distinct ``cid``; it is blocked when any of its verdicts
+    is exactly ``status``. Destinations without a port from 0 to 65535 are left out.
+    """
+    port = F.regexp_extract("dst", r"\.([0-9]{1,5}):?\z", 1).try_cast("int")
+    seen = (trace.where(F.col("cid").isNotNull()).select("cid", port.alias("port"), "protocol")
+            .where(F.col("port").between(0, 65535)).distinct())
+    stopped = verdicts.where(F.col("status") == status).select("cid", F.lit(1).alias("stopped")).distinct()
+    return (seen.join(stopped, "cid", "left").groupBy("port", "protocol")
+            .agg(F.count(F.lit(1)).alias("connections"), F.count("stopped").alias("blocked"))
+            .withColumn("blocked_share", F.col("blocked") / F.col("connections")))
+
+
+def sessions(trace: DataFrame, gap_s: int = 300) -> DataFrame:
+    """``(source, start_us, duration_s, destinations)``: each source's rows, parted where more than ``gap_s`` pass.
+
+    Rows in one time slot of ``gap_s`` always share a session. So the rows are
+    first reduced to slots, and only slots are put in order, of which a source
+    has few however many rows it sends.
+    """
+    part = lambda start, length: F.substring("time", start, length).try_cast("bigint")
+    fraction = F.rpad(F.substring("time", 10, 6), 6, "0").try_cast("bigint")
+    rows = (trace.where(F.col("time").rlike(_TIME))
+            .select(strip_port("src").alias("source"), strip_port("dst").alias("dest"),
+                    (((part(1, 2) * 60 + part(4, 2)) * 60 + part(7, 2)) * 1_000_000 + fraction).alias("t"))
+            .where(F.col("source").isNotNull()))
+    gap = gap_s * 1_000_000
+    seen = (rows.groupBy("source", F.floor(F.col("t") / gap).alias("slot"), "dest")
+            .agg(F.min("t").alias("first"), F.max("t").alias("last")))
+    in_order = Window.partitionBy("source").orderBy("slot")
+    slots = seen.groupBy("source", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    quiet = F.col("first") - F.lag("last").over(in_order)
+    starts = (slots.withColumn("opens", F.when(F.coalesce(quiet > gap, F.lit(True)), F.col("first")))
+              .select("source", "slot", F.max("opens").over(in_order).alias("start_us")))
+    return (seen.join(starts, ["source", "slot"]).groupBy("source", "start_us")
+            .agg(((F.max("last") - F.col("start_us")) / 1_000_000).alias("duration_s"),
+                 F.count_distinct("dest").alias("destinations")))

@@ -59,18 +59,36 @@ def period_endpoints(prices: DataFrame, start: dt.date, end: dt.date) -> DataFra
                                       F.max_by("open", "day").alias("last_open"))
 
 
+def _days_in(prices: DataFrame, periods: list[tuple[str, dt.date, dt.date]]) -> DataFrame:
+    """``(ticker, day, open, period)``: each trading day once for every period it lies in."""
+    days = trading_days(prices, upto=max(p[2] for p in periods), since=min(p[1] for p in periods))
+    tags = F.array(*[F.when(F.col("day").between(F.lit(s), F.lit(e)), F.lit(label)) for label, s, e in periods])
+    return days.select("ticker", "day", "open", F.explode(tags).alias("period")).where(F.col("period").isNotNull())
+
+
+def drawdown(prices: DataFrame, periods: list[tuple[str, dt.date, dt.date]]) -> DataFrame:
+    """``(period, ticker, drawdown, peak_day, trough_day)``: the largest fall of the open between two days.
+
+    Of equal falls the earliest counts. Days without a price above 0 are
+    missing, not falls. Without any fall the drawdown is 0 and has no days.
+    """
+    priced = prices.where((F.col("open") > 0) & (F.col("open") < float("inf")))
+    ago = lambda day: -F.unix_date(day)  # greater for earlier days
+    before = Window.partitionBy("period", "ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    falls = _days_in(priced, periods).withColumn("peak", F.max(F.struct("open", ago("day").alias("ago"))).over(before))
+    fall = F.struct((1 - F.col("open") / F.col("peak.open")).alias("drawdown"), ago("day").alias("trough"), F.col("peak.ago").alias("peak"))
+    day = lambda name: F.when(F.col("worst.drawdown") > 0, F.date_from_unix_date(-F.col(f"worst.{name}")))
+    return (falls.groupBy("period", "ticker").agg(F.max(fall).alias("worst"))
+            .select("period", "ticker", "worst.drawdown", day("peak").alias("peak_day"), day("trough").alias("trough_day")))
+
+
 def growth(prices: DataFrame, periods: list[tuple[str, dt.date, dt.date]]) -> DataFrame:
     """``(period, ticker, first_open, last_open, growth)`` for every period a ticker trades in.
 
     Rows are tagged with their periods in one scan; growth is last/first,
     NULL when the first open is 0.
     """
-    lo = min(p[1] for p in periods)
-    hi = max(p[2] for p in periods)
-    days = trading_days(prices, upto=hi, since=lo)
-    tags = F.array(*[F.when(F.col("day").between(F.lit(s), F.lit(e)), F.lit(label)) for label, s, e in periods])
-    tagged = days.select("ticker", "day", "open", F.explode(tags).alias("period")).where(F.col("period").isNotNull())
-    ends = tagged.groupBy("period", "ticker").agg(F.min_by("open", "day").alias("first_open"),
+    ends = _days_in(prices, periods).groupBy("period", "ticker").agg(F.min_by("open", "day").alias("first_open"),
                                                   F.max_by("open", "day").alias("last_open"))
     return ends.withColumn("growth", F.try_divide(F.col("last_open"), F.col("first_open")))
 

@@ -38,6 +38,16 @@ def approx_fanout_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.approx_fanout(read_table(spark, data_dir, "net_trace"))
 
 
+def blocked_share_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of connections blocked per destination port and protocol: which services the firewall targets."""
+    return network.blocked_share(read_table(spark, data_dir, "net_trace"), read_table(spark, data_dir, "fw_verdicts"))
+
+
+def sessionized_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's connections in sessions parted by more than five quiet minutes."""
+    return network.sessions(read_table(spark, data_dir, "net_trace"))
+
+
 def trace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, typed trace table (malformed rows left out)."""
     classified = network.classify_trace_rows(read_table(spark, data_dir, "net_trace"))
@@ -141,3 +151,31 @@ WHERE cid IS NOT NULL AND word = 'IP' AND sign = '>'
   AND coalesce({_endpoint_sql('src', _SRC_RE)}, false)
   AND coalesce({_endpoint_sql('dst', _DST_RE)}, false)
 """
+
+BLOCKED_SHARE_BY_PORT_SQL = r"""
+WITH seen AS (
+    SELECT DISTINCT cid, CAST(regexp_extract(dst, '\.([0-9]{1,5}):?$', 1) AS INT) AS port, protocol
+    FROM net_trace WHERE cid IS NOT NULL AND regexp_matches(dst, '\.[0-9]{1,5}:?$')
+)
+SELECT port, protocol, count(*) AS connections,
+       count(*) FILTER (cid IN (SELECT cid FROM fw_verdicts WHERE status = 'Blocked')) AS blocked,
+       count(*) FILTER (cid IN (SELECT cid FROM fw_verdicts WHERE status = 'Blocked')) / count(*) AS blocked_share
+FROM seen WHERE port <= 65535 GROUP BY port, protocol
+"""
+
+SESSIONIZED_TRACE_SQL = r"""
+WITH timed AS (
+    SELECT regexp_replace(src, '\.[^.]*$', '') AS source,
+           CASE WHEN contains(dst, '.') THEN regexp_replace(dst, '\.[^.]*$', '') END AS dest,
+           CAST(substr(time, 1, 2) AS BIGINT) * 3600000000 + CAST(substr(time, 4, 2) AS BIGINT) * 60000000
+           + CAST(substr(time, 7, 2) AS BIGINT) * 1000000 + CAST(rpad(substr(time, 10, 6), 6, '0') AS BIGINT) AS t
+    FROM net_trace
+    WHERE contains(src, '.') AND regexp_matches(time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$')
+), marked AS (
+    SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY source ORDER BY t) <= 300000000 THEN 0 ELSE 1 END AS opens FROM timed
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY source ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT source, min(t) AS start_us, (max(t) - min(t)) / 1000000 AS duration_s, count(DISTINCT dest) AS destinations
+FROM numbered GROUP BY source, session
+"""

@@ -44,6 +44,11 @@ def growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.order_growth(ts.growth(_prices(spark, data_dir), GROWTH_PERIODS))
 
 
+def price_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's largest fall of the opening price within the two growth periods."""
+    return ts.drawdown(_prices(spark, data_dir), GROWTH_PERIODS)
+
+
 def lookback_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's 20th most recent trading day on or before 2013-10-01."""
     return ts.lookback_start(_prices(spark, data_dir), LOOKBACK_AS_OF, LOOKBACK_DAYS)
@@ -149,3 +154,27 @@ x AS (SELECT ticker, day, open, avg, pavg,
       FROM l)
 SELECT ticker, d AS day, open, CASE WHEN d = day THEN avg ELSE coalesce(pavg, 0.0) END AS avg FROM x
 """
+
+PRICE_DRAWDOWN_SQL = """
+WITH days AS (
+    SELECT DISTINCT ticker, CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) AS day, CAST(open AS DOUBLE) AS open
+    FROM stock_prices WHERE open > 0 AND isfinite(open)
+), periods(period, lo, hi) AS (
+    VALUES ('19900101-20000103', DATE '1990-01-01', DATE '2000-01-03'), ('20050102-20140131', DATE '2005-01-02', DATE '2014-01-31')
+), inside AS (
+    SELECT period, ticker, day, open FROM days JOIN periods ON day BETWEEN lo AND hi
+), peaks AS (
+    SELECT *, max(open) OVER (PARTITION BY period, ticker ORDER BY day) AS peak FROM inside
+), falls AS (
+    SELECT *, 1 - open / peak AS fall FROM peaks
+), worst AS (
+    SELECT period, ticker, max(fall) AS drawdown FROM falls GROUP BY period, ticker
+), troughs AS (
+    SELECT f.period, f.ticker, min(f.day) AS trough_day, arg_min(f.peak, f.day) AS peak
+    FROM falls f JOIN worst w ON f.period = w.period AND f.ticker = w.ticker AND f.fall = w.drawdown AND w.drawdown > 0
+    GROUP BY f.period, f.ticker
+)
+SELECT w.period, w.ticker, w.drawdown,
+       (SELECT min(i.day) FROM inside i WHERE i.period = t.period AND i.ticker = t.ticker AND i.open = t.peak) AS peak_day, t.trough_day
+FROM worst w LEFT JOIN troughs t ON w.period = t.period AND w.ticker = t.ticker
+"""

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
@@ -84,3 +85,20 @@ def test_verdict_classifier_auc(spark, mid_dir):
     n_cids = read_table(spark, mid_dir, "net_trace").where(F.col("cid").isNotNull()).select("cid").distinct().count()
     assert scores.count() == n_cids
     assert scores.where((F.col("p_blocked") < 0) | (F.col("p_blocked") > 1)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_port_shares_and_sessions_match_sql(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(jobs.blocked_share_by_port(spark, data), duck(jobs.BLOCKED_SHARE_BY_PORT_SQL, data))
+    assert_same_rows(jobs.sessionized_trace(spark, data), duck(jobs.SESSIONIZED_TRACE_SQL, data))
+
+
+def test_a_session_ends_after_more_than_the_gap(spark):
+    # Made-up connections for the test: exactly five minutes apart, then a microsecond more.
+    trace = spark.createDataFrame([("09:00:00", "1.1.1.1.5", "2.2.2.2.80:"), ("09:05:00", "1.1.1.1.5", None),
+                                   ("09:10:00.000001", "1.1.1.1.5", "3.3.3.3.80:"), ("noon", "1.1.1.1.5", "4.4.4.4.80:")],
+                                  "time string, src string, dst string")
+    start = 9 * 3600 * 1_000_000
+    assert sorted(map(tuple, network.sessions(trace).collect())) == [
+        ("1.1.1.1", start, 300.0, 1), ("1.1.1.1", start + 600_000_001, 0.0, 1)]

@@ -48,3 +48,8 @@ def test_reports_hand_cases(spark):
                                    ("e", None, None)], "repository string, language string, stars int")
     got = {r.language: tuple(r) for r in reports.language_summary(repos).collect()}
     assert got == {"Java": ("Java", 3, "b", 9), "C": ("C", 1, "", 0), "": ("", 1, "", 0)}
+
+
+def test_tag_pairs_match_sql(spark, mid_dir, odd_dir):
+    for data in (mid_dir, odd_dir):
+        assert_same_rows(jobs.tag_cooccurrence(spark, data), duck(jobs.TAG_COOCCURRENCE_SQL, data))

@@ -62,3 +62,8 @@ def test_open_quantiles_rank_within_tolerance(spark, mid_dir):
             v = got.loc[ticker, col]
             ranks = [i + 1 for i, x in enumerate(opens) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * m
+
+
+def test_drawdown_matches_sql(spark, mid_dir, odd_dir):
+    for data in (mid_dir, odd_dir):
+        assert_same_rows(jobs.price_drawdown(spark, data), duck(jobs.PRICE_DRAWDOWN_SQL, data))
