@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkloom.llm.common import store, text_or_empty
@@ -172,10 +172,10 @@ def remove_repeats(docs: DataFrame, kind: Alphabet, classes: Search, keep_first:
                        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), text_or_empty("text").alias("text"))
     runs = store(docs.select("row_key", "doc", "text").mapInPandas(
         _find_runs(kind), "row_key long, doc long, start long, n long, anchor long, content long"), "window-runs")
-    again = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("k"), (F.min("content") != F.max("content")).alias("mixed"))
-             .where("k > 1").select("anchor", "mixed"))
-    distinct = (runs.join(again, "anchor").groupBy("anchor", "content")
-                .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "row_key", "start", "n")).alias("at"), F.first("mixed").alias("mixed")))
+    # Copies are counted before anchors are looked at, so a passage in a third of all texts is one row there.
+    same_anchor = Window.partitionBy("anchor")
+    distinct = (runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "row_key", "start", "n")).alias("at"))
+                .withColumn("k", F.sum("times").over(same_anchor)).withColumn("mixed", F.count(F.lit(1)).over(same_anchor) > 1).where("k > 1"))
     distinct = store(distinct.select("anchor", "content", "times", "mixed", "at.*"), "distinct-runs")
     wanted = distinct.where("mixed")
     total = wanted.agg(F.coalesce(F.sum(F.col("n") + kind.window - 1), F.lit(0))).first()[0]
