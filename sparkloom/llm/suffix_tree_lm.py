@@ -26,6 +26,8 @@ from sparkloom.sources.tables import read_table
 
 DEPTH = 7  # letters of context; with the next one they fill the eight bytes of a key
 NEAR = 3  # letters of context that decide where a key is counted
+SHORT = 4  # letters of the contexts that are all counted
+BEYOND = 255  # no byte of a text
 END = 1  # the end mark; control characters in a text keep their own meaning only up to this clash
 _KEY = "key long, n long"
 
@@ -58,31 +60,70 @@ def _word_ids(texts: list[list[bytes]]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for words in texts for w in words), np.uint64).astype(np.int64)
 
 
-def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count the letters after contexts of up to ``SHORT`` letters."""
     for b in portions(batches, 8_000_000):
-        keys, n = np.unique(contexts(*_joined(_split(b))), return_counts=True)
+        keys, n = np.unique(contexts(*_joined(_split(b))) & np.uint64((1 << (8 * (SHORT + 1))) - 1), return_counts=True)
         yield pd.DataFrame({"key": keys.astype(np.int64), "n": n})
 
 
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
+
+
+def _count_long(common):
+    """Count the letters after longer contexts, as far back as all parts of a context are common.
+
+    No context is more frequent than a part of it, so nothing frequent is
+    missed. What lies further back is marked by ``BEYOND``.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros(1 << 24, bool)
+        table[_slot(common.value)] = True
+        for b in portions(batches, 8_000_000):
+            stream, ends = _joined(_split(b))
+            keys = contexts(stream, ends)
+            starts = np.concatenate([[0], ends[:-1]])
+
+            def before(flags: np.ndarray) -> np.ndarray:
+                """The flag of the letter before each; nothing before a text is uncommon."""
+                out = np.concatenate([[True], flags[:-1]])
+                out[starts] = True
+                return out
+
+            part = before(table[_slot(keys & np.uint64((1 << (8 * (SHORT + 1))) - 1))])
+            reach = part
+            for length in range(SHORT + 2, DEPTH + 1):
+                reach = part & before(reach)
+                keys[~reach] |= np.uint64(BEYOND << (8 * length))
+            keys, n = np.unique(keys[part], return_counts=True)
+            yield pd.DataFrame({"key": keys.astype(np.int64), "n": n})
+
+    return run
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in portions(batches, 8_000_000):
         ids, n = np.unique(_word_ids(_split(b)), return_counts=True)
         yield pd.DataFrame({"key": ids, "n": n})
 
 
-def frequent_contexts(texts: DataFrame, least: float) -> DataFrame:
+def frequent_contexts(counts: DataFrame, lengths: range, least: float) -> DataFrame:
     """``(length, key, n)``: how often each letter follows each context that occurs ``least`` times.
 
     All counts are dealt once, by the context's last letters. Longer contexts
     with the same end are then counted where they are.
     """
     near = F.col("key").bitwiseAND(F.lit(((1 << (8 * NEAR)) - 1) << 8))
-    counts = texts.mapInPandas(_count_contexts, _KEY).withColumn("near", near).repartition("near")
+    counts = counts.withColumn("near", near).repartition("near")
     levels = []
-    for length in range(DEPTH + 1):
+    for length in lengths:
         together = ["near"] if length >= NEAR else []
         mask = -1 if length == DEPTH else (1 << (8 * (length + 1))) - 1
-        pairs = counts.groupBy(*together, F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
+        oldest = F.shiftrightunsigned("key", 8 * length).bitwiseAND(F.lit(255))
+        pairs = (counts.where(oldest != BEYOND if length > SHORT else F.lit(True))
+                 .groupBy(*together, F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n")))
         context = Window.partitionBy(*together, F.shiftrightunsigned("key", 8))
         levels.append(pairs.withColumn("all", F.sum("n").over(context)).where(F.col("all") >= least)
                       .select(F.lit(length).alias("length"), "key", "n"))
@@ -94,14 +135,19 @@ def grow_tree(texts: DataFrame, min_share: float = 2e-6, min_gain: float = 1e-7,
 
     A context stays if it makes up ``min_share`` of all letters, which bounds
     the tree to 1 / ``min_share`` contexts of each length, and if knowing it
-    saves ``min_gain`` bits a letter of the corpus over its suffix: its share
-    times the Kullback-Leibler divergence. ``backing`` is the weight of the
+    saves ``min_gain`` bits a letter of the corpus over its suffix, which must be
+    in the tree too: its share times the Kullback-Leibler divergence. ``backing`` is the weight of the
     shorter context's distribution in each one's.
     """
     # A text has at most two letters more than bytes: a space after its last word and the end mark.
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 2), F.lit(0))).first()[0]
-    rows = frequent_contexts(texts, max(2, min_share * total)).toArrow()  # bounded by min_share
-    lengths, all_keys, all_counts = (rows[c].to_numpy() for c in ("length", "key", "n"))
+    least = max(2, min_share * total)
+    columns = lambda rows: [rows[c].to_numpy() for c in ("length", "key", "n")]
+    short = columns(frequent_contexts(texts.mapInPandas(_count_short, _KEY), range(SHORT + 1), least).toArrow())  # bounded by min_share
+    common = short[1][(short[0] == SHORT) & (short[2] >= least)].astype(np.uint64)
+    long = texts.mapInPandas(_count_long(texts.sparkSession.sparkContext.broadcast(common)), _KEY)
+    long = columns(frequent_contexts(long, range(SHORT + 1, DEPTH + 1), least).toArrow())
+    lengths, all_keys, all_counts = (np.concatenate(x) for x in zip(short, long))
     levels: list[tuple[np.ndarray, np.ndarray]] = []
     for length in range(DEPTH + 1):
         keys, n = all_keys[lengths == length].astype(np.uint64), all_counts[lengths == length].astype(float)
@@ -113,7 +159,8 @@ def grow_tree(texts: DataFrame, min_share: float = 2e-6, min_gain: float = 1e-7,
         p = (n + backing * 10 ** shorter) / (all_n + backing)
         if length and len(keys):
             gain = np.bincount(owner, n * (np.log2(n / all_n) - shorter * np.log2(10))) / total
-            keep = (gain >= min_gain)[owner]
+            parent = keys & np.uint64(((1 << (8 * length)) - 1) & ~255)
+            keep = (gain >= min_gain)[owner] & np.isin(parent, levels[-1][0])
             keys, p, all_n = keys[keep], p[keep], all_n[keep]
         # The context alone, marked by a next letter of zero, holds the weight of what never followed it.
         own, first = np.unique(keys >> np.uint64(8), return_index=True)
@@ -127,16 +174,16 @@ def grow_tree(texts: DataFrame, min_share: float = 2e-6, min_gain: float = 1e-7,
 def predict(levels: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
     """log10 of the probability of each key's last letter after its longest context in the tree."""
     out = np.full(len(keys), -np.log10(256.0))
+    rest = np.arange(len(keys))  # keys whose context is in the tree so far
     for length, (known, p) in enumerate(levels):
         if not len(known):
-            continue
-        part = keys if length == DEPTH else keys & np.uint64((1 << (8 * (length + 1))) - 1)
+            break
+        part = keys[rest] if length == DEPTH else keys[rest] & np.uint64((1 << (8 * (length + 1))) - 1)
+        up = np.minimum(np.searchsorted(known, part & ~np.uint64(255)), len(known) - 1)
+        inside = known[up] == part & ~np.uint64(255)
+        rest, part, up = rest[inside], part[inside], up[inside]
         at = np.minimum(np.searchsorted(known, part), len(known) - 1)
-        seen = known[at] == part
-        context = part & ~np.uint64(255)
-        up = np.minimum(np.searchsorted(known, context), len(known) - 1)
-        in_tree = known[up] == context
-        out = np.where(seen, p[at], np.where(in_tree, out + p[up], out))
+        out[rest] = np.where(known[at] == part, p[at], out[rest] + p[up])
     return out
 
 
