@@ -26,7 +26,7 @@ from sparkloom.sources.tables import read_table
 
 DEPTH = 7  # letters of context; with the next one they fill the eight bytes of a key
 NEAR = 3  # letters of context that decide where a key is counted
-SHORT = 4  # letters of the contexts that are all counted
+SHORT = 5  # letters of the contexts that are all counted
 BEYOND = 255  # no byte of a text
 END = 1  # the end mark; control characters in a text keep their own meaning only up to this clash
 _KEY = "key long, n long"
@@ -121,9 +121,7 @@ def frequent_contexts(counts: DataFrame, lengths: range, least: float) -> DataFr
     for length in lengths:
         together = ["near"] if length >= NEAR else []
         mask = -1 if length == DEPTH else (1 << (8 * (length + 1))) - 1
-        oldest = F.shiftrightunsigned("key", 8 * length).bitwiseAND(F.lit(255))
-        pairs = (counts.where(oldest != BEYOND if length > SHORT else F.lit(True))
-                 .groupBy(*together, F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n")))
+        pairs = counts.groupBy(*together, F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
         context = Window.partitionBy(*together, F.shiftrightunsigned("key", 8))
         levels.append(pairs.withColumn("all", F.sum("n").over(context)).where(F.col("all") >= least)
                       .select(F.lit(length).alias("length"), "key", "n"))
@@ -151,6 +149,9 @@ def grow_tree(texts: DataFrame, min_share: float = 2e-6, min_gain: float = 1e-7,
     levels: list[tuple[np.ndarray, np.ndarray]] = []
     for length in range(DEPTH + 1):
         keys, n = all_keys[lengths == length].astype(np.uint64), all_counts[lengths == length].astype(float)
+        # A filter before the exchange would differ by length, and each length would deal its own counts.
+        whole = (keys >> np.uint64(8 * length)) & np.uint64(255) != BEYOND if length > SHORT else np.ones(len(keys), bool)
+        keys, n = keys[whole], n[whole]
         order = np.argsort(keys)
         keys, n = keys[order], n[order]
         owner = np.unique(keys >> np.uint64(8), return_inverse=True)[1]
