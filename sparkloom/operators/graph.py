@@ -16,7 +16,7 @@ reliable checkpoint in the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions, work_dir
@@ -220,6 +220,58 @@ def cycle_edges(directed_with_loops: DataFrame) -> DataFrame:
     return self_loops.unionByName(with_loop).unionByName(cyc).distinct()
 
 
+# Related nodes and cores -----------------------------------------------------
+
+def cited_together(directed: DataFrame, k: int = 10) -> DataFrame:
+    """``(node, related, n)``: for each node the ``k`` nodes most often cited with it.
+
+    ``n`` counts the nodes that cite both; ties go to the smaller id. Pairs are
+    made per citing node, so the work follows the length of reference lists
+    and not how often a hub is cited.
+    """
+    one, other = directed.toDF("src", "a"), directed.toDF("src", "b")
+    pairs = one.join(other, "src").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    sides = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("related")),
+                                           F.struct(F.col("b").alias("node"), F.col("a").alias("related")))).alias("s"), "n")
+    best = Window.partitionBy("node").orderBy(F.col("n").desc(), "related")
+    return (sides.select("s.*", "n").withColumn("place", F.row_number().over(best))
+            .where(F.col("place") <= k).drop("place"))
+
+
+def core_numbers(und: DataFrame, rounds_per_job: int = 4) -> DataFrame:
+    """``(node, core)``: the greatest k such that the node is in a set whose members each have k neighbours in it.
+
+    Starts from the degrees and gives every node the h-index of its neighbours'
+    values until nothing changes (Lu et al., "The H-index of a network node",
+    2016). Values only fall, so an unchanged total means the end.
+    """
+    work_dir(und.sparkSession)
+    links = both_directions(und).checkpoint()
+    cores = links.groupBy("node").agg(F.count(F.lit(1)).alias("core"))
+    total = None
+    while True:
+        for _ in range(rounds_per_job):
+            cores = _neighbour_h_index(links, cores)
+        cores = cores.checkpoint()
+        now = cores.agg(F.sum("core")).first()[0]
+        if now == total:
+            return cores
+        total = now
+
+
+def _neighbour_h_index(links: DataFrame, cores: DataFrame) -> DataFrame:
+    """The greatest h for which a node has h neighbours with values of h or more.
+
+    Neighbours are first counted by value, so a hub has one row per distinct
+    value and not one per neighbour.
+    """
+    values = (links.join(cores.toDF("nbr", "value"), "nbr").groupBy("node", "value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    down = Window.partitionBy("node").orderBy(F.col("value").desc())
+    return (values.withColumn("reached", F.sum("n").over(down)).groupBy("node")
+            .agg(F.max(F.least("value", "reached")).alias("core")))
+
+
 # Connected components --------------------------------------------------------
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",

@@ -293,3 +293,23 @@ def anchored_windows(events: DataFrame, origin: dt.datetime | None = None, perio
     return ev.select("source", "line_no", "ts", "_flushes", window_id.cast("bigint").alias("window_id")).select(
         "source", "line_no", "ts", "window_id",
         F.timestamp_micros(F.try_element_at("_flushes", F.col("window_id").cast("int"))).alias("flush_ts"))
+
+
+def peak_occupancy(events: DataFrame) -> DataFrame:
+    """``(room, peak, peak_ts)``: the most children in each room at one time, and when that was first reached.
+
+    A child is in the room of its last event, and of events at the same time
+    only the last in event order counts. Both running values are prefix
+    aggregates, so neither a busy child nor the entrance is one task.
+    """
+    last = F.max_by("room", F.struct(~F.col("is_registration"), "line_no", "source"))
+    stays = (events.where(F.col("child_id").isNotNull()).groupBy("child_id", "ts").agg(last.alias("room"))
+             .withColumn("here", F.struct("ts", "room")))
+    moves = prefix_aggregate(stays, ["child_id"], ["ts"], "here", "before", "max")
+    moves = moves.where(~F.col("room").eqNullSafe(F.col("before.room")))
+    changes = (moves.select("ts", F.explode(F.array(F.struct("room", F.lit(1).alias("change")),
+                                                    F.struct(F.col("before.room").alias("room"), F.lit(-1).alias("change")))).alias("c"))
+               .select("ts", "c.*").where(F.col("room").isNotNull()).groupBy("room", "ts").agg(F.sum("change").alias("change")))
+    inside = prefix_aggregate(changes, ["room"], ["ts"], "change", "earlier").withColumn("peak", F.col("earlier") + F.col("change"))
+    return (inside.groupBy("room").agg(F.max("peak").alias("peak"), F.min_by("ts", F.struct(-F.col("peak"), "ts")).alias("peak_ts"))
+            .where("peak > 0"))

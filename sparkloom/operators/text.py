@@ -109,3 +109,17 @@ def approx_distinct_words(lines: DataFrame, line_col: str = "line", rsd: float =
     """``(distinct_est)``: HyperLogLog++ estimate of distinct tokens (fixed memory per task)."""
     return (lines.select(F.explode(word_tokens(line_col)).alias("word"))
             .agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_est")))
+
+
+def tfidf_index(lines: DataFrame, file_col: str = "file_name", line_col: str = "line") -> DataFrame:
+    """``(file_name, word, n, weight)``: each file's words with how characteristic they are of it.
+
+    ``weight`` is n * ln(files / files with the word). Words are lower-cased
+    and free of ASCII punctuation. Files without words count as files.
+    """
+    files = lines.agg(F.count_distinct(file_col)).scalar()
+    words = F.explode(word_tokens(strip_ascii_punctuation_lower(line_col)))
+    counts = lines.select(F.col(file_col).alias("file_name"), words.alias("word")).groupBy("file_name", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("having"))
+    return counts.join(spread, "word").select("file_name", "word", "n", (F.col("n") * F.log(files / F.col("having"))).alias("weight"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ..operators import graph
 from ..sources.sinks import joined_line, write_lines
-from ..session import work_dir
+from ..session import scratch_path, work_dir
 from ..sources.tables import read_table
+from ..sources.text import read_edges, read_lines
 
 
 def _citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,23 @@ def citation_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.adjacency(_undirected(spark, data_dir))
 
 
+def adjacency_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbour lists as the text lines that ``run_adjacency_job`` writes, read back."""
+    folder = scratch_path(spark, "adjacency")
+    run_adjacency_job(spark, data_dir, folder)
+    return read_lines(spark, folder)
+
+
+def related_patents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten patents most often cited together with each patent."""
+    return graph.cited_together(_directed(spark, data_dir)).withColumnRenamed("node", "patent")
+
+
+def citation_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core number of every patent: high in the densely linked heart, low at the fringe."""
+    return graph.core_numbers(_undirected(spark, data_dir))
+
+
 def triplet_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected triplets of the undirected citation graph."""
     return graph.triplet_count(_undirected(spark, data_dir))
@@ -123,6 +141,13 @@ def run_adjacency_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_lines(adj, out_dir, line)
 
 
+def run_edge_ingest(spark: SparkSession, path: str, out_dir: str) -> None:
+    """Write the typed edges of raw citation files, and the lines that hold none."""
+    edges, quarantined = read_edges(spark, path)
+    edges.write.mode("errorifexists").parquet(f"{out_dir}/edges")
+    quarantined.write.mode("errorifexists").text(f"{out_dir}/quarantine")
+
+
 def run_clustering_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write triplets, triangles and the coefficient as one tab-separated line."""
     write_lines(clustering_coefficient(spark, data_dir), out_dir,
@@ -170,6 +195,17 @@ SELECT node, citer, CAST(min(hops) AS INTEGER) AS hops FROM h WHERE node <> cite
 
 CITATION_ADJACENCY_SQL = f"WITH {_U} SELECT node, list_sort(list(nbr)) AS neighbors FROM nb GROUP BY node"
 
+ADJACENCY_TEXT_SQL = f"""
+WITH {_U} SELECT node || chr(9) || array_to_string(list_sort(list(nbr)), ',') AS line FROM nb GROUP BY node
+"""
+
+RELATED_PATENTS_SQL = f"""
+WITH {_E}
+SELECT a.dst AS patent, b.dst AS related, count(*) AS n
+FROM e a JOIN e b ON a.src = b.src AND a.dst <> b.dst GROUP BY a.dst, b.dst
+QUALIFY row_number() OVER (PARTITION BY a.dst ORDER BY count(*) DESC, b.dst) <= 10
+"""
+
 TRIPLET_COUNT_SQL = f"""
 WITH {_U} SELECT CAST(coalesce(sum(degree * (degree - 1) // 2), 0) AS BIGINT) AS triplets FROM deg
 """

@@ -38,6 +38,11 @@ def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.bigram_count(_lines(spark, data_dir).select("line"))
 
 
+def tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index: every word of every file with its count and weight."""
+    return text.tfidf_index(_lines(spark, data_dir))
+
+
 def top_bigram_per_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent bigram for each first character."""
     return text.top_per_initial(bigram_count(spark, data_dir))
@@ -129,6 +134,16 @@ FROM (SELECT unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[
 GROUP BY bigram
 """
 
+TFIDF_INDEX_SQL = f"""
+WITH toks AS (
+  SELECT file_name, unnest(regexp_split_to_array(lower(replace(regexp_replace(line, '{_PUNCT}', '', 'g'),
+                                                               'İ', 'i' || chr(775))), '{_WS}')) AS word
+  FROM corpus_lines),
+counts AS (SELECT file_name, word, count(*) AS n FROM toks WHERE word <> '' GROUP BY file_name, word)
+SELECT file_name, word, n, n * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""
+
 TOP_BIGRAM_PER_INITIAL_SQL = f"""
 WITH counts AS ({BIGRAM_COUNT_SQL}),
 ranked AS (

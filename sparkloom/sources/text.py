@@ -76,3 +76,17 @@ def read_fields(spark: SparkSession, path: str, **fields: tuple[int, str]) -> Da
     full = F.size(F.array_remove(F.slice("parts", 1, need), "")) == need
     return (spark.read.schema("value string").text(path).select(parts.alias("parts")).where(full)
             .select(*[F.get("parts", F.lit(i)).try_cast(kind).alias(name) for name, (i, kind) in fields.items()]))
+
+
+def read_edges(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(edges, quarantined)`` of files whose lines name a citing and a cited node.
+
+    Fields are separated by runs of white space; white space at either end
+    makes no field, and fields after the second are ignored. A line whose first
+    two fields aren't both 64-bit integers is quarantined as it is.
+    """
+    fields = F.array_remove(F.split("value", r"\s+"), "")
+    ends = [F.get(fields, F.lit(i)).try_cast("bigint").alias(name) for i, name in enumerate(("citing", "cited"))]
+    rows = spark.read.schema("value string").text(path).select("value", *ends)
+    whole = F.col("citing").isNotNull() & F.col("cited").isNotNull()
+    return rows.where(whole).select("citing", "cited"), rows.where(~whole).select("value")

@@ -53,3 +53,8 @@ def test_reports_hand_cases(spark):
 def test_tag_pairs_match_sql(spark, mid_dir, odd_dir):
     for data in (mid_dir, odd_dir):
         assert_same_rows(jobs.tag_cooccurrence(spark, data), duck(jobs.TAG_COOCCURRENCE_SQL, data))
+
+
+def test_trending_tags_match_sql(spark, mid_dir, odd_dir):
+    for data in (mid_dir, odd_dir):
+        assert_same_rows(jobs.trending_hashtags(spark, data), duck(jobs.TRENDING_HASHTAGS_SQL, data))
