@@ -9,10 +9,15 @@ per-file XOR is a mergeable aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import signed_byte
+from ..sources.binary import file_ranges, read_range
 
 
 def sampled_bytes(chunks: DataFrame, start: int = 16, stride: int = 8, count: int = 125,
@@ -56,3 +61,27 @@ def running_xor(chunks: DataFrame, start: int = 16, stride: int = 8, count: int
     sampled = sampled_bytes(chunks, start, stride, count)
     w = Window.partitionBy("file_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     return sampled.withColumn("running", F.bit_xor("value").over(w).cast("int"))
+
+
+def block_checksums(spark: SparkSession, path: str, start: int = 0, stride: int = 8, count: int = 125,
+                    blocks_per_task: int = 8_000) -> DataFrame:
+    """``(file_id, block, n_bytes, checksum)``: a checksum for every block of ``stride * count`` bytes from ``start`` on.
+
+    Each takes every ``stride``-th byte of its block, the first included. Files
+    are read in ranges of whole blocks, so their size doesn't matter and the
+    way they are divided changes nothing. Only the last block can be shorter.
+    """
+    width = stride * count
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for file_id, offset, length in zip(b["file_id"], b["byte_offset"], b["length"]):
+                picked = np.frombuffer(read_range(file_id, offset, length), np.int8)[::stride]
+                firsts = np.arange(0, len(picked), count)
+                if len(firsts):
+                    yield pd.DataFrame({"file_id": file_id, "block": (offset - start) // width + np.arange(len(firsts)),
+                                        "n_bytes": np.diff(np.append(firsts, len(picked))),
+                                        "checksum": np.bitwise_xor.reduceat(picked, firsts)})
+
+    return file_ranges(spark, path, start, blocks_per_task * width).mapInPandas(
+        sums, "file_id string, block long, n_bytes int, checksum int")

@@ -1,7 +1,7 @@
 """Byte-level inputs: whole binary files, and byte strings built from text.
 
 Sampling bytes at positions (the XOR checksum) needs each byte's offset in
-its file. For files read with ``binaryFile`` the offset is explicit. For text
+its file. Files are read in ranges, whose offsets are known. For text
 held as rows of lines, a line's offset is the total UTF-8 size of the file's
 earlier lines (each plus its line feed), which ``operators.ordering``
 computes as a distributed prefix sum.
@@ -9,17 +9,46 @@ computes as a distributed prefix sum.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordering import grouped_prefix_sum
 
 
-def read_binary_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, byte_offset, chunk)`` with one chunk per file (files up to 2 GB)."""
-    return (spark.read.format("binaryFile").load(path)
-            .select(F.col("path").alias("file_id"), F.lit(0).cast("bigint").alias("byte_offset"),
-                    F.col("content").alias("chunk")))
+def file_ranges(spark: SparkSession, path: str, start: int = 0, size: int = 8_000_000) -> DataFrame:
+    """``(file_id, byte_offset, length)``: the files under ``path`` from byte ``start`` on, cut into ranges.
+
+    Only names and lengths are read, so a file may have any size. A file that
+    ends before ``start`` has one empty range.
+    """
+    end = F.greatest(F.col("length"), F.lit(start))
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_id"), end.alias("end"))
+    last = F.greatest(F.col("end") - 1, F.lit(start))
+    cut = files.select("file_id", "end", F.explode(F.sequence(F.lit(start).cast("bigint"), last, F.lit(size).cast("bigint"))).alias("byte_offset"))
+    return (cut.select("file_id", "byte_offset", F.least(F.lit(size), F.col("end") - F.col("byte_offset")).alias("length"))
+            .repartition("file_id", "byte_offset"))
+
+
+def read_range(file_id: str, offset: int, length: int) -> bytes:
+    """Bytes of one file in any store that Arrow can open."""
+    store, name = fs.FileSystem.from_uri(re.sub("^file:/*", "/", file_id))
+    with store.open_input_file(name) as f:
+        return f.read_at(length, offset)
+
+
+def read_binary_chunks(spark: SparkSession, path: str, size: int = 8_000_000) -> DataFrame:
+    """``(file_id, byte_offset, chunk)``: whole files of any size in chunks of ``size`` bytes."""
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for file_id, offset, length in zip(b["file_id"], b["byte_offset"], b["length"]):
+                yield pd.DataFrame({"file_id": [file_id], "byte_offset": [offset], "chunk": [read_range(file_id, offset, length)]})
+
+    return file_ranges(spark, path, size=size).mapInPandas(chunks, "file_id string, byte_offset long, chunk binary")
 
 
 def lines_as_chunks(lines: DataFrame, file_col: str = "file_name", order_col: str = "line_no",
