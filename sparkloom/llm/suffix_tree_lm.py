@@ -188,16 +188,62 @@ def predict(levels: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np
     return out
 
 
+class SuffixStates:
+    """The tree as a table of states, one for each context, to read texts with.
+
+    From the empty context a letter's state is found by stepping to longer
+    contexts, one earlier letter at a time, until the tree ends. Each state
+    holds the log10 probability of every next letter.
+    """
+
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        seen = np.unique(np.concatenate([np.unique(keys & np.uint64(255)) for keys, _ in levels]))
+        self.column = np.zeros(256, np.int32)  # zero for letters that the tree doesn't have
+        self.column[seen.astype(int)] = np.arange(1, len(seen) + 1)
+        owns = [np.unique(keys >> np.uint64(8)) for keys, _ in levels]
+        size = max(1, sum(map(len, owns)))
+        self.longer = np.zeros((size, len(seen) + 1), np.int32)  # zero where the tree ends
+        self.logs = np.full((size, len(seen) + 1), -np.log10(256.0))
+        base = 0
+        for length, ((keys, p), own) in enumerate(zip(levels, owns)):
+            states = base + np.arange(len(own))
+            if length and len(own):
+                shorter = base - len(owns[length - 1]) + np.searchsorted(owns[length - 1], own & np.uint64((1 << (8 * (length - 1))) - 1))
+                self.longer[shorter, self.column[own >> np.uint64(8 * (length - 1))]] = states
+                self.logs[states] = self.logs[shorter]
+            of, letter = base + np.searchsorted(own, keys >> np.uint64(8)), self.column[keys & np.uint64(255)]
+            alone = (keys & np.uint64(255)) == 0
+            self.logs[of[alone]] += p[alone, None]
+            self.logs[of, letter] = p
+            base += len(own)
+
+    def read(self, keys: np.ndarray, block: int = 50_000) -> np.ndarray:
+        """log10 of the probability of each key's last letter after the context before it."""
+        out, width = np.empty(len(keys)), self.logs.shape[1]
+        longer, logs = self.longer.ravel(), self.logs.ravel()
+        for lo in range(0, len(keys), block):  # a block's arrays stay in the processor's cache
+            part = np.ascontiguousarray(keys[lo:lo + block], "<u8")
+            letters = self.column.take(part.view(np.uint8).reshape(-1, DEPTH + 1).T)
+            state, rest = np.zeros(len(part), np.int64), np.arange(len(part))
+            for back in range(1, DEPTH + 1):
+                found = longer.take(state.take(rest) * width + letters[back].take(rest))
+                inside = np.flatnonzero(found)
+                rest = rest.take(inside)
+                state[rest] = found.take(inside)
+            out[lo:lo + block] = logs.take(state * width + letters[0])
+        return out
+
+
 def _score(model):
     """Score each text by the tree, and by the frequent words; its other words are handed on."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         levels, frequent, logs = model.value
+        states = SuffixStates(levels)
         for b in portions(batches, 4_000_000):
             texts = _split(b)
             stream, ends = _joined(texts)
-            keys, at = np.unique(contexts(stream, ends), return_inverse=True)
-            score = np.add.reduceat(predict(levels, keys)[at], np.concatenate([[0], ends[:-1]]))
+            score = np.add.reduceat(states.read(contexts(stream, ends)), np.concatenate([[0], ends[:-1]]))
             sizes = np.array([len(words) for words in texts])
             ids, owner = _word_ids(texts), np.repeat(np.arange(len(b)), sizes)
             place = np.searchsorted(frequent[:-1], ids)

@@ -126,6 +126,14 @@ def test_tree_gives_every_text_a_probability(docs):
     assert out[1][5] > out[1][4]  # a text it has learned is likelier than its single words
 
 
+def test_states_read_what_the_tree_predicts(docs):
+    levels = suffix_tree_lm.grow_tree(docs.select(F.coalesce("text", F.lit("")).alias("text")))
+    known = np.concatenate([keys for keys, _ in levels])
+    keys = np.concatenate([known, np.random.default_rng(5).integers(0, 1 << 63, 500).astype(np.uint64)])
+    for tree in (levels, [(keys[:0], np.empty(0))] * len(levels)):
+        assert np.allclose(suffix_tree_lm.SuffixStates(tree).read(keys, 64), suffix_tree_lm.predict(tree, keys))
+
+
 def test_site_lines_and_rules(spark):
     pages = spark.createDataFrame([(i, f"http://A.example.org/en/{i}", f"<nav>Menu</nav><p>text {i}</p>") for i in range(12)] + [(99, None, None)],
                                   "page_id long, url string, html string")
