@@ -6,6 +6,11 @@ knows. A context stays in the tree only if it is frequent and what follows it
 diverges from what follows its one shorter suffix. Distributions are smoothed
 towards the shorter context's, so every text has a probability.
 
+The tree grows with the texts: how often a context must occur doesn't depend on
+how many there are. Contexts that end in the same letters form a branch, and
+each branch is grown in one place, where it also answers for every portion of
+the texts what follows the contexts found there. No process holds the whole tree.
+
 The chance of all sequences of words sums to one, so a text's score can be
 compared with that of a model of single words, which is given beside it.
 """
@@ -13,23 +18,24 @@ compared with that of a model of single words, which is given beside it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkloom.llm.common import portions, store, text_or_empty
+from sparkloom.llm.common import portions, text_or_empty
+from sparkloom.session import shuffle_partitions
 from sparkloom.sources.tables import read_table
 
 DEPTH = 7  # letters of context; with the next one they fill the eight bytes of a key
-NEAR = 3  # letters of context that decide where a key is counted
-SHORT = 5  # letters of the contexts that are all counted
-BEYOND = 255  # no byte of a text
+NEAR = 4  # letters of context that name a branch; shorter contexts are the trunk
+PORTION = 6_000_000  # letters read at once
 END = 1  # the end mark; control characters in a text keep their own meaning only up to this clash
-_KEY = "key long, n long"
+Levels = list[tuple[np.ndarray, np.ndarray]]
 
 
 def contexts(stream: bytes, ends: np.ndarray) -> np.ndarray:
@@ -60,115 +66,55 @@ def _word_ids(texts: list[list[bytes]]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for words in texts for w in words), np.uint64).astype(np.int64)
 
 
-def _count_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count the letters after contexts of up to ``SHORT`` letters."""
-    for b in portions(batches, 8_000_000):
-        keys, n = np.unique(contexts(*_joined(_split(b))) & np.uint64((1 << (8 * (SHORT + 1))) - 1), return_counts=True)
-        yield pd.DataFrame({"key": keys.astype(np.int64), "n": n})
-
+def _low(letters: int) -> np.uint64:
+    return np.uint64((1 << (8 * letters)) - 1)
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, the first byte of each, then the second and so on."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-def _count_long(common):
-    """Count the letters after longer contexts, as far back as all parts of a context are common.
-
-    No context is more frequent than a part of it, so nothing frequent is
-    missed. What lies further back is marked by ``BEYOND``.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(1 << 24, bool)
-        table[_slot(common.value)] = True
-        for b in portions(batches, 8_000_000):
-            stream, ends = _joined(_split(b))
-            keys = contexts(stream, ends)
-            starts = np.concatenate([[0], ends[:-1]])
-
-            def before(flags: np.ndarray) -> np.ndarray:
-                """The flag of the letter before each; nothing before a text is uncommon."""
-                out = np.concatenate([[True], flags[:-1]])
-                out[starts] = True
-                return out
-
-            part = before(table[_slot(keys & np.uint64((1 << (8 * (SHORT + 1))) - 1))])
-            reach = part
-            for length in range(SHORT + 2, DEPTH + 1):
-                reach = part & before(reach)
-                keys[~reach] |= np.uint64(BEYOND << (8 * length))
-            keys, n = np.unique(keys[part], return_counts=True)
-            yield pd.DataFrame({"key": keys.astype(np.int64), "n": n})
-
-    return run
 
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in portions(batches, 8_000_000):
-        ids, n = np.unique(_word_ids(_split(b)), return_counts=True)
-        yield pd.DataFrame({"key": ids, "n": n})
 
+def grow(levels: Levels, keys: np.ndarray, n: np.ndarray, lengths: range, min_count: int = 2, min_bits: float = 0.25, backing: float = 4.0) -> Levels:
+    """``levels`` and those of ``lengths``: sorted keys (context, next letter) and their log10 probabilities.
 
-def frequent_contexts(counts: DataFrame, lengths: range, least: float) -> DataFrame:
-    """``(length, key, n)``: how often each letter follows each context that occurs ``least`` times.
-
-    All counts are dealt once, by the context's last letters. Longer contexts
-    with the same end are then counted where they are.
+    ``n`` is how often each of ``keys`` occurs. A context stays if it occurs
+    ``min_count`` times and if knowing it saves ``min_bits`` bits over all texts
+    against its suffix, which must be in the tree too. ``backing`` is the weight
+    of the shorter context's distribution in each one's.
     """
-    near = F.col("key").bitwiseAND(F.lit(((1 << (8 * NEAR)) - 1) << 8))
-    counts = counts.withColumn("near", near).repartition("near")
-    levels = []
+    levels = list(levels)
     for length in lengths:
-        together = ["near"] if length >= NEAR else []
-        mask = -1 if length == DEPTH else (1 << (8 * (length + 1))) - 1
-        pairs = counts.groupBy(*together, F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
-        context = Window.partitionBy(*together, F.shiftrightunsigned("key", 8))
-        levels.append(pairs.withColumn("all", F.sum("n").over(context)).where(F.col("all") >= least)
-                      .select(F.lit(length).alias("length"), "key", "n"))
-    return reduce(DataFrame.unionByName, levels)
-
-
-def grow_tree(texts: DataFrame, min_share: float = 2e-6, min_gain: float = 1e-7, backing: float = 4.0) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each context length the sorted keys (context, next letter) and log10 probabilities of the tree.
-
-    A context stays if it makes up ``min_share`` of all letters, which bounds
-    the tree to 1 / ``min_share`` contexts of each length, and if knowing it
-    saves ``min_gain`` bits a letter of the corpus over its suffix, which must be
-    in the tree too: its share times the Kullback-Leibler divergence. ``backing`` is the weight of the
-    shorter context's distribution in each one's.
-    """
-    # A text has at most two letters more than bytes: a space after its last word and the end mark.
-    total = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 2), F.lit(0))).first()[0]
-    least = max(2, min_share * total)
-    columns = lambda rows: [rows[c].to_numpy() for c in ("length", "key", "n")]
-    short = columns(frequent_contexts(texts.mapInPandas(_count_short, _KEY), range(SHORT + 1), least).toArrow())  # bounded by min_share
-    common = short[1][(short[0] == SHORT) & (short[2] >= least)].astype(np.uint64)
-    long = texts.mapInPandas(_count_long(texts.sparkSession.sparkContext.broadcast(common)), _KEY)
-    long = columns(frequent_contexts(long, range(SHORT + 1, DEPTH + 1), least).toArrow())
-    lengths, all_keys, all_counts = (np.concatenate(x) for x in zip(short, long))
-    levels: list[tuple[np.ndarray, np.ndarray]] = []
-    for length in range(DEPTH + 1):
-        keys, n = all_keys[lengths == length].astype(np.uint64), all_counts[lengths == length].astype(float)
-        # A filter before the exchange would differ by length, and each length would deal its own counts.
-        whole = (keys >> np.uint64(8 * length)) & np.uint64(255) != BEYOND if length > SHORT else np.ones(len(keys), bool)
-        keys, n = keys[whole], n[whole]
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
-        owner = np.unique(keys >> np.uint64(8), return_inverse=True)[1]
-        all_n = np.bincount(owner, n)[owner] if len(n) else n
-        shorter = predict(levels, keys)
-        p = (n + backing * 10 ** shorter) / (all_n + backing)
-        if length and len(keys):
-            gain = np.bincount(owner, n * (np.log2(n / all_n) - shorter * np.log2(10))) / total
-            parent = keys & np.uint64(((1 << (8 * length)) - 1) & ~255)
-            keep = (gain >= min_gain)[owner] & np.isin(parent, levels[-1][0])
-            keys, p, all_n = keys[keep], p[keep], all_n[keep]
+        part, at = np.unique(keys & _low(length + 1), return_inverse=True)
+        count = np.bincount(at, n, len(part))
+        owner = np.unique(part >> np.uint64(8), return_inverse=True)[1]
+        all_n = np.bincount(owner, count)[owner] if len(part) else count
+        keep, shorter = all_n >= min_count, np.full(len(part), -np.log10(256.0))
+        if length and len(levels[-1][0]):  # what follows a context follows its suffix too
+            known, p = levels[-1]
+            suffix = part & _low(length)
+            up = np.minimum(np.searchsorted(known, suffix), len(known) - 1)
+            keep, shorter = keep & (known[up] == suffix), p[up]
+        elif length:
+            keep = np.zeros(len(part), bool)
+        part, count, all_n, shorter = part[keep], count[keep], all_n[keep], shorter[keep]
+        p = (count + backing * 10 ** shorter) / (all_n + backing)
+        if length and len(part):
+            owner = np.unique(part >> np.uint64(8), return_inverse=True)[1]
+            keep = (np.bincount(owner, count * (np.log2(count / all_n) - shorter * np.log2(10))) >= min_bits)[owner]
+            part, p, all_n = part[keep], p[keep], all_n[keep]
         # The context alone, marked by a next letter of zero, holds the weight of what never followed it.
-        own, first = np.unique(keys >> np.uint64(8), return_index=True)
-        keys = np.concatenate([keys, own << np.uint64(8)])
+        own, first = np.unique(part >> np.uint64(8), return_index=True)
+        part = np.concatenate([part, own << np.uint64(8)])
         p = np.concatenate([np.log10(p), np.log10(backing / (all_n[first] + backing))])
-        order = np.argsort(keys, kind="stable")
-        levels.append((keys[order], p[order]))
+        order = np.argsort(part, kind="stable")
+        levels.append((part[order], p[order]))
     return levels
 
 
@@ -188,76 +134,102 @@ def predict(levels: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np
     return out
 
 
-class SuffixStates:
-    """The tree as a table of states, one for each context, to read texts with.
+def _count_trunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in portions(batches, PORTION):
+        keys, n = np.unique((contexts(*_joined(_split(b))) & _low(NEAR)).astype(np.uint32), return_counts=True)
+        yield pd.DataFrame({"key": keys.astype(np.int64), "n": n})
+
+
+def _branch(keys: np.ndarray, branches: int) -> np.ndarray:
+    near = (keys >> np.uint64(8)) & _low(NEAR)
+    return ((near * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(branches)
+
+
+def _dealt(keys: np.ndarray, branch: np.ndarray, branches: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts keys of one branch together, and where each branch begins and ends."""
+    order = np.argsort(branch.astype(np.uint16), kind="stable")
+    return order, np.searchsorted(branch[order], np.arange(branches + 1, dtype=np.uint64))
 
-    From the empty context a letter's state is found by stepping to longer
-    contexts, one earlier letter at a time, until the tree ends. Each state
-    holds the log10 probability of every next letter.
-    """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        seen = np.unique(np.concatenate([np.unique(keys & np.uint64(255)) for keys, _ in levels]))
-        self.column = np.zeros(256, np.int32)  # zero for letters that the tree doesn't have
-        self.column[seen.astype(int)] = np.arange(1, len(seen) + 1)
-        owns = [np.unique(keys >> np.uint64(8)) for keys, _ in levels]
-        size = max(1, sum(map(len, owns)))
-        self.longer = np.zeros((size, len(seen) + 1), np.int32)  # zero where the tree ends
-        self.logs = np.full((size, len(seen) + 1), -np.log10(256.0))
-        base = 0
-        for length, ((keys, p), own) in enumerate(zip(levels, owns)):
-            states = base + np.arange(len(own))
-            if length and len(own):
-                shorter = base - len(owns[length - 1]) + np.searchsorted(owns[length - 1], own & np.uint64((1 << (8 * (length - 1))) - 1))
-                self.longer[shorter, self.column[own >> np.uint64(8 * (length - 1))]] = states
-                self.logs[states] = self.logs[shorter]
-            of, letter = base + np.searchsorted(own, keys >> np.uint64(8)), self.column[keys & np.uint64(255)]
-            alone = (keys & np.uint64(255)) == 0
-            self.logs[of[alone]] += p[alone, None]
-            self.logs[of, letter] = p
-            base += len(own)
-
-    def read(self, keys: np.ndarray, block: int = 50_000) -> np.ndarray:
-        """log10 of the probability of each key's last letter after the context before it."""
-        out, width = np.empty(len(keys)), self.logs.shape[1]
-        longer, logs = self.longer.ravel(), self.logs.ravel()
-        for lo in range(0, len(keys), block):  # a block's arrays stay in the processor's cache
-            part = np.ascontiguousarray(keys[lo:lo + block], "<u8")
-            letters = self.column.take(part.view(np.uint8).reshape(-1, DEPTH + 1).T)
-            state, rest = np.zeros(len(part), np.int64), np.arange(len(part))
-            for back in range(1, DEPTH + 1):
-                found = longer.take(state.take(rest) * width + letters[back].take(rest))
-                inside = np.flatnonzero(found)
-                rest = rest.take(inside)
-                state[rest] = found.take(inside)
-            out[lo:lo + block] = logs.take(state * width + letters[0])
-        return out
-
-
-def _score(model):
-    """Score each text by the tree, and by the frequent words; its other words are handed on."""
+def _ask(branches: int):
+    """Send each portion's distinct keys and words to their branches, with their counts in training texts, and its texts along."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        levels, frequent, logs = model.value
-        states = SuffixStates(levels)
-        for b in portions(batches, 4_000_000):
-            texts = _split(b)
+        for i, b in enumerate(portions(batches, PORTION)):
+            texts, held_out = _split(b), b["held_out"].to_numpy(bool)
             stream, ends = _joined(texts)
-            score = np.add.reduceat(states.read(contexts(stream, ends)), np.concatenate([[0], ends[:-1]]))
-            sizes = np.array([len(words) for words in texts])
-            ids, owner = _word_ids(texts), np.repeat(np.arange(len(b)), sizes)
-            place = np.searchsorted(frequent[:-1], ids)
-            found = frequent[place] == ids
-            found &= place < len(frequent) - 1
-            others = np.split(ids[~found], np.cumsum(np.bincount(owner[~found], minlength=len(b)))[:-1])
-            yield pd.DataFrame({"row_key": b["row_key"], "doc_id": b["doc_id"], "held_out": b["held_out"], "n_tokens": sizes + 1, "score": score,
-                                "logs": np.bincount(owner[found], logs[place[found]], len(b)),
-                                "known": np.bincount(owner[found], minlength=len(b)), "others": others})
+            sides = []
+            for keys, sizes in ((contexts(stream, ends), np.diff(ends, prepend=0)), (_word_ids(texts).astype(np.uint64), np.array([len(w) for w in texts]))):
+                learned = np.unique(keys[np.repeat(~held_out, sizes)], return_counts=True)
+                every = np.unique(keys)
+                n = np.zeros(len(every), np.uint32)
+                n[np.searchsorted(every, learned[0])] = learned[1]
+                order, cuts = _dealt(every, _branch(every, branches) if not sides else every % np.uint64(branches), branches)
+                sides.append((every[order], n[order], cuts))
+            portion = xxhash.xxh3_64_intdigest(np.array([TaskContext.get().partitionId(), i]).tobytes()) >> 1  # spreads the texts over the branches
+            rows = [(k, portion, *[_packed(x[cuts[k]:cuts[k + 1]]) for keys, n, cuts in sides for x in (keys, n)], None, None, None, None) for k in range(branches)]
+            rows.append((portion % branches, portion, None, None, None, None, _packed(np.frombuffer(stream, np.uint8)), _packed(ends.astype(np.int64)),
+                         b["doc_id"].tolist(), held_out.tobytes()))
+            yield pd.DataFrame(rows, columns=["branch", "portion", "keys", "n", "words", "word_n", "stream", "ends", "doc_ids", "held_out"])
 
     return run
 
 
-def score_documents(docs: DataFrame, held_out: Column, frequent_share: float = 2e-6) -> DataFrame:
+_TEXTS = "stream binary, ends binary, doc_ids array<string>, held_out binary"
+
+
+def _answer(trunk):
+    """Grow one branch and return to each portion the log10 probabilities of its keys and the counts of its words."""
+
+    def summed(parts: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+        return keys, np.bincount(at, np.concatenate(counts), len(keys)), at
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        asked, texts = rows[rows["keys"].notna()], rows[rows["keys"].isna()]
+        parts = [_unpacked(x, np.uint64) for x in asked["keys"]]
+        keys, n, at = summed(parts, [_unpacked(x, np.uint32) for x in asked["n"]])
+        logs = predict(grow(trunk.value, keys[n > 0], n[n > 0], range(NEAR, DEPTH + 1)), keys).astype(np.float32)[at]
+        logs = np.split(logs, np.cumsum([len(x) for x in parts])[:-1])
+        parts = [_unpacked(x, np.uint64) for x in asked["words"]]
+        words, n, at = summed(parts, [_unpacked(x, np.uint32) for x in asked["word_n"]])
+        counts = np.split(n.astype(np.int64)[at], np.cumsum([len(x) for x in parts])[:-1])
+        distinct, total = int(np.count_nonzero(n)), int(n.sum())
+        answers = [(*x, _packed(p), _packed(c), distinct, total, None, None, None, None) for *x, p, c in zip(asked["branch"], asked["portion"], logs, counts)]
+        along = [(k, portion, None, None, 0, 0, *x) for k, portion, *x in texts[["branch", "portion", "stream", "ends", "doc_ids", "held_out"]].itertuples(index=False)]
+        return pd.DataFrame(answers + along, columns=["branch", "portion", "logs", "counts", "distinct", "total", "stream", "ends", "doc_ids", "held_out"])
+
+    return run
+
+
+def _score(branches: int, ends_learned: int):
+    """Put the answers of all branches together and add them up for each text of a portion."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        texts, answers = rows[rows["logs"].isna()].iloc[0], rows[rows["logs"].notna()].sort_values("branch")
+        stream, ends = _unpacked(texts["stream"], np.uint8).tobytes(), _unpacked(texts["ends"], np.int64)
+        starts = np.concatenate([[0], ends[:-1]])
+
+        def each(keys: np.ndarray, column: str, kind: type) -> np.ndarray:
+            every, at = np.unique(keys, return_inverse=True)
+            order, _ = _dealt(every, _branch(every, branches) if column == "logs" else every % np.uint64(branches), branches)
+            found = np.empty(len(every), kind)
+            found[order] = np.concatenate([_unpacked(x, kind) for x in answers[column]])
+            return found[at]
+
+        score = np.add.reduceat(each(contexts(stream, ends), "logs", np.float32).astype(float), starts)
+        words = [stream[a:b - 1].split() for a, b in zip(starts, ends)]
+        sizes = np.array([len(w) for w in words])
+        n, owner = each(_word_ids(words).astype(np.uint64), "counts", np.int64), np.repeat(np.arange(len(words)), sizes)
+        total, kinds = int(answers["total"].sum()) + ends_learned, int(answers["distinct"].sum()) + (ends_learned > 0)
+        base = np.bincount(owner, np.log10(n + 0.1), len(words)) + np.log10(ends_learned + 0.1) - (sizes + 1) * np.log10(total + 0.1 * (kinds + 1))
+        return pd.DataFrame({"doc_id": texts["doc_ids"], "held_out": np.frombuffer(texts["held_out"], bool), "n_tokens": sizes + 1,
+                             "n_known": np.bincount(owner[n > 0], minlength=len(words)) + (ends_learned > 0), "train_tokens": total, "base_score": base, "score": score})
+
+    return run
+
+
+def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
     Both models learn from the rows that aren't ``held_out``. Tokens are the
@@ -265,32 +237,21 @@ def score_documents(docs: DataFrame, held_out: Column, frequent_share: float = 2
     ``base_score`` is log10 of the text's probability by single tokens, with
     0.1 added to each count. A NULL text is empty: it has only its end.
     Repeated rows are scored and learned from each; an empty table stays empty.
-
-    Words that make up ``frequent_share`` of the training words, at most
-    1 / ``frequent_share`` of them, are looked up while a text is read. The
-    counts of all others are joined.
     """
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        text_or_empty("text").alias("text"))
-    training = rows.where("not held_out").select("text")
-    levels = grow_tree(training)
-    counts = store(training.mapInPandas(_count_words, _KEY).groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    ends = training.count()
-    frequent = counts.where(F.col("n") >= frequent_share * n_words).orderBy("key").toArrow()  # bounded by frequent_share
-    ids = np.append(frequent["key"].to_numpy(), 0)  # one more, so that every place exists
-    model = docs.sparkSession.sparkContext.broadcast((levels, ids, np.log10(frequent["n"].to_numpy() + 0.1)))
-    scored = store(rows.withColumn("row_key", F.monotonically_increasing_id()).mapInPandas(
-        _score(model), "row_key long, doc_id string, held_out boolean, n_tokens long, score double, logs double, known long, others array<long>"),
-        "scored-texts")
-    others = (scored.select("row_key", F.explode("others").alias("key")).join(counts, "key", "left").groupBy("row_key")
-              .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("other_logs"), F.count("n").alias("other_known")))
-    n, kinds = n_words + ends, distinct + (ends > 0)
-    each, end = float(np.log10(n + 0.1 * (kinds + 1))), float(np.log10(ends + 0.1))
-    return scored.drop("others").join(others, "row_key", "left").select(
-        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "held_out", "n_tokens",
-        (F.col("known") + F.coalesce("other_known", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("other_logs", F.lit(0.0)) + end - F.col("n_tokens") * each).alias("base_score"), "score")
+    training = rows.where("not held_out")
+    # The trunk has a few letters a context, so the alphabet bounds it, not the number of texts.
+    short = training.select("text").mapInPandas(_count_trunk, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    trunk = grow([], short["key"].to_numpy().astype(np.uint64), short["n"].to_numpy().astype(float), range(NEAR))
+    branches = max(256, 4 * shuffle_partitions(docs.sparkSession))
+    asked = rows.mapInPandas(_ask(branches), f"branch long, portion long, keys binary, n binary, words binary, word_n binary, {_TEXTS}")
+    answers = asked.groupBy("branch").applyInPandas(
+        _answer(docs.sparkSession.sparkContext.broadcast(trunk)), f"branch long, portion long, logs binary, counts binary, distinct long, total long, {_TEXTS}")
+    scored = answers.groupBy("portion").applyInPandas(
+        _score(branches, training.count()),
+        "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

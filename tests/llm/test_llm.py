@@ -126,12 +126,21 @@ def test_tree_gives_every_text_a_probability(docs):
     assert out[1][5] > out[1][4]  # a text it has learned is likelier than its single words
 
 
-def test_states_read_what_the_tree_predicts(docs):
-    levels = suffix_tree_lm.grow_tree(docs.select(F.coalesce("text", F.lit("")).alias("text")))
-    known = np.concatenate([keys for keys, _ in levels])
-    keys = np.concatenate([known, np.random.default_rng(5).integers(0, 1 << 63, 500).astype(np.uint64)])
-    for tree in (levels, [(keys[:0], np.empty(0))] * len(levels)):
-        assert np.allclose(suffix_tree_lm.SuffixStates(tree).read(keys, 64), suffix_tree_lm.predict(tree, keys))
+def test_branches_answer_what_the_whole_tree_predicts(docs, texts):
+    split = [[(t or "").encode().lower().split()] for _, t, _ in texts]
+    keys = [suffix_tree_lm.contexts(*suffix_tree_lm._joined(t)) for t in split]
+    known, n = np.unique(np.concatenate([k for i, k in enumerate(keys) if i != 5]), return_counts=True)
+    tree = suffix_tree_lm.grow([], known, n, range(suffix_tree_lm.DEPTH + 1))
+    got = rows(suffix_tree_lm.score_documents(docs, F.col("doc_id") == 5))
+    assert np.allclose([got[i][5] for i in range(len(keys))], [suffix_tree_lm.predict(tree, k).sum() for k in keys], rtol=1e-5)
+
+
+def test_a_context_stays_however_many_other_texts_there_are(spark):
+    rare = "qzxj vkwq jxzk"
+    some = spark.createDataFrame([(i, rare) for i in range(9)], "doc_id long, text string")
+    many = some.unionByName(spark.range(9, 59).select(F.col("id").alias("doc_id"), F.expr("repeat('tea ate eat ', 10000)").alias("text")))
+    score = rows(suffix_tree_lm.score_documents(many, F.col("doc_id") == 0).where("doc_id = 0"))[0][5]
+    assert score > -12  # sixteen letters; most are certain from the letters before them
 
 
 def test_site_lines_and_rules(spark):
