@@ -6,7 +6,8 @@ windows meet at equal anchors wherever they stand. Neighbouring windows with
 one anchor form a run. Only runs whose anchor occurs again are looked at, each
 distinct one once, however often it is copied. Where runs with one anchor
 differ, they are dealt to shards by anchor, and a suffix structure finds the
-windows they share.
+windows they share. An anchor whose runs would overfill a shard is split
+further: its windows are dealt by their whole content and counted.
 """
 
 from __future__ import annotations
@@ -62,6 +63,19 @@ def gram_hashes(s: np.ndarray, gram: int) -> np.ndarray:
     return out * _FACTORS[0]
 
 
+def window_hashes(s: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the ``window`` symbols from each place on."""
+    def mixed(x: np.ndarray) -> np.ndarray:
+        x = (x ^ (x >> np.uint64(32))) * _FACTORS[2]
+        return x ^ (x >> np.uint64(29))
+
+    h, span, n = mixed(s.astype(np.uint64) + _FACTORS[3]), 1, len(s) - window + 1
+    while 2 * span <= window:
+        h = mixed(h[:-span] * _FACTORS[0] + h[span:] * _FACTORS[1])
+        span *= 2
+    return mixed(h[:n] * _FACTORS[0] + h[window - span:window - span + n] * _FACTORS[1]).astype(np.int64)
+
+
 def runs_of(s: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, counts, anchors)`` of the runs of windows of ``s``."""
     windows = len(s) - window + 1
@@ -106,6 +120,27 @@ def _cut_runs(kind: Alphabet):
     return run
 
 
+def _hash_runs(kind: Alphabet):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for text, wanted in zip(b["text"], b["wanted"]):
+                s = kind.symbols(kind.pieces(text))
+                yield pd.DataFrame([(w["content"], w["times"], w["doc"], window_hashes(s[w["start"]:w["start"] + w["n"] + kind.window - 1], kind.window))
+                                    for w in wanted], columns=["content", "times", "doc", "windows"])
+
+    return run
+
+
+def _count_windows(cut: DataFrame) -> DataFrame:
+    """The same stretches as ``_search_shard`` finds, by counting equal windows wherever they are."""
+    windows = store(cut.select("content", "times", "doc", F.posexplode("windows").alias("at", "window")), "crowded-windows")
+    again = windows.groupBy("window").agg(F.sum("times").alias("k"), F.min("doc").alias("first")).where("k > 1").select("window", "first")
+    # Neighbours with one first document are one stretch: their place less their rank among those of that document is equal.
+    rank = F.row_number().over(Window.partitionBy("content", "first").orderBy("at"))  # a run has fewer windows than a window has symbols
+    return (windows.join(again, "window").withColumn("stretch", F.col("at") - rank).groupBy("content", "first", "stretch")
+            .agg(F.min("at").cast("long").alias("lo"), F.max("at").cast("long").alias("hi")).select("content", "lo", "hi", "first"))
+
+
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 
@@ -166,24 +201,33 @@ def remove_repeats(docs: DataFrame, kind: Alphabet, classes: Search, keep_first:
     all others; repeated rows are separate documents with one id.
 
     ``classes`` numbers the windows of a shard so that equal ones get equal
-    numbers. A shard holds about ``shard_symbols`` symbols.
+    numbers. A shard holds about ``shard_symbols`` symbols, and no anchor brings
+    more than that to one.
     """
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), text_or_empty("text").alias("text"))
     runs = store(docs.select("row_key", "doc", "text").mapInPandas(
         _find_runs(kind), "row_key long, doc long, start long, n long, anchor long, content long"), "window-runs")
     # Copies are counted before anchors are looked at, so a passage in a third of all texts is one row there.
-    same_anchor = Window.partitionBy("anchor")
-    distinct = (runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "row_key", "start", "n")).alias("at"))
-                .withColumn("k", F.sum("times").over(same_anchor)).withColumn("mixed", F.count(F.lit(1)).over(same_anchor) > 1).where("k > 1"))
-    distinct = store(distinct.select("anchor", "content", "times", "mixed", "at.*"), "distinct-runs")
-    wanted = distinct.where("mixed")
-    total = wanted.agg(F.coalesce(F.sum(F.col("n") + kind.window - 1), F.lit(0))).first()[0]
-    by_doc = wanted.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "content", "times", "doc", "n", "start")).alias("wanted"))
-    cut = (docs.select("row_key", "text").dropDuplicates(["row_key"]).join(by_doc, "row_key").select("text", "wanted")
-           .mapInPandas(_cut_runs(kind), "anchor long, content long, times long, doc long, n long, symbols binary"))
+    distinct = store(runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "row_key", "start", "n")).alias("at"))
+                     .select("anchor", "content", "times", "at.*"), "distinct-runs")
+    symbols = F.sum(F.col("n") + kind.window - 1)
+    anchors = (distinct.groupBy("anchor").agg(F.sum("times").alias("k"), (F.count(F.lit(1)) > 1).alias("mixed"), symbols.alias("symbols"))
+               .where("k > 1").select("anchor", "mixed", (F.col("mixed") & (F.col("symbols") > shard_symbols)).alias("crowded")))
+    distinct = store(distinct.join(anchors, "anchor"), "repeated-anchors")
+    wanted = distinct.where("mixed and not crowded")
+    total = wanted.agg(F.coalesce(symbols, F.lit(0))).first()[0]
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        by_doc = some.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "content", "times", "doc", "n", "start")).alias("wanted"))
+        return docs.select("row_key", "text").dropDuplicates(["row_key"]).join(by_doc, "row_key").select("text", "wanted")
+
+    cut = texts_of(wanted).mapInPandas(_cut_runs(kind), "anchor long, content long, times long, doc long, n long, symbols binary")
     found = store(cut.groupBy(F.pmod("anchor", F.lit(total // shard_symbols + 1))).applyInPandas(
         _search_shard(kind, classes), "content long, lo long, hi long, first long"), "repeated-windows")
+    crowded = distinct.where("crowded")
+    if not crowded.isEmpty():
+        found = found.unionByName(_count_windows(texts_of(crowded).mapInPandas(_hash_runs(kind), "content long, times long, doc long, windows array<long>")))
     # Runs that all have one content share no window with any other: each of their windows occurs as often as they do.
     found = found.unionByName(distinct.where("not mixed").select("content", F.lit(0).cast("long").alias("lo"), (F.col("n") - 1).alias("hi"),
                                                                  F.col("doc").alias("first")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkloom.llm import (byte_shards, decontamination, fm_index, host_reputation, quality_rules, shingle_join, site_lines,
                            source_mix, suffix_array, suffix_tree_lm)
 from sparkloom.llm.common import count_words
+from sparkloom.llm.repeats import Alphabet, remove_repeats
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -84,6 +85,25 @@ def test_repeated_bytes_go_everywhere(docs, texts):
         assert got[i][3] == hashlib.sha256(np.frombuffer(b, np.uint8)[~gone].tobytes()).hexdigest()
 
 
+@pytest.mark.parametrize("drop", [fm_index.drop_repeated_passages, suffix_array.drop_repeated_bytes])
+def test_crowded_anchors_are_split_without_loss(docs, drop):
+    assert rows(drop(docs, shard_symbols=500)) == rows(drop(docs, shard_symbols=10**9))
+
+
+def test_no_shard_grows_with_the_texts_around_a_common_passage(spark):
+    rng = random.Random(8)
+    some = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    passage = some(52)
+    docs = spark.createDataFrame([(i, f"{some(60)} {passage} {some(60)}") for i in range(60)], "doc_id long, text string")
+
+    def bounded(s, starts, ends, window):
+        assert len(s) <= 5_000
+        return fm_index.matching_windows(s, starts, ends, window)
+
+    out = remove_repeats(docs, Alphabet(50, 8, False), bounded, keep_first=True, shard_symbols=2_000)
+    assert {k: v[1] for k, v in rows(out).items()} == {i: 52 * (i > 0) for i in range(60)}
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     for _ in range(100):
