@@ -1,14 +1,10 @@
 """Find documents that hold benchmark items.
 
-A document is compared with an item through windows of the item's length. A
-window's SimHash is looked up in an index of several blocks: two fingerprints
-within the radius agree in at least one block, so none is missed. What is
-found is verified by the exact similarity of the word shingles, each weighted
-by how often it occurs.
-
-Only windows that share enough shingles with an item to be similar at all are
-fingerprinted; counting shared shingles is one equi-join, and that bound
-loses nothing.
+A document is compared with an item through windows of the item's length. One
+equi-join counts the shingles that both share, which are runs of five words,
+and lines the windows up with the item. Only windows that share enough to be
+similar at all are cut out and verified by the exact similarity of their
+shingles, each weighted by how often it occurs. That bound loses nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +16,6 @@ from sparkloom.llm.common import ascii_lower, let, store, words
 from sparkloom.sources.tables import read_table
 
 SHINGLE = 5
-BITS = 64
 
 
 def word_hashes(text: str | Column) -> Column:
@@ -34,22 +29,6 @@ def shingles(hashes: Column) -> Column:
     return let(hashes, lambda h: F.when(F.size(h) > 0, runs(h)).otherwise(F.array().cast("array<bigint>")))
 
 
-def simhash(hashes: Column) -> Column:
-    """64 bits, each the majority of that bit over the word hashes."""
-    bit = lambda h, b: F.aggregate(h, F.lit(0), lambda n, x: n + F.getbit(x, b).cast("int") * 2 - 1)
-    return let(hashes, lambda h: F.aggregate(
-        F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("bigint"),
-        lambda out, b: out.bitwiseOR(F.when(bit(h, b) > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0).cast("bigint")))))
-
-
-def blocks(fingerprint: str, radius: int) -> Column:
-    """``radius`` + 1 parts of a fingerprint, numbered. Two fingerprints that
-    differ in at most ``radius`` bits are equal in one of them."""
-    ends = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)).alias("bits"))
-                     for i, (lo, hi) in enumerate(zip(ends, ends[1:]))])
-
-
 def candidate_windows(docs: DataFrame, items: DataFrame, similarity: float, broadcast_rows: int) -> DataFrame:
     """``(doc_id, item_id, start, n)`` of item-sized windows that shared shingles line up with the item."""
     known = items.select("item_id", "n", F.posexplode(shingles(F.col("hashes"))).alias("at", "shingle"))
@@ -64,8 +43,7 @@ def candidate_windows(docs: DataFrame, items: DataFrame, similarity: float, broa
     return pairs.where(F.col("shared") >= need - 1e-6).select("doc_id", "item_id", "n", F.explode("starts").alias("start"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75, radius: int = 21,
-               broadcast_rows: int = 500_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75, broadcast_rows: int = 500_000) -> DataFrame:
     """``(doc_id, item_id, start, similarity)``: each document and item it holds, with its best window.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
@@ -73,9 +51,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75,
     count as holding it from a weighted Jaccard similarity of ``similarity``
     on; items under five words are one shingle and must match whole.
 
-    One changed word in thirteen moves about 8 of the 64 bits of a
-    fingerprint, with a deviation of 2.6; the ``radius`` is five deviations
-    above. Empty and NULL texts hold nothing and are held by nothing. Rows
+    Empty and NULL texts hold nothing and are held by nothing. Rows
     that share an id, or have none, are taken as parts of one document.
     """
     items = (benchmark.select("item_id", word_hashes("text").alias("hashes"))
@@ -89,24 +65,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75,
            .select("doc_id", "w.item_id", "w.start", F.expr("slice(all, w.start + 1, w.n)").alias("hashes"))
            .where(F.size("hashes") > 0).dropDuplicates()
            .withColumn("window", F.xxhash64("doc_id", "start", "hashes")))
-    cut = store(cut.withColumn("print", simhash(F.col("hashes"))), "leak-fingerprints")
-    index = (items.withColumn("item_print", simhash(F.col("hashes")))
-             .select("item_id", "item_print", F.inline(blocks("item_print", radius))))
-    near = (cut.select("doc_id", "item_id", "start", "window", "print", F.inline(blocks("print", radius)))
-            .join(index, ["item_id", "block", "bits"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-            .select("doc_id", "item_id", "start", "window").distinct())
+    cut = store(cut, "cut-windows")
 
     def counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         return rows.select(*keys, F.explode(shingles(F.col("hashes"))).alias("shingle")).groupBy(*keys, "shingle").agg(F.count(F.lit(1)).alias(name))
 
-    in_window = counted(cut.join(near.select("item_id", "window"), ["item_id", "window"], "left_semi"), ["item_id", "window"], "a")
+    in_window = counted(cut, ["item_id", "window"], "a")
     common = (in_window.join(counted(items, ["item_id"], "b"), ["item_id", "shingle"])
               .groupBy("item_id", "window").agg(F.sum(F.least("a", "b")).alias("common")))
     sizes = in_window.groupBy("item_id", "window").agg(F.sum("a").alias("a"))
     of_item = items.groupBy("item_id").agg(F.max(F.size(shingles(F.col("hashes")))).alias("b"))
     score = F.col("common") / (F.col("a") + F.col("b") - F.col("common"))
-    return (near.join(common, ["item_id", "window"]).join(sizes, ["item_id", "window"]).join(of_item, "item_id")
+    return (cut.select("doc_id", "item_id", "start", "window").join(common, ["item_id", "window"]).join(sizes, ["item_id", "window"]).join(of_item, "item_id")
             .withColumn("similarity", score).where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "item_id").agg(F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start"))).alias("best"))
             .select("doc_id", "item_id", "best.start", "best.similarity"))

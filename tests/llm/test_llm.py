@@ -134,6 +134,14 @@ def test_benchmark_item_is_found_whatever_its_case(spark):
     assert [tuple(r) for r in decontamination.find_leaks(docs, bench).collect()] == [(1, 7, 1, 1.0)]
 
 
+def test_benchmark_item_is_found_with_its_end_replaced(spark):
+    item = [f"word{i}" for i in range(300)]
+    docs = spark.createDataFrame([(1, " ".join(item[:258] + ["again"] * 42)), (2, " ".join(item[:258] + [f"new{i}" for i in range(42)])),
+                                  (3, " ".join(item[:250] + ["again"] * 50))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert rows(decontamination.find_leaks(docs, bench)) == {i: (7, 0, 254 / 338) for i in (1, 2)}
+
+
 def test_statistics_and_limits_without_labels(docs, spark, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     kept = {r.doc_id for r in quality_rules.keep_good(docs, labels).collect()}
