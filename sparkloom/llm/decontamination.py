@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkloom.llm.common import ascii_lower, let, store, words
+from sparkloom.llm.common import ascii_lower, count_words, let, store, words
 from sparkloom.sources.tables import read_table
 
 SHINGLE = 5
@@ -34,12 +34,13 @@ def candidate_windows(docs: DataFrame, items: DataFrame, similarity: float, broa
     known = items.select("item_id", "n", F.posexplode(shingles(F.col("hashes"))).alias("at", "shingle"))
     if known.count() <= broadcast_rows:  # otherwise Spark shuffles both sides
         known = F.broadcast(known)
-    runs = docs.select("doc_id", F.posexplode(shingles(word_hashes("text"))).alias("p", "shingle"))
+    runs = docs.select("doc_id", "text", count_words("text").alias("size")).select("doc_id", "size", F.posexplode(shingles(word_hashes("text"))).alias("p", "shingle"))
     lined = (runs.join(known, "shingle").groupBy("doc_id", "item_id", "n", F.greatest(F.col("p") - F.col("at"), F.lit(0)).alias("start"))
-             .agg(F.count(F.lit(1)).alias("shared")))
-    # Of two windows with m shingles each, a share 2 t / (1 + t) of m must be common for a similarity of t.
-    need = 2 * similarity / (1 + similarity) * F.greatest(F.col("n") - (SHINGLE - 1), F.lit(1))
-    pairs = lined.groupBy("doc_id", "item_id", "n").agg(F.sum("shared").alias("shared"), F.collect_list("start").alias("starts"))
+             .agg(F.count(F.lit(1)).alias("shared"), F.min("size").alias("size")))
+    # Two windows must have a share t / (1 + t) of all their shingles in common for a similarity of t. A shorter document is one window.
+    in_words = lambda n: F.greatest(n - (SHINGLE - 1), F.lit(1))
+    need = similarity / (1 + similarity) * (in_words(F.col("n")) + in_words(F.least("n", "size")))
+    pairs = lined.groupBy("doc_id", "item_id", "n").agg(F.sum("shared").alias("shared"), F.min("size").alias("size"), F.collect_list("start").alias("starts"))
     return pairs.where(F.col("shared") >= need - 1e-6).select("doc_id", "item_id", "n", F.explode("starts").alias("start"))
 
 

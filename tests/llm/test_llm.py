@@ -142,6 +142,13 @@ def test_benchmark_item_is_found_with_its_end_replaced(spark):
     assert rows(decontamination.find_leaks(docs, bench)) == {i: (7, 0, 254 / 338) for i in (1, 2)}
 
 
+def test_document_shorter_than_the_item_is_found(spark):
+    item = [f"word{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(item[:33])), (2, " ".join(item[:29]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert rows(decontamination.find_leaks(docs, bench)) == {1: (7, 0, 29 / 36)}
+
+
 def test_statistics_and_limits_without_labels(docs, spark, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     kept = {r.doc_id for r in quality_rules.keep_good(docs, labels).collect()}
