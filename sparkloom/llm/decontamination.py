@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkloom.llm.common import ascii_lower, count_words, let, store, words
+from sparkloom.llm.common import ascii_lower, count_words, fresh, let, store, words
 from sparkloom.sources.tables import read_table
 
 SHINGLE = 5
@@ -85,8 +85,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75,
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_leak"]), "left_anti")
+    key = fresh(docs, "row_key")  # ids may be missing or repeated
+    keyed = store(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    leaks = find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,6 +149,13 @@ def test_document_shorter_than_the_item_is_found(spark):
     assert rows(decontamination.find_leaks(docs, bench)) == {1: (7, 0, 29 / 36)}
 
 
+def test_only_rows_with_an_item_go_whatever_their_ids(spark):
+    item = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean too"), (2, None)], "doc_id long, text string")
+    kept = decontamination.drop_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, "clean"), (1, "clean too"), (2, None)}
+
+
 def test_statistics_and_limits_without_labels(docs, spark, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     kept = {r.doc_id for r in quality_rules.keep_good(docs, labels).collect()}
