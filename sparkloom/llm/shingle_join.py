@@ -16,10 +16,12 @@ both relations between sets:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +55,17 @@ def _listed(buckets: int):
     """Deal a batch's shingles to buckets, packed, and send its documents along."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = count()
         for b in portions(batches, 16_000_000):
             for part in range(0, len(b), 60_000):  # documents are numbered with two bytes
-                yield deal(b.iloc[part:part + 60_000])
+                yield deal(b.iloc[part:part + 60_000], (TaskContext.get().partitionId() << 32) + next(number))
 
-    def deal(b: pd.DataFrame) -> pd.DataFrame:
+    def deal(b: pd.DataFrame, place: int) -> pd.DataFrame:
         sets = [shingle_set(t) for t in b["text"]]
         ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).astype(np.int64)
         sizes = np.array([len(s) for s in sets], np.int64)
         docs = b["doc_id"].to_numpy(np.int64)
-        batch = xxhash.xxh3_64_intdigest(docs.tobytes() + ids.tobytes()) >> 1
+        batch = xxhash.xxh3_64_intdigest(docs.tobytes() + ids.tobytes(), place) >> 1  # equal batches have names of their own
         _, first = np.unique(ids, return_index=True)  # a text repeated in the batch is listed once
         keys = np.concatenate([sets[i] for i in first] or [np.empty(0, np.uint64)])
         owner = np.repeat(first.astype(np.uint16), sizes[first])

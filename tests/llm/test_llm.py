@@ -54,6 +54,11 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert rows(shingle_join.near_duplicates(docs)) == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_repeated_rows_in_separate_partitions_all_stay(spark):
+    same = spark.range(0, 2, 1, 2).select(F.lit(1).cast("long").alias("doc_id"), F.lit("one two three four five six").alias("text"))
+    assert [tuple(r) for r in shingle_join.near_duplicates(same).collect()] == [(1, 2, 1)] * 2
+
+
 def _without(pieces, length, repeated):
     gone = np.zeros(len(pieces), bool)
     for i in range(len(pieces) - length + 1):
