@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +73,13 @@ def portions(batches: Iterator[pd.DataFrame], letters: int) -> Iterator[pd.DataF
             part = np.cumsum(b["text"].str.len().fillna(0).to_numpy(np.int64)) // letters
             for _, rows in b.groupby(part, sort=False):
                 yield rows
+
+
+def arrow_portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """As ``portions``, for Arrow batches with a ``text`` column of about ``size`` bytes each."""
+    for b in batches:
+        if b.num_rows:
+            part = np.cumsum(pc.fill_null(pc.binary_length(b.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), b.num_rows]
+            for i, j in zip(cuts, cuts[1:]):
+                yield b.slice(i, j - i)
