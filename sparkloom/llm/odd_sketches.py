@@ -66,24 +66,33 @@ def bits_apart(similarity: float, number: int = BAND * BANDS) -> float:
     return BITS / 2 * (1 - (1 - 2 / BITS) ** (2 * number * (1 - similarity)))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name each document's set of shingles, and give one key for each band of its samples."""
     for b in arrow_portions(batches, 2_000_000):
         sets = [shingle_set(t) for t in b.column("text").to_pylist()]
         ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).astype(np.int64)
-        _, first = np.unique(ids, return_index=True)  # a set repeated in the portion is sketched once
+        _, first = np.unique(ids, return_index=True)  # a set repeated in the portion needs its bands once
         first = [i for i in first if len(sets[i])]
-        bands, bitmaps, whole = [None] * len(sets), [None] * len(sets), [None] * len(sets)
+        bands = [None] * len(sets)
         if first:
             sampled = samples([sets[i] for i in first])
             keys = np.tile(_numbers(BANDS, 1 << 42), (len(first), 1))
             for k in range(BAND):
                 keys = (keys ^ sampled[:, k::BAND]) * np.uint64(0x9E3779B97F4A7C15)
                 keys ^= keys >> np.uint64(29)
-            for i, band, bitmap in zip(first, keys.astype(np.int64), fold(sampled)):
-                bands[i], bitmaps[i], whole[i] = band, bitmap.tobytes(), sets[i].tobytes()
+            for i, band in zip(first, keys.astype(np.int64)):
+                bands[i] = band
         yield pa.RecordBatch.from_arrays(
-            [b.column("doc_id"), pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-             pa.array(bitmaps, pa.binary()), pa.array(whole, pa.binary())], ["doc_id", "set_id", "n", "bands", "sketch", "shingles"])
+            [b.column("doc_id"), b.column("row_key"), pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "row_key", "set_id", "n", "bands"])
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The odd sketch and the whole set of each text; none is empty."""
+    for b in arrow_portions(batches, 2_000_000):
+        sets = [shingle_set(t) for t in b.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([b.column("set_id"), pa.array([x.tobytes() for x in fold(samples(sets))]), pa.array([s.tobytes() for s in sets])],
+                                         ["set_id", "sketch", "shingles"])
 
 
 def _connect(percent: int):
@@ -119,20 +128,26 @@ def _connect(percent: int):
     return run
 
 
-def similar_sets(sketched: DataFrame, percent: int, block: int = 4_000) -> DataFrame:
-    """Links ``(a, b)`` whose components are those of all similar sets; see ``group_copies``."""
-    met = sketched.select(F.explode("bands").alias("band"), "set_id").distinct()
+def meet(banded: DataFrame) -> DataFrame:
+    """``(leader, set_id)``: every set that shares a band, with the leader of each of its buckets. ``banded`` has ``set_id`` and ``bands``."""
+    met = banded.select(F.explode("bands").alias("band"), "set_id").distinct()
     met = store(met.join(met.groupBy("band").agg(F.count(F.lit(1)).alias("k")).where("k > 1"), "band"), "shared-bands")
     weight = met.groupBy("set_id").agg(F.sum("k").alias("weight"))
     leaders = met.join(weight, "set_id").groupBy("band").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("leader"))
-    around = store(met.join(leaders, "band").select("leader", "set_id").distinct(), "leader-members")
-    # A member of a large group meets each of its blocks in a task of its own.
+    return met.join(leaders, "band").select("leader", "set_id").distinct()
+
+
+def connect(around: DataFrame, sets: DataFrame, percent: int, block: int = 4_000) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar sets with a common leader.
+
+    ``around`` has ``leader`` and ``set_id``, ``sets`` has ``set_id``, ``sketch``
+    and ``shingles``. A member of a group of more than ``block`` meets each of its
+    blocks in a task of its own.
+    """
     blocks = around.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    own = F.pmod("set_id", F.col("blocks"))
-    dealt = (around.join(blocks, "leader").withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = (around.join(blocks, "leader").withColumn("block", F.pmod("set_id", F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("leader", "set_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    sets = (sketched.where("sketch is not null").select("set_id", "sketch", "shingles")
-            .join(around.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]))
     return dealt.join(sets, "set_id").groupBy("leader", "low", "high").applyInPandas(_connect(percent), "a long, b long")
 
 
@@ -153,14 +168,18 @@ def group_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     with the square of their number.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sketched = store(docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(
-        _sketch, f"doc_id {id_type}, set_id long, n long, bands array<long>, sketch binary, shingles binary"), "odd-sketches")
-    links = store(similar_sets(sketched, percent), "sketch-links")
+    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), text_or_empty("text").alias("text"))
+    banded = store(docs.mapInArrow(_band, f"doc_id {id_type}, row_key long, set_id long, n long, bands array<long>"), "minhash-bands")
+    around = store(meet(banded), "leader-members")
+    # Whole sets are made again from one text each, only for those that met another.
+    wanted = around.select("set_id").distinct().join(banded.groupBy("set_id").agg(F.min("row_key").alias("row_key")), "set_id")
+    sets = docs.join(wanted, "row_key").select("set_id", "text").mapInArrow(_sketch, "set_id long, sketch binary, shingles binary")
+    links = store(connect(around, sets.dropDuplicates(["set_id"]), percent), "sketch-links")
     parts = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
-    members = store(sketched.where("n > 0").select("doc_id", "set_id", "n").join(parts, "set_id", "left")
+    members = store(banded.where("n > 0").select("doc_id", "set_id", "n").join(parts, "set_id", "left")
                     .select("doc_id", "n", F.coalesce("component", "set_id").alias("part")), "sketched-members")
     grouped = members.join(members.groupBy("part").agg(F.min("doc_id").alias("component_id")), "part").select("doc_id", "n", "component_id")
-    alone = sketched.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    alone = banded.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
     return grouped.unionByName(alone).select("doc_id", F.col("n").alias("n_shingles"), "component_id",
                                              F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 

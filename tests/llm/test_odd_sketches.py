@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from sparkloom.llm.odd_sketches import _numbers, bits_apart, fold, group_copies, samples, similar_sets
+from sparkloom.llm.odd_sketches import _numbers, bits_apart, connect, fold, group_copies, samples
 from sparkloom.llm.shingle_join import shingle_set
 
 
@@ -50,13 +50,13 @@ def test_groups_match_all_pairs(spark, texts):
 
 def test_large_groups_are_compared_in_blocks_without_loss(spark, texts):
     sets = [s for s in {shingle_set(t).tobytes(): shingle_set(t) for _, t in texts}.values() if len(s)]
-    sampled = samples(sets)
-    rows = [(i, [7], b.tobytes(), s.tobytes()) for i, (s, b) in enumerate(zip(sets, fold(sampled)))]
-    sketched = spark.createDataFrame(rows, "set_id long, bands array<long>, sketch binary, shingles binary")
+    around = spark.createDataFrame([(0, i) for i in range(len(sets))], "leader long, set_id long")
+    rows = [(i, b.tobytes(), s.tobytes()) for i, (s, b) in enumerate(zip(sets, fold(samples(sets))))]
+    whole = spark.createDataFrame(rows, "set_id long, sketch binary, shingles binary")
 
     def parts(block: int) -> list[int]:
         group = list(range(len(sets)))
-        for a, b in similar_sets(sketched, 85, block).collect():
+        for a, b in connect(around, whole, 85, block).collect():
             old, new = group[b], group[a]
             group = [new if g == old else g for g in group]
         return [group.index(g) for g in group]
