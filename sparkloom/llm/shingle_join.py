@@ -183,11 +183,12 @@ def similar_links(sets: DataFrame, percent: int = 75) -> DataFrame:
     pairs = (met_in.withColumnRenamed("leader", "a").join(other, "token")
              .where((F.col("a") < F.col("b")) & (F.col("part") != F.col("part_b")) & can_link("left", "lo", "left_b", "lo_b")
                     & (F.col("hi") * 100 >= F.col("lo_b") * percent) & (F.col("hi_b") * 100 >= F.col("lo") * percent))
-             .select("a", "b").distinct())
-    compared = store(_compared(pairs, sets), "leader-pairs")
+             .select("a", "b", "token"))
+    pairs = store(pairs, "leader-meetings")
+    compared = store(_compared(pairs.select("a", "b").distinct(), sets), "leader-pairs")
     links = met.select("a", "b").unionByName(compared.where(linked).select("a", "b"))
 
-    # What the leaders leave open: clusters near enough to hold a link are compared set by set.
+    # What the leaders leave open: clusters near enough to hold a link are compared set by set, in the lists where they meet.
     reach = clusters.groupBy("leader").agg(F.max("d").alias("r"))
     near = compared.where(~linked)
     for side in ("a", "b"):
@@ -196,7 +197,7 @@ def similar_links(sets: DataFrame, percent: int = 75) -> DataFrame:
             .select("a", "b", far("common", "total").alias("apart")))
     sides = [member.select("token", F.col("leader").alias(s), F.col("set_id").alias(f"set_{s}"), F.col("n").alias(f"n_{s}"), F.col("left").alias(f"left_{s}"), F.col("d").alias(f"d_{s}"))
              for s in ("a", "b")]
-    open_pairs = (near.join(sides[0], "a").join(sides[1], ["b", "token"])
+    open_pairs = (near.join(pairs, ["a", "b"]).join(sides[0], ["a", "token"]).join(sides[1], ["b", "token"])
                   .where((F.col("apart") <= limit + F.col("d_a") + F.col("d_b")) & can_link("left_a", "n_a", "left_b", "n_b")
                          & (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent))
                   .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
