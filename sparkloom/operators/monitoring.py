@@ -6,10 +6,10 @@ to_room)`` are merged into one event table of sightings. Event order is
 ``ts``, then registrations before sensor rows, then ``line_no``.
 
 Alerts and snapshots need each child's next event and latest registration,
-computed by a segmented scan over range partitions (see
-``with_child_context``); the clock (the greatest event time) is a scalar
-subquery over the small table of pieces, evaluated once. Statistics are plain grouped aggregates over
-epoch-aligned windows, so the batch and streaming forms share their grouping.
+computed by a scan over hours of each child (see ``with_child_context``); the
+clock (the greatest event time) is a scalar subquery, evaluated once.
+Statistics are plain grouped aggregates over epoch-aligned windows, so the
+batch and streaming forms share their grouping.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import MONITORED_DAY_EPOCH, time_of_day_ts
-from ..session import work_dir
 from .ordering import prefix_aggregate, sequential_index
 
 ENTRANCE_ROOM = "1000"
@@ -101,50 +100,33 @@ def ordered_events(events: DataFrame) -> DataFrame:
     return sequential_index(events, event_order(), "ord").select("ord", *EVENT_COLUMNS)
 
 
-def with_child_context(events: DataFrame, partitions: int | None = None) -> DataFrame:
+def with_child_context(events: DataFrame, segment: str = "hour") -> DataFrame:
     """Add ``next_ts`` (the child's next event), ``registered`` (a registration
     at or before this event), ``reg_phone`` (phone of the child's latest
     registration at or before it, NULL phones included) and ``clock`` (the
     greatest event time).
 
-    A segmented scan instead of a window per child: rows are range-partitioned
-    on (child, event order), so a child with a large share of the rows spans
-    several partitions. Each piece (partition, child) is scanned locally; a
-    table with one row per piece (its first time, whether it holds a
-    registration, its last registration) carries values across pieces of the
-    same child, and is joined back on (partition, child).
+    A scan on two levels: events are dealt once by child and ``segment`` of time,
+    and each segment is scanned alone. A table with one row a segment carries
+    the first later event and the last earlier registration over from the
+    child's other segments. So a child with a large share of all events is as
+    many tasks as it has hours. Events without a child are left out.
     """
-    work_dir(events.sparkSession)
     order = event_order()
     reg_struct = F.when(F.col("is_registration"), F.struct(F.col("phone").alias("p")))
-    ranged = ((events.repartitionByRange(partitions, F.col("child_id"), *order) if partitions
-               else events.repartitionByRange(F.col("child_id"), *order))
-              .withColumn("_part", F.spark_partition_id()).checkpoint())
-    w = Window.partitionBy("_part", "child_id").orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    local = (ranged.withColumn("_next", F.lead("ts").over(w))
-             .withColumn("_reg", F.max(F.col("is_registration").cast("int")).over(upto))
-             .withColumn("_last_reg", F.last(reg_struct, ignorenulls=True).over(upto)))
-    pieces = ranged.groupBy("_part", "child_id").agg(
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
-        F.max(F.col("is_registration").cast("int")).alias("_has_reg"),
-        F.max_by(reg_struct, F.when(F.col("is_registration"), F.struct("ts", "line_no", "source")))
-        .alias("_piece_reg"))
-    by_child = Window.partitionBy("child_id").orderBy("_part")
-    before = by_child.rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.select(
-        F.col("_part").alias("_c_part"), F.col("child_id").alias("_c_child"),
-        F.lead("_first").over(by_child).alias("_next_piece_first"),
-        F.max("_has_reg").over(before).alias("_reg_before"),
-        F.last("_piece_reg", ignorenulls=True).over(before).alias("_phone_before"))
-    joined = local.join(carried, (local["_part"] == carried["_c_part"]) & (local["child_id"] == carried["_c_child"]))
-    clock = pieces.select(F.max("_last")).scalar()
-    return joined.select(
-        *events.columns,
-        F.coalesce("_next", "_next_piece_first").alias("next_ts"),
-        (F.greatest(F.col("_reg"), F.coalesce(F.col("_reg_before"), F.lit(0))) == 1).alias("registered"),
-        F.coalesce(F.col("_last_reg"), F.col("_phone_before"))["p"].alias("reg_phone"),
-        clock.alias("clock"))
+    cut = events.where(F.col("child_id").isNotNull()).withColumn("_segment", F.date_trunc(segment, "ts"))
+    segments = cut.groupBy("child_id", "_segment").agg(
+        F.min("ts").alias("_first"), F.max_by(reg_struct, F.when(F.col("is_registration"), F.struct("ts", "line_no", "source"))).alias("_reg"))
+    by_child = Window.partitionBy("child_id").orderBy("_segment")
+    carried = segments.select("child_id", "_segment", F.lead("_first").over(by_child).alias("_later"), F.last("_reg", ignorenulls=True).over(
+        by_child.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
+    w = Window.partitionBy("child_id", "_segment").orderBy(*order)
+    local = (cut.withColumn("_next", F.lead("ts").over(w))
+             .withColumn("_reg", F.last(reg_struct, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    reg = F.coalesce("_reg", "_earlier")
+    return local.join(carried, ["child_id", "_segment"]).select(
+        *events.columns, F.coalesce("_next", "_later").alias("next_ts"), reg.isNotNull().alias("registered"), reg["p"].alias("reg_phone"),
+        events.select(F.max("ts")).scalar().alias("clock"))
 
 
 def _gap_micros(events_ctx: DataFrame, clock: Column) -> Column:

@@ -43,27 +43,27 @@ def stream_lines(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
-          state_partitions: int | None = None) -> StreamingQuery:
+          state_partitions: int | None = None, conf: dict[str, str] | None = None) -> StreamingQuery:
     """Start a query with its checkpoint; with ``available_now`` wait until all input is processed.
 
     ``state_partitions`` fixes the number of state store partitions of a new
-    query (recorded in its checkpoint; a restarted query keeps its own). It is
-    applied through the session's shuffle partition setting while the query
-    starts; with ``available_now`` the previous setting is restored afterwards.
+    query (recorded in its checkpoint; a restarted query keeps its own), and
+    ``conf`` holds further settings of this query. A query takes its own copy of
+    the session's settings when it starts, so they are put back at once.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    previous = None
-    if state_partitions:
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    conf = dict(conf or {}, **({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}))
+    previous = {key: spark.conf.get(key, None) for key in conf}
     try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
         query = writer.start()
-        if available_now:
-            query.awaitTermination()
     finally:
-        if previous is not None and available_now:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    if available_now:
+        query.awaitTermination()
     return query
 
 

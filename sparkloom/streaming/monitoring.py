@@ -14,33 +14,34 @@ watermark. One query per output:
 - room and child statistics: epoch-aligned 30-minute windowed counts in
   append mode, each window emitted once, when the watermark passes its end;
 - missing-child alerts, unsafe-room alerts and location snapshots: one
-  stateful function per child (``applyInPandasWithState``) that buffers the
-  child's sightings until the watermark passes them, replays them in event
-  order, and uses event-time timeouts for alert deadlines and snapshot ticks.
-
-A stream has no end marker, so at the end of the input whatever the
-watermark has not yet released (the last windows, pending alerts and ticks up
-to the clock) is flushed: the batch result over the accepted sightings, minus
-the rows already emitted.
+  stateful processor per child (``ChildMonitor``) that keeps the child's
+  sightings in a list until the watermark passes them, replays them in event
+  order, and sets a timer for its next alert or snapshot tick.
+
+When the input has ended, ``close_input`` adds one closing row to each source. It
+is no sighting; it only moves the watermark past the last event, so the last
+windows, pending alerts and ticks up to the clock come out of the streams' state.
+Nothing is computed a second time.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.parse import time_of_day_ts
 from ..operators import monitoring as mon
 from .common import default_state_partitions, list_names, path_exists, read_stream, run_folder, start, table_glob
 
 LATENESS_S = 600
+WINDOW_MS = 30 * 60 * 1000  # length of the statistics' windows
 ACCEPTED_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("source", T.StringType()),
     T.StructField("line_no", T.LongType()), T.StructField("child_id", T.StringType()),
@@ -49,13 +50,13 @@ ACCEPTED_SCHEMA = T.StructType([
 OUTPUTS = ("locations", "missing", "unsafe_room", "room_stats", "child_stats")
 _PER_CHILD = ("locations", "missing", "unsafe_room")
 
-_STATE = T.StructType([
-    T.StructField("reg", T.BooleanType()), T.StructField("phone", T.StringType()),
-    T.StructField("has_last", T.BooleanType()), T.StructField("last_t", T.LongType()),
-    T.StructField("last_room", T.StringType()), T.StructField("last_reg", T.BooleanType()),
-    T.StructField("last_phone", T.StringType()), T.StructField("miss_done", T.BooleanType()),
-    T.StructField("danger_done", T.BooleanType()), T.StructField("next_tick", T.LongType()),
-    T.StructField("buffer", T.StringType())])
+CLOSING = "closing"  # source of the rows that end a stream
+ROCKSDB = {"spark.sql.streaming.stateStore.providerClass":
+           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+_WAITING = "t long, is_registration boolean, line_no long, source string, room string, phone string"
+_CHILD = ("registered boolean, phone string, last_t long, last_room string, missing_done boolean, unsafe_done boolean,"
+          " next_tick long, timer long")
 _OUT = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("child_id", T.StringType()),
     T.StructField("t", T.LongType()), T.StructField("last_t", T.LongType()),
@@ -87,88 +88,108 @@ def run_accept_stream(spark: SparkSession, source: str, table: str, out: str, ch
     return start(spark, rows.writeStream.foreachBatch(accept), checkpoint, available_now)
 
 
-def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted sightings of one table, each once."""
-    if not list_names(spark, folder):
-        return spark.createDataFrame([], ACCEPTED_SCHEMA).drop("batch")
-    return spark.read.schema(ACCEPTED_SCHEMA).parquet(folder).drop("batch").dropDuplicates(["source", "line_no"])
+def close_input(spark: SparkSession, accepted: list[str]) -> None:
+    """End the accepted streams: each folder gets one row with the greatest time of all.
+
+    Calling it again changes nothing. Rows that arrive later are late.
+    """
+    seen = [spark.read.schema(ACCEPTED_SCHEMA).parquet(folder).agg(F.max("ts").alias("ts")) for folder in accepted if list_names(spark, folder)]
+    clock = reduce(DataFrame.unionByName, seen).agg(F.max("ts")).first()[0] if seen else None
+    if clock is None:
+        return
+    row = spark.createDataFrame([(clock, CLOSING, -1, None, None, False, None)], T.StructType(ACCEPTED_SCHEMA.fields[:-1]))
+    for folder in accepted:
+        if not path_exists(spark, f"{folder}/batch=-1"):
+            row.coalesce(1).write.parquet(f"{folder}/batch=-1")
 
 
 # Stage two: per-child state ---------------------------------------------------------
 
-def child_processor(missing_s: int = 900, unsafe_s: int = 300, tick_s: int = 300,
-                    unsafe_room: str = mon.UNSAFE_ROOM):
-    """The per-child state function: replays sightings in event order once
-    the watermark has passed them, emitting alerts and snapshot ticks."""
-    miss_us, unsafe_us, tick_us = missing_s * 1_000_000, unsafe_s * 1_000_000, tick_s * 1_000_000
-
-    def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        child = key[0]
-        if state.exists:
-            (reg, phone, has_last, last_t, last_room, last_reg, last_phone,
-             miss_done, danger_done, next_tick, buffer) = state.get
-        else:
-            reg, phone, has_last, last_t, last_room, last_reg, last_phone = False, None, False, 0, None, False, None
-            miss_done, danger_done, next_tick, buffer = False, False, 0, "[]"
-        pending = json.loads(buffer)
-        for pdf in pdfs:
-            for r in pdf.itertuples(index=False):
-                pending.append([int(r.t), bool(r.is_registration), int(r.line_no), r.source, r.room,
-                                None if pd.isna(r.phone) else r.phone])
-        wm = state.getCurrentWatermarkMs() * 1000
-        ready = sorted((r for r in pending if r[0] < wm), key=lambda r: (r[0], not r[1], r[2], r[3]))
-        rest = [r for r in pending if r[0] >= wm]
+class ChildMonitor(StatefulProcessor):
+    """Replays each child's sightings in event order once the watermark has
+    passed them, and emits alerts and snapshot ticks when they are due."""
+
+    def __init__(self, missing_s: int = 900, unsafe_s: int = 300, tick_s: int = 300, unsafe_room: str = mon.UNSAFE_ROOM) -> None:
+        self.missing, self.unsafe, self.tick = missing_s * 1_000_000, unsafe_s * 1_000_000, tick_s * 1_000_000
+        self.unsafe_room = unsafe_room
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", _WAITING)
+        self.child = handle.getValueState("child", _CHILD)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = [(int(r.t), bool(r.is_registration), int(r.line_no), r.source, r.room, None if pd.isna(r.phone) else r.phone)
+               for pdf in rows for r in pdf.itertuples(index=False)]
+        yield self.advance(key[0], new, timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield self.advance(key[0], [], timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def close(self) -> None:
+        pass
+
+    def advance(self, name: str, new: list[tuple], watermark: int) -> pd.DataFrame:
+        """Take in ``new`` sightings and emit all that is certain: every sighting before ``watermark`` is known."""
+        before = [tuple(r) for r in self.waiting.get()] if self.waiting.exists() else []
+        every = before + new
+        ready = sorted((r for r in every if r[0] < watermark), key=lambda r: (r[0], not r[1], r[2], r[3]))
+        rest = [r for r in every if r[0] >= watermark]
+        registered, phone, last_t, last_room, missing_done, unsafe_done, next_tick, timer = (
+            self.child.get() if self.child.exists() else (False, None, None, None, False, False, None, None))
         out = []
-        for t, is_reg, _line_no, _source, room, ph in ready:
-            if has_last:
-                while next_tick < t:
-                    out.append(("locations", child, next_tick, last_t, last_room, None))
-                    next_tick += tick_us
-                gap = t - last_t
-                if last_reg and not miss_done and gap > miss_us:
-                    out.append(("missing", child, last_t + miss_us, last_t, last_room, last_phone))
-                if last_reg and last_room == unsafe_room and not danger_done and gap > unsafe_us:
-                    out.append(("unsafe_room", child, last_t + unsafe_us, last_t, last_room, last_phone))
+
+        def until(ticks_end: int, now: int) -> None:
+            """What happens without a further sighting: ticks before ``ticks_end``, alerts for gaps up to ``now``."""
+            nonlocal next_tick, missing_done, unsafe_done
+            while next_tick < ticks_end:
+                out.append(("locations", name, next_tick, last_t, last_room, None))
+                next_tick += self.tick
+            if registered and not missing_done and now - last_t > self.missing:
+                out.append(("missing", name, last_t + self.missing, last_t, last_room, phone))
+                missing_done = True
+            if registered and last_room == self.unsafe_room and not unsafe_done and now - last_t > self.unsafe:
+                out.append(("unsafe_room", name, last_t + self.unsafe, last_t, last_room, phone))
+                unsafe_done = True
+
+        for t, is_registration, _, _, room, given in ready:
+            if last_t is None:
+                next_tick = math.ceil(t / self.tick) * self.tick
             else:
-                next_tick = math.ceil(t / tick_us) * tick_us
-            if is_reg:
-                reg, phone = True, ph
-            has_last, last_t, last_room, last_reg, last_phone = True, t, room, reg, phone
-            miss_done = danger_done = False
-        deadlines = [r[0] for r in rest]
-        if has_last:
-            while next_tick < wm:
-                out.append(("locations", child, next_tick, last_t, last_room, None))
-                next_tick += tick_us
-            deadlines.append(next_tick)
-            if last_reg and not miss_done:
-                if wm > last_t + miss_us:
-                    out.append(("missing", child, last_t + miss_us, last_t, last_room, last_phone))
-                    miss_done = True
-                else:
-                    deadlines.append(last_t + miss_us)
-            if last_reg and last_room == unsafe_room and not danger_done:
-                if wm > last_t + unsafe_us:
-                    out.append(("unsafe_room", child, last_t + unsafe_us, last_t, last_room, last_phone))
-                    danger_done = True
-                else:
-                    deadlines.append(last_t + unsafe_us)
-        state.update((reg, phone, has_last, last_t, last_room, last_reg, last_phone, miss_done, danger_done,
-                      next_tick, json.dumps(rest)))
-        if deadlines:
-            state.setTimeoutTimestamp(max(min(deadlines) // 1000, wm // 1000 + 1))
-        yield pd.DataFrame(out, columns=_OUT_COLS)
-
-    return process
-
-
-def _accepted_stream(spark: SparkSession, folder: str, lateness_s: int, max_files_per_trigger: int | None):
+                until(t, t)
+            if is_registration:
+                registered, phone = True, given
+            last_t, last_room, missing_done, unsafe_done = t, room, False, False
+        due = [r[0] for r in rest]
+        if last_t is not None:
+            until(watermark, watermark - 1000)  # the watermark counts milliseconds
+            due.append(next_tick)
+            if registered and not missing_done:
+                due.append(last_t + self.missing + 1000)
+            if registered and last_room == self.unsafe_room and not unsafe_done:
+                due.append(last_t + self.unsafe + 1000)
+        if new or ready:
+            self.waiting.put(rest) if rest else self.waiting.clear()
+        wake = min(due) // 1000
+        if wake != timer:
+            if timer is not None and timer * 1000 >= watermark:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(wake)
+        self.child.update((registered, phone, last_t, last_room, missing_done, unsafe_done, next_tick, wake))
+        return pd.DataFrame(out, columns=_OUT_COLS)
+
+
+def _accepted_stream(spark: SparkSession, folder: str, lateness_s: int, max_files_per_trigger: int | None, open_ms: int) -> DataFrame:
+    """Sightings with their watermark; the closing row moves it ``open_ms`` past the last of them."""
     reader = spark.readStream.schema(ACCEPTED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    delay = lateness_s * 1000 + 1  # Spark drops rows at the watermark itself; a row exactly lateness_s behind is still on time
+    is_end = F.col("source") == CLOSING
     return (reader.parquet(folder).drop("batch")
-            # Spark drops rows at the watermark itself; a row exactly lateness_s behind is still on time.
-            .withWatermark("ts", f"{lateness_s * 1000 + 1} milliseconds")
+            .withColumn("ts", F.when(is_end, F.timestamp_add("MILLISECOND", F.lit(delay + open_ms), F.col("ts"))).otherwise(F.col("ts")))
+            .withWatermark("ts", f"{delay} milliseconds")
+            .where(~is_end | F.col("ts").isNull())  # names ts, so that it stays behind the watermark
             .dropDuplicatesWithinWatermark(["source", "line_no"]))
 
 
@@ -186,27 +207,28 @@ def run_monitor_streams(spark: SparkSession, accepted_regs: str, accepted_sensor
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         state_partitions: int | None = None) -> list:
     """Start one checkpointed query per requested output."""
-    events = (_accepted_stream(spark, accepted_regs, lateness_s, max_files_per_trigger)
-              .unionByName(_accepted_stream(spark, accepted_sensors, lateness_s, max_files_per_trigger)))
+    def events(open_ms: int) -> DataFrame:
+        return (_accepted_stream(spark, accepted_regs, lateness_s, max_files_per_trigger, open_ms)
+                .unionByName(_accepted_stream(spark, accepted_sensors, lateness_s, max_files_per_trigger, open_ms)))
+
     queries = []
     for name, stats in (("room_stats", mon.room_stats), ("child_stats", mon.child_stats)):
         if name in outputs:
-            writer = (stats(events).writeStream.outputMode("append").format("parquet")
+            writer = (stats(events(WINDOW_MS + 1)).writeStream.outputMode("append").format("parquet")
                       .option("path", f"{out}/{name}"))
             queries.append(start(spark, writer, f"{checkpoint}/{name}", available_now, state_partitions))
     kinds = tuple(k for k in _PER_CHILD if k in outputs)
     if kinds:
-        per_child = (events.select("child_id", F.unix_micros("ts").alias("t"), "ts", "is_registration", "line_no",
-                                   "source", "room", "phone")
+        per_child = (events(1).select("child_id", F.unix_micros("ts").alias("t"), "ts", "is_registration", "line_no",
+                                      "source", "room", "phone")
                      .groupBy("child_id")
-                     .applyInPandasWithState(child_processor(), _OUT, _STATE, "append",
-                                             GroupStateTimeout.EventTimeTimeout))
+                     .transformWithStateInPandas(ChildMonitor(), _OUT, "Append", "EventTime"))
         writer = per_child.writeStream.foreachBatch(_per_batch_writer(f"{out}/per_child", kinds))
-        queries.append(start(spark, writer, f"{checkpoint}/per_child", available_now, state_partitions))
+        queries.append(start(spark, writer, f"{checkpoint}/per_child", available_now, state_partitions, ROCKSDB))
     return queries
 
 
-# Reading results and flushing at end of input -----------------------------------------
+# Reading results ------------------------------------------------------------------------
 
 _SHAPES = {
     "missing": lambda df: df.select(F.timestamp_micros("t").alias("alert_ts"), "child_id",
@@ -216,72 +238,37 @@ _SHAPES = {
     "locations": lambda df: df.select(F.timestamp_micros("t").alias("tick"), "child_id",
                                       F.timestamp_micros("last_t").alias("last_ts"), "room"),
 }
-_KEYS = {"missing": ["child_id", "alert_ts"], "unsafe_room": ["child_id", "alert_ts"],
-         "locations": ["tick", "child_id"], "room_stats": ["window_start", "room"],
-         "child_stats": ["window_start", "child_id"]}
-
-
-def _batch_result(name: str, events: DataFrame, context: DataFrame | None) -> DataFrame:
-    if name in _PER_CHILD:
-        fn = {"missing": mon.missing_alerts, "unsafe_room": mon.danger_alerts,
-              "locations": mon.location_snapshots}[name]
-        return fn(events, context=context)
-    return {"room_stats": mon.room_stats, "child_stats": mon.child_stats}[name](events)
-
-
-def read_emitted(spark: SparkSession, out: str, name: str) -> DataFrame | None:
-    """Rows the stream itself emitted for one output, or None if none yet."""
-    if name in _SHAPES:
-        folder = f"{out}/per_child/{name}"
-        if not list_names(spark, folder):
-            return None
-        return _SHAPES[name](spark.read.schema(T.StructType(_OUT.fields + [T.StructField("batch", T.LongType())]))
-                             .parquet(folder))
-    if not path_exists(spark, f"{out}/{name}/_spark_metadata"):
-        return None
-    return spark.read.parquet(f"{out}/{name}")
-
-
-def flush(spark: SparkSession, accepted_regs: str, accepted_sensors: str, out: str,
-          outputs: tuple[str, ...] = OUTPUTS) -> None:
-    """Append, per output, the rows the watermark has not released yet."""
-    events = read_accepted(spark, accepted_regs).unionByName(read_accepted(spark, accepted_sensors)).persist()
-    context = mon.with_child_context(events).persist() if set(outputs) & set(_PER_CHILD) else None
-    for name in outputs:
-        full = _batch_result(name, events, context)
-        emitted = read_emitted(spark, out, name)
-        rest = full if emitted is None else full.join(emitted.select(*_KEYS[name]), _KEYS[name], "left_anti")
-        rest = rest.select(*full.columns)
-        rest.write.mode("overwrite").parquet(f"{out}/{name}_final")
-    if context is not None:
-        context.unpersist()
-    events.unpersist()
+_STATS = {"room_stats": "window_start timestamp, first_ts timestamp, room string, num_children long",
+          "child_stats": "window_start timestamp, first_ts timestamp, child_id string, num_rooms long"}
 
 
 def read_output(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """Everything published for one output: streamed rows plus the final flush."""
-    final = spark.read.parquet(f"{out}/{name}_final")
-    emitted = read_emitted(spark, out, name)
-    return final if emitted is None else emitted.select(*final.columns).unionByName(final)
+    """Everything emitted so far for one output."""
+    folder = f"{out}/per_child/{name}" if name in _SHAPES else f"{out}/{name}"
+    schema = _OUT if name in _SHAPES else _STATS[name]
+    rows = spark.read.schema(schema).parquet(folder) if list_names(spark, folder) else spark.createDataFrame([], schema)
+    return _SHAPES[name](rows) if name in _SHAPES else rows
 
 
 def run_child_safety(spark: SparkSession, registrations: str, sensors: str, folder: str,
                      outputs: tuple[str, ...] = OUTPUTS, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None, end_of_input: bool = True,
                      state_partitions: int | None = None) -> dict[str, DataFrame]:
-    """The whole monitor over two sources: accept, evaluate and, when the input
-    has ended, flush; returns each output (None before the end of input)."""
-    run_accept_stream(spark, registrations, "child_registrations", f"{folder}/accepted/registrations",
+    """The whole monitor over two sources: accept the on-time rows and evaluate them.
+
+    Returns what each output has emitted so far. With ``end_of_input`` the
+    sources are closed, so that is everything.
+    """
+    accepted = [f"{folder}/accepted/registrations", f"{folder}/accepted/sensors"]
+    run_accept_stream(spark, registrations, "child_registrations", accepted[0],
                       f"{folder}/checkpoints/accept_registrations", fmt=fmt,
                       max_files_per_trigger=max_files_per_trigger)
-    run_accept_stream(spark, sensors, "door_sensors", f"{folder}/accepted/sensors",
+    run_accept_stream(spark, sensors, "door_sensors", accepted[1],
                       f"{folder}/checkpoints/accept_sensors", fmt=fmt, max_files_per_trigger=max_files_per_trigger)
-    run_monitor_streams(spark, f"{folder}/accepted/registrations", f"{folder}/accepted/sensors", f"{folder}/out",
-                        f"{folder}/checkpoints/monitor", outputs, max_files_per_trigger=max_files_per_trigger,
-                        state_partitions=state_partitions)
-    if not end_of_input:
-        return {}
-    flush(spark, f"{folder}/accepted/registrations", f"{folder}/accepted/sensors", f"{folder}/out", outputs)
+    if end_of_input:
+        close_input(spark, accepted)
+    run_monitor_streams(spark, *accepted, f"{folder}/out", f"{folder}/checkpoints/monitor", outputs,
+                        max_files_per_trigger=max_files_per_trigger, state_partitions=state_partitions)
     return {name: read_output(spark, f"{folder}/out", name) for name in outputs}
 
 

@@ -98,7 +98,7 @@ def test_child_context_stitches_a_hot_child_across_partitions(spark):
     regs = [(j, f"{8 + (j * 97) // 3600:02d}:{((j * 97) // 60) % 60:02d}:{(j * 97) % 60:02d}",
              "hot" if j % 2 else "c3", "P", "C", None if j % 5 == 0 else f"555-{j}") for j in range(40)]
     ev = _events(spark, regs, sens)
-    got = mon.with_child_context(ev, partitions=13).select("source", "line_no", "next_ts", "registered", "reg_phone")
+    got = mon.with_child_context(ev, segment="minute").select("source", "line_no", "next_ts", "registered", "reg_phone")
     w = Window.partitionBy("child_id").orderBy(*mon.event_order())
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     last_reg = F.last(F.when(F.col("is_registration"), F.struct(F.col("phone").alias("p"))), ignorenulls=True)

@@ -3,6 +3,7 @@ batch jobs over the on-time rows, with every output row published once."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import uuid
 
@@ -35,27 +36,50 @@ def streamed(spark, mid_dir, scratch):
         part.write.mode("append").parquet(regs_in)
     for part in sen_parts[:3]:
         part.write.mode("append").parquet(sens_in)
-    streams.run_child_safety(spark, regs_in, sens_in, root, max_files_per_trigger=1, end_of_input=False)
+    early = streams.run_child_safety(spark, regs_in, sens_in, root, max_files_per_trigger=1, end_of_input=False)
+    early = {name: set(rows_of(df.toPandas())) for name, df in early.items()}
     # stop here; more input arrives; restart every query from its checkpoint
     for part in reg_parts[2:]:
         part.write.mode("append").parquet(regs_in)
     for part in sen_parts[3:]:
         part.write.mode("append").parquet(sens_in)
     results = streams.run_child_safety(spark, regs_in, sens_in, root, max_files_per_trigger=1)
-    return results
+    return early, results
 
 
 @pytest.mark.parametrize("name", list(BATCH))
 def test_stream_output_equals_batch_over_on_time_rows(spark, mid_dir, streamed, name):
     expected = BATCH[name](jobs.on_time_events(spark, mid_dir))
-    got = streamed[name]
+    got = streamed[1][name]
     assert rows_of(got.toPandas()) == rows_of(expected.select(*got.columns).toPandas())
 
 
-def test_streams_emitted_before_the_end(spark, streamed):
-    # the watermark released rows during the run, not only in the final flush
-    assert streamed["locations"].count() > 0
-    assert streamed["room_stats"].count() > 0
+@pytest.mark.parametrize("name", list(BATCH))
+def test_rows_are_emitted_as_soon_as_they_are_certain(streamed, name):
+    early, results = streamed
+    final = set(rows_of(results[name].toPandas()))
+    reached = max(row[0] for row in early["locations"])
+    length = datetime.timedelta(minutes=30 if name.endswith("stats") else 0)
+    assert {row for row in final if row[0] + length <= reached} <= early[name] <= final
+    assert len(early[name]) < len(final)
+
+
+def test_a_quiet_child_is_reported_from_state_at_the_end(spark, scratch):
+    # Made-up sightings: the last event of all comes from another child.
+    root = os.path.join(scratch, f"quiet-{uuid.uuid4().hex[:8]}")
+    regs = [(1, "09:00:00", "a", "P", "A", "1"), (2, "09:00:00", "b", "P", "B", "2")]
+    spark.createDataFrame(regs, "line_no long, time string, child_id string, parent_name string, child_name string, phone string").write.parquet(f"{root}/r")
+    sensors = [(1, "09:05:00", "s", "a", "1", "26"), (2, "09:20:00", "s", "b", "1", "3"), (3, "09:20:00.001", "s", "c", "1", "3")]
+    spark.createDataFrame(sensors, "line_no long, time string, sensor_id string, child_id string, from_room string, to_room string").write.parquet(f"{root}/s")
+    out = streams.run_child_safety(spark, f"{root}/r", f"{root}/s", root)
+    clock = lambda t: t.strftime("%H:%M:%S")
+    assert sorted((r.child_id, clock(r.alert_ts), r.last_room, r.phone) for r in out["missing"].collect()) == [
+        ("a", "09:20:00", "26", "1"), ("b", "09:15:00", "1000", "2")]
+    assert [(r.child_id, clock(r.alert_ts)) for r in out["unsafe_room"].collect()] == [("a", "09:10:00")]
+    ticks = sorted((r.child_id, clock(r.tick), r.room) for r in out["locations"].collect())
+    assert ticks == [("a", "09:00:00", "1000"), *(("a", f"09:{m:02d}:00", "26") for m in (5, 10, 15, 20)),
+                     *(("b", f"09:{m:02d}:00", "1000") for m in (0, 5, 10, 15)), ("b", "09:20:00", "3")]
+    assert sum(r.num_children for r in out["room_stats"].collect()) == 5
 
 
 def test_late_rows_are_dropped(spark):
