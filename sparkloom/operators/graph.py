@@ -144,6 +144,32 @@ def triangle_count(und: DataFrame) -> DataFrame:
     return triangles(und).agg(F.count(F.lit(1)).cast("bigint").alias("triangles"))
 
 
+def approx_triangle_count(und: DataFrame, samples: int = 1_000_000) -> DataFrame:
+    """``(triangles_est)``: the number of triangles, from about ``samples`` evenly spread wedges.
+
+    Edges point from lower to higher ``(degree, id)``, so a triangle is one
+    closed wedge and a node has at most sqrt(2 * edges) edges out. Every wedge of a
+    node has a number; a fixed step through the numbers, from a start that
+    depends on the node, picks those that are looked up, and only they are
+    made. The relative standard error is at most one over the root of the closed
+    wedges found: 0.4% if one in fifteen closes. A graph with fewer wedges than
+    ``samples`` is counted whole.
+    """
+    work_dir(und.sparkSession)
+    out = _ranked(und).groupBy("u").agg(F.array_sort(F.collect_list("v")).alias("out")).where(F.size("out") > 1)
+    out = out.withColumn("wedges", F.expr("size(out) * (size(out) - 1L) div 2")).checkpoint()  # counted first, then sampled
+    step = F.greatest(out.agg(F.sum("wedges")).scalar() / F.lit(float(samples)), F.lit(1.0))
+    start = F.pmod(F.xxhash64("u"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    out = out.withColumn("step", step).withColumn("picks", F.ceil(F.col("wedges") / F.col("step") - start).cast("long"))
+    drawn = (out.where("picks > 0").select("out", "step", start.alias("start"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("picks") - 1)).alias("pick"))
+             .select("out", "step", F.floor((F.col("pick") + F.col("start")) * F.col("step")).alias("number")))
+    # Wedge number j * (j - 1) / 2 + i joins neighbours i < j.
+    j = F.floor((F.lit(1.0) + F.sqrt(F.lit(1.0) + 8 * F.col("number"))) / 2)
+    pairs = (drawn.withColumn("j", j).withColumn("i", F.col("number") - F.expr("j * (j - 1) div 2"))
+             .select("step", F.get("out", F.col("i").cast("int")).alias("a"), F.get("out", F.col("j").cast("int")).alias("b")))
+    return pairs.join(und, ["a", "b"], "left_semi").agg(F.coalesce(F.sum("step"), F.lit(0.0)).alias("triangles_est"))
+
+
 def node_triangles(und: DataFrame) -> DataFrame:
     """``(node, degree, triangles, local_cc)`` for every node with a neighbour."""
     per_node = (triangles(und).select(F.explode(F.array("x", "y", "z")).alias("node"))

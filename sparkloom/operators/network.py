@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import strip_port
+from .sketches import distinct_sketches
 
 # A connection-trace row is well formed when its fields match these shapes.
 _IPV4_PORT = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,5})"
@@ -62,17 +63,15 @@ def top_fanout(trace: DataFrame, k: int = 10, protocol: str = "tcp") -> DataFram
             .limit(k))
 
 
-def approx_fanout(trace: DataFrame, protocol: str = "tcp", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct destinations per non-null source.
+def fanout_sketches(trace: DataFrame, protocol: str = "tcp") -> DataFrame:
+    """``(hour, source, sketch)``: a mergeable sketch of the distinct destinations of each non-null source in each hour.
 
-    Each task keeps one fixed-size sketch per source, so memory does not grow
-    with the number of destinations of the scanning host.
+    Rows are pre-aggregated into sketches in every task, so the scanning host
+    costs no more than its sketch.
     """
-    return (trace.where(F.col("protocol") == protocol)
-            .select(strip_port("src").alias("source"), strip_port("dst").alias("dest"))
-            .where(F.col("source").isNotNull() & F.col("dest").isNotNull())
-            .groupBy("source")
-            .agg(F.approx_count_distinct("dest", rsd).cast("double").alias("dest_est")))
+    endpoints = trace.where(F.col("protocol") == protocol).select(
+        F.substring("time", 1, 2).alias("hour"), strip_port("src").alias("source"), strip_port("dst").alias("dest"))
+    return distinct_sketches(endpoints.where(F.col("source").isNotNull()), ["hour", "source"], "dest")
 
 
 def _endpoint(col: str, suffix: str):

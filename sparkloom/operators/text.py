@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import (adjacent_pairs, first_code_point, java_split_tokens,
                               space_tokens, strip_ascii_punctuation_lower, word_tokens)
 from .ordering import sequential_index
+from .sketches import frequent_items
 
 
 def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -93,16 +94,14 @@ def paired_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str
             .agg(F.concat(F.coalesce(odd, F.lit("")), F.coalesce(even, F.lit(""))).alias("text")))
 
 
-def top_words(lines: DataFrame, k: int = 100, line_col: str = "line") -> DataFrame:
-    """``(word, n_est)``: the ``k`` most frequent tokens, ties by word.
+def top_words(lines: DataFrame, k: int = 100, line_col: str = "line", tracked: int = 50_000) -> DataFrame:
+    """``(word, n_est)``: the ``k`` most frequent tokens by their estimated counts, ties by word.
 
-    Counting is a partial-then-final aggregate, so each task holds only its own
-    distinct tokens (spilling when needed) and the counts are exact; the top
-    ``k`` are then taken per task and merged.
+    Each task keeps one sketch of bounded size instead of all distinct tokens;
+    see ``frequent_items`` for the error.
     """
-    counts = word_count(lines, line_col)
-    return (counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
-            .select("word", F.col("n").alias("n_est")))
+    counts = frequent_items(lines, F.explode(word_tokens(line_col)), tracked)
+    return counts.select(F.col("item").alias("word"), "n_est").orderBy(F.col("n_est").desc(), F.col("word").asc()).limit(k)
 
 
 def approx_distinct_words(lines: DataFrame, line_col: str = "line", rsd: float = 0.005) -> DataFrame:

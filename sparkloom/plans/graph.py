@@ -88,12 +88,8 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triangle count as a double.
-
-    The degree-oriented listing already bounds the work at O(m^1.5) and
-    spreads it over all tasks, so the count returned is exact (zero error).
-    """
-    return triangle_count(spark, data_dir).select(F.col("triangles").cast("double").alias("triangles_est"))
+    """Triangle count estimated from a bounded sample of wedges."""
+    return graph.approx_triangle_count(_undirected(spark, data_dir))
 
 
 def node_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

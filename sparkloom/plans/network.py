@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import classify, network
+from ..operators.sketches import merged_estimates
+from ..session import scratch_path
 from ..sources.sinks import joined_line, write_delimited, write_lines
 from ..sources.tables import read_table
 
@@ -34,8 +36,10 @@ def top_fanout_sources(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 
 def approx_fanout_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based distinct destination count of every TCP source."""
-    return network.approx_fanout(read_table(spark, data_dir, "net_trace"))
+    """Estimated distinct destinations of every TCP source, merged from the sketches of all hours."""
+    folder = scratch_path(spark, "fanout-sketches")
+    run_fanout_sketches(spark, data_dir, folder)
+    return estimated_fanout(spark, folder)
 
 
 def blocked_share_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +84,17 @@ def run_fanout_job(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10
                 sort_by=[F.col("dest_count").desc(), F.col("source").asc_nulls_last()], single_file=True)
 
 
+def run_fanout_sketches(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write one sketch of distinct destinations for each hour and TCP source."""
+    network.fanout_sketches(read_table(spark, data_dir, "net_trace")).write.mode("errorifexists").partitionBy("hour").parquet(out_dir)
+
+
+def estimated_fanout(spark: SparkSession, sketches_dir: str, hours: list[str] | None = None) -> DataFrame:
+    """``(source, dest_est)`` over all stored hours or some of them; the trace isn't read again."""
+    sketches = spark.read.schema("source string, sketch binary, hour string").parquet(sketches_dir)
+    return merged_estimates(sketches if hours is None else sketches.where(F.col("hour").isin(hours)), ["source"], "dest_est")
+
+
 def run_trace_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the validated trace table and the quarantined rows with reasons."""
     classified = network.classify_trace_rows(read_table(spark, data_dir, "net_trace")).persist()
