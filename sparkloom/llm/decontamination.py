@@ -2,9 +2,12 @@
 
 A document is compared with an item through windows of the item's length. One
 equi-join counts the shingles that both share, which are runs of five words,
-and lines the windows up with the item. Only windows that share enough to be
-similar at all are cut out and verified by the exact similarity of their
-shingles, each weighted by how often it occurs. That bound loses nothing.
+and lines the windows up with the item. Only pairs that share enough to be
+similar at all have windows cut out, which are verified by the exact similarity
+of their shingles, each weighted by how often it occurs. Where no window in line
+with the item is similar, its parts may stand in another order: then every
+window that begins with a shared shingle is tried. A window gains nothing from
+beginning elsewhere, unless it ends the document, so no similar one is lost.
 """
 
 from __future__ import annotations
@@ -44,26 +47,24 @@ def candidate_windows(docs: DataFrame, items: DataFrame, similarity: float, broa
     return pairs.where(F.col("shared") >= need - 1e-6).select("doc_id", "item_id", "n", F.explode("starts").alias("start"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75, broadcast_rows: int = 500_000) -> DataFrame:
-    """``(doc_id, item_id, start, similarity)``: each document and item it holds, with its best window.
+def unordered_windows(docs: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, n, start)`` of the windows that begin with one of the item's shingles, for ``pairs`` of document and item."""
+    known = items.groupBy("item_id").agg(F.array_distinct(F.flatten(F.collect_list(shingles(F.col("hashes"))))).alias("known"))
+    texts = docs.select(F.col("doc_id").alias("id"), shingles(word_hashes("text")).alias("runs"))
+    begins = F.filter(F.transform("runs", lambda x, i: F.when(F.array_contains("known", x), i)), lambda i: i.isNotNull())
+    return (texts.join(pairs, texts["id"].eqNullSafe(pairs["doc_id"])).join(known, "item_id")
+            .select("doc_id", "item_id", "n", F.explode(begins).alias("start")))
 
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
-    ``text``. A-Z match in either case. Windows of the item's length in words
-    count as holding it from a weighted Jaccard similarity of ``similarity``
-    on; items under five words are one shingle and must match whole.
 
-    Empty and NULL texts hold nothing and are held by nothing. Rows
-    that share an id, or have none, are taken as parts of one document.
-    """
-    items = (benchmark.select("item_id", word_hashes("text").alias("hashes"))
-             .withColumn("n", F.size("hashes")).where("n > 0").dropDuplicates(["item_id", "hashes"]))
-    windows = store(candidate_windows(docs, items, similarity, broadcast_rows), "leak-windows")
+def score_windows(docs: DataFrame, items: DataFrame, windows: DataFrame, similarity: float) -> DataFrame:
+    """``(doc_id, item_id, start, similarity)``: the best of the ``windows`` of each document and item, if it is similar enough."""
     wanted = windows.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "n", "start")).alias("wanted"))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     cut = (texts.join(wanted, texts["id"].eqNullSafe(wanted["doc_id"]))
            .select("doc_id", "wanted", word_hashes("text").alias("all"))
            .select("doc_id", "all", F.explode("wanted").alias("w"))
-           .select("doc_id", "w.item_id", "w.start", F.expr("slice(all, w.start + 1, w.n)").alias("hashes"))
+           .select("doc_id", "all", "w.item_id", "w.n", F.expr("least(w.start, greatest(size(all) - w.n, 0))").alias("start"))  # none passes the end
+           .select("doc_id", "item_id", "start", F.expr("slice(all, start + 1, n)").alias("hashes"))
            .where(F.size("hashes") > 0).dropDuplicates()
            .withColumn("window", F.xxhash64("doc_id", "start", "hashes")))
     cut = store(cut, "cut-windows")
@@ -83,6 +84,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75,
             .select("doc_id", "item_id", "best.start", "best.similarity"))
 
 
+def short_items(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The same rows for items of under five words, which must occur word for word; the first place counts."""
+    phrases = items.where(F.col("n") < SHINGLE).select("item_id", "n", F.xxhash64("hashes").alias("phrase"))
+
+    def runs(h: Column, n: int) -> Column:
+        places = F.when(F.size(h) >= n, F.sequence(F.lit(0), F.size(h) - n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.struct(F.lit(n).alias("n"), i.alias("start"), F.xxhash64(F.slice(h, i + 1, n)).alias("phrase")))
+
+    found = docs.select("doc_id", F.explode(let(word_hashes("text"), lambda h: F.concat(*[runs(h, n) for n in lengths]))).alias("run")).select("doc_id", "run.*").join(phrases, ["n", "phrase"])
+    return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start")).withColumn("similarity", F.lit(1.0))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75, broadcast_rows: int = 500_000) -> DataFrame:
+    """``(doc_id, item_id, start, similarity)``: each document and item it holds, with its best window.
+
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
+    ``text``. A-Z match in either case. Windows of the item's length in words
+    count as holding it from a weighted Jaccard similarity of ``similarity``
+    on, whatever the order of its parts; a shorter document is one window. Items
+    under five words must occur as they are. Of equally similar windows in line with the item the first is given.
+
+    Empty and NULL texts hold nothing and are held by nothing. Rows
+    that share an id, or have none, are taken as parts of one document.
+    """
+    items = (benchmark.select("item_id", word_hashes("text").alias("hashes"))
+             .withColumn("n", F.size("hashes")).where("n > 0").dropDuplicates(["item_id", "hashes"]))
+    long_items = items.where(F.col("n") >= SHINGLE)
+    windows = store(candidate_windows(docs, long_items, similarity, broadcast_rows), "leak-windows")
+    leaks = store(score_windows(docs, long_items, windows, similarity), "ordered-leaks")
+    pairs = windows.select("doc_id", "item_id", "n").distinct()
+    done = leaks.select(F.col("doc_id").alias("d"), F.col("item_id").alias("i"))
+    open_pairs = pairs.join(done, pairs["doc_id"].eqNullSafe(done["d"]) & pairs["item_id"].eqNullSafe(done["i"]), "left_anti")
+    leaks = leaks.unionByName(score_windows(docs, long_items, unordered_windows(docs, long_items, open_pairs), similarity))
+    lengths = sorted(r.n for r in items.where(F.col("n") < SHINGLE).select("n").distinct().collect())  # at most four
+    return leaks.unionByName(short_items(docs, items, lengths)) if lengths else leaks
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
     key = fresh(docs, "row_key")  # ids may be missing or repeated

@@ -147,6 +147,52 @@ def test_benchmark_item_is_found_with_its_end_replaced(spark):
     assert rows(decontamination.find_leaks(docs, bench)) == {i: (7, 0, 254 / 338) for i in (1, 2)}
 
 
+def test_benchmark_item_is_found_with_its_halves_swapped(spark):
+    item = [f"word{i}" for i in range(100)]
+    other = [f"other{i}" for i in range(300)]
+    text = " ".join(other[:130] + item[50:] + item[:50] + other[130:])
+    docs = spark.createDataFrame([(1, text), (2, " ".join(other + item[:60]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert rows(decontamination.find_leaks(docs, bench)) == {1: (7, 130, 92 / 100)}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "so the Answer is forty two"), (2, "forty answer two"), (3, "forty TWO"), (4, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "forty two"), (8, "answer is forty two"), (9, "")], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.find_leaks(docs, bench).collect()} == {(1, 7, 4, 1.0), (1, 8, 2, 1.0), (3, 7, 0, 1.0)}
+
+
+def test_leaks_match_a_search_of_all_windows(spark):
+    # Texts made up of few words, so that items share shingles with documents in many places.
+    rng = random.Random(21)
+    word = lambda: rng.choice("abcdefghijklmnopqrst")
+    bench = [(i, [word() for _ in range(rng.choice([3, 8, 16, 30]))]) for i in range(12)]
+    texts = []
+    for d in range(80):
+        text = [word() for _ in range(rng.randint(0, 60))]
+        piece = list(rng.choice(bench)[1])
+        cut = rng.randrange(len(piece))
+        piece = piece[cut:] + piece[:cut] if d % 3 == 0 else piece
+        if d % 4 == 0:
+            piece[rng.randrange(len(piece))] = "new"
+        texts.append((d, text[:20] + piece + text[20:]))
+
+    def shingles(w):
+        return Counter(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4)))
+
+    want = set()
+    for d, w in texts:
+        for i, item in bench:
+            a, n = shingles(item), len(item)
+            for k in range(len(w)):
+                b = shingles(w[k:k + n])
+                if n < 5 and w[k:k + n] == item or n >= 5 and 100 * (a & b).total() >= 75 * (a | b).total():
+                    want.add((d, i))
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in texts], "doc_id long, text string").repartition(3)
+    got = decontamination.find_leaks(docs, spark.createDataFrame([(i, " ".join(w)) for i, w in bench], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
 def test_document_shorter_than_the_item_is_found(spark):
     item = [f"word{i}" for i in range(40)]
     docs = spark.createDataFrame([(1, " ".join(item[:33])), (2, " ".join(item[:29]))], "doc_id long, text string")
