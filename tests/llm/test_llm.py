@@ -184,7 +184,7 @@ def test_leaks_match_a_search_of_all_windows(spark):
     for d, w in texts:
         for i, item in bench:
             a, n = shingles(item), len(item)
-            for k in range(len(w)):
+            for k in range(max(1, len(w) - n + 1)):
                 b = shingles(w[k:k + n])
                 if n < 5 and w[k:k + n] == item or n >= 5 and 100 * (a & b).total() >= 75 * (a | b).total():
                     want.add((d, i))
