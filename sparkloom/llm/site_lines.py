@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkloom.llm.common import fresh, text_or_empty
+from sparkloom.llm.common import fresh, store, text_or_empty
 from sparkloom.llm.host_reputation import url_host
 from sparkloom.sources.tables import read_table
 
@@ -58,6 +58,6 @@ def drop_site_lines(pages: DataFrame, host: Column, lines: Column, max_ratio: fl
 
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text without the lines its site repeats."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    return (drop_site_lines(pages, url_host("url"), html_lines("html"))
-            .select("page_id", "host", "n_lines", "n_removed", "text"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", url_host("url").alias("site"), html_lines("html").alias("lines"))
+    pages = store(pages, "page-lines")  # the lines are read twice, the HTML once
+    return drop_site_lines(pages, F.col("site"), F.col("lines")).select("page_id", "host", "n_lines", "n_removed", "text")
