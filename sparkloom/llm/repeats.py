@@ -6,8 +6,8 @@ windows meet at equal anchors wherever they stand. Neighbouring windows with
 one anchor form a run. Only runs whose anchor occurs again are looked at, each
 distinct one once, however often it is copied. Where runs with one anchor
 differ, they are dealt to shards by anchor, and a suffix structure finds the
-windows they share. An anchor whose runs would overfill a shard is split
-further: its windows are dealt by their whole content and counted.
+windows they share. Where an anchor's runs would overfill a shard, they are cut
+into parts and dealt by longer stretches that their windows must have in common.
 """
 
 from __future__ import annotations
@@ -15,14 +15,22 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkloom.llm.common import store, text_or_empty
+from sparkloom.llm.common import arrow_portions, store, text_or_empty
+
+PORTION = 1 << 22  # bytes of text that a task turns into rows at once
+_RUN = "anchor long, content long, times long, doc long, n int, lo int, symbols binary"
+_PART = _RUN + ", core long, part long"
+_SEARCHED = ("content", "times", "doc", "n", "lo", "symbols")
 
 _FACTORS = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                                        0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
@@ -36,9 +44,8 @@ class Alphabet:
     gram: int  # symbols hashed for an anchor
     of_bytes: bool
 
-    def pieces(self, text: str | None):
-        data = (text or "").encode("utf-8", "surrogatepass")
-        return data if self.of_bytes else data.split()
+    def pieces(self, text: bytes):
+        return text if self.of_bytes else text.split()
 
     def symbols(self, pieces) -> np.ndarray:
         if self.of_bytes:
@@ -63,19 +70,6 @@ def gram_hashes(s: np.ndarray, gram: int) -> np.ndarray:
     return out * _FACTORS[0]
 
 
-def window_hashes(s: np.ndarray, window: int) -> np.ndarray:
-    """A hash of the ``window`` symbols from each place on."""
-    def mixed(x: np.ndarray) -> np.ndarray:
-        x = (x ^ (x >> np.uint64(32))) * _FACTORS[2]
-        return x ^ (x >> np.uint64(29))
-
-    h, span, n = mixed(s.astype(np.uint64) + _FACTORS[3]), 1, len(s) - window + 1
-    while 2 * span <= window:
-        h = mixed(h[:-span] * _FACTORS[0] + h[span:] * _FACTORS[1])
-        span *= 2
-    return mixed(h[:n] * _FACTORS[0] + h[window - span:window - span + n] * _FACTORS[1]).astype(np.int64)
-
-
 def runs_of(s: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, counts, anchors)`` of the runs of windows of ``s``."""
     windows = len(s) - window + 1
@@ -94,51 +88,111 @@ def runs_of(s: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarr
     return starts, np.diff(np.append(starts, windows)), g[at].astype(np.int64)
 
 
+def _texts(b: pa.RecordBatch) -> list[bytes]:
+    return b.column("text").cast(pa.binary()).to_pylist()
+
+
+def _digests(parts: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(parts)).astype(np.int64)
+
+
 def _find_runs(kind: Alphabet):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for key, doc, text in zip(b["row_key"], b["doc"], b["text"]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in arrow_portions(batches, PORTION):
+            found, sizes, content = [], [], []
+            for text in _texts(b):
                 s = kind.symbols(kind.pieces(text))
-                starts, counts, anchors = runs_of(s, kind.window, kind.gram)
-                if len(starts):
-                    data, size = s.tobytes(), s.itemsize
-                    content = [xxhash.xxh3_64_intdigest(data[a * size:(a + n + kind.window - 1) * size]) for a, n in zip(starts, counts)]
-                    yield pd.DataFrame({"row_key": key, "doc": doc, "start": starts, "n": counts, "anchor": anchors,
-                                        "content": np.array(content, np.uint64).astype(np.int64)})
+                runs = runs_of(s, kind.window, kind.gram)
+                found.append(runs)
+                sizes.append(len(runs[0]))
+                data, wide = s.tobytes(), s.itemsize
+                ends = (runs[0] + runs[1] + (kind.window - 1)) * wide
+                content += [data[i:j] for i, j in zip((runs[0] * wide).tolist(), ends.tolist())]
+            of = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            start, n, anchor = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [b.column("row_key").take(of), b.column("doc").take(of), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)),
+                 pa.array(anchor), pa.array(_digests(content))], ["row_key", "doc", "start", "n", "anchor", "content"])
 
     return run
 
 
 def _cut_runs(kind: Alphabet):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for text, wanted in zip(b["text"], b["wanted"]):
+    """The symbols of each text's wanted runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in arrow_portions(batches, PORTION):
+            wanted = b.column("wanted")
+            runs = wanted.flatten()
+            column = dict(zip((f.name for f in runs.type), runs.flatten()))
+            start = column["start"].to_numpy().astype(np.int64)
+            end = start + column["n"].to_numpy() + kind.window - 1
+            stops = np.cumsum(wanted.value_lengths().to_numpy()).tolist()
+            symbols, at = [], 0
+            for text, stop in zip(_texts(b), stops):
                 s = kind.symbols(kind.pieces(text))
-                yield pd.DataFrame([(w["anchor"], w["content"], w["times"], w["doc"], w["n"], s[w["start"]:w["start"] + w["n"] + kind.window - 1].tobytes())
-                                    for w in wanted], columns=["anchor", "content", "times", "doc", "n", "symbols"])
+                data, wide = s.tobytes(), s.itemsize
+                symbols += [data[i:j] for i, j in zip((start[at:stop] * wide).tolist(), (end[at:stop] * wide).tolist())]
+                at = stop
+            names = ["crowded", "anchor", "content", "times", "doc", "n"]
+            yield pa.RecordBatch.from_arrays([*[column[c] for c in names], pa.array(np.zeros(len(start), np.int32)), pa.array(symbols, pa.binary())],
+                                             [*names, "lo", "symbols"])
 
     return run
 
 
-def _hash_runs(kind: Alphabet):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split_runs(kind: Alphabet, width: int):
+    """Cut runs where the distance from a window's start to its anchor passes a multiple of ``width``.
+
+    Windows of one part have some symbols in common, the part's core. Equal
+    windows are as far from their anchors and so have equal cores.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for text, wanted in zip(b["text"], b["wanted"]):
-                s = kind.symbols(kind.pieces(text))
-                yield pd.DataFrame([(w["content"], w["times"], w["doc"], window_hashes(s[w["start"]:w["start"] + w["n"] + kind.window - 1], kind.window))
-                                    for w in wanted], columns=["content", "times", "doc", "windows"])
+            of, lo, n, core, symbols = [], [], [], [], []
+            rows = zip(b.column("symbols").to_pylist(), b.column("anchor").to_pylist(), b.column("lo").to_pylist(), b.column("n").to_pylist())
+            for row, (data, anchor, first, windows) in enumerate(rows):
+                s = np.frombuffer(data, np.uint8 if kind.of_bytes else np.uint64)
+                wide = s.itemsize
+                far = int(np.argmax(gram_hashes(s, kind.gram).astype(np.int64) == anchor))  # from the first window to the anchor
+                for part in range((far - windows + 1) // width, far // width + 1):
+                    near, most = part * width, min((part + 1) * width - 1, kind.window - kind.gram)
+                    i, j = max(0, far - most), min(windows - 1, far - near)
+                    of.append(row)
+                    lo.append(first + i)
+                    n.append(j - i + 1)
+                    core.append(b"%d " % part + data[(far - near) * wide:(far - most + kind.window) * wide])
+                    symbols.append(data[i * wide:(j + kind.window) * wide])
+            at = pa.array(of, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*[b.column(c).take(at) for c in ("anchor", "content", "times", "doc")], pa.array(n, pa.int32()), pa.array(lo, pa.int32()),
+                 pa.array(symbols, pa.binary()), pa.array(_digests(core)), pa.array(_digests(symbols))],
+                ["anchor", "content", "times", "doc", "n", "lo", "symbols", "core", "part"])
 
     return run
 
 
-def _count_windows(cut: DataFrame) -> DataFrame:
-    """The same stretches as ``_search_shard`` finds, by counting equal windows wherever they are."""
-    windows = store(cut.select("content", "times", "doc", F.posexplode("windows").alias("at", "window")), "crowded-windows")
-    again = windows.groupBy("window").agg(F.sum("times").alias("k"), F.min("doc").alias("first")).where("k > 1").select("window", "first")
-    # Neighbours with one first document are one stretch: their place less their rank among those of that document is equal.
-    rank = F.row_number().over(Window.partitionBy("content", "first").orderBy("at"))  # a run has fewer windows than a window has symbols
-    return (windows.join(again, "window").withColumn("stretch", F.col("at") - rank).groupBy("content", "first", "stretch")
-            .agg(F.min("at").cast("long").alias("lo"), F.max("at").cast("long").alias("hi")).select("content", "lo", "hi", "first"))
+def _split_crowded(runs: DataFrame, kind: Alphabet, shard_symbols: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Split the runs of crowded anchors until those with one core fit a shard or are all equal.
+
+    Returns the parts to search, by core, and the repeated stretches already
+    known. A passage in many texts leaves only the parts at its two ends to be
+    split again, so the rows follow the number of runs, not of windows. Parts
+    of one window are equal when their cores are.
+    """
+    search, known, width = [], [], kind.window - kind.gram + 1
+    while width > 1 and not runs.isEmpty():
+        width = -(-width // 4)
+        parts = store(runs.mapInArrow(_split_runs(kind, width), _PART), "run-parts")
+        cores = parts.groupBy("core").agg(F.sum("times").alias("k"), F.min("doc").alias("first"), (F.min("part") != F.max("part")).alias("mixed"),
+                                          F.sum(F.col("n") + kind.window - 1).alias("symbols_in_all")).where("k > 1")
+        parts = store(parts.join(cores, "core"), "repeated-parts")
+        known.append(parts.where("not mixed").select("content", "lo", (F.col("lo") + F.col("n") - 1).alias("hi"), "first"))
+        fits = F.col("symbols_in_all") <= shard_symbols
+        search.append(parts.where(F.col("mixed") & fits).select(F.col("core").alias("anchor"), *_SEARCHED))
+        runs = parts.where(F.col("mixed") & ~fits)
+    return search, known
 
 
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
@@ -164,28 +218,34 @@ def _search_shard(kind: Alphabet, classes: Search):
         last = np.append(new[1:], len(of)) - 1
         found = times[new] > 1
         new, last = new[found], last[found]
-        return pd.DataFrame({"content": rows["content"].to_numpy(np.int64)[of[new]], "lo": offset[new], "hi": offset[last], "first": first[new]})
+        base = rows["lo"].to_numpy(np.int64)[of[new]]
+        return pd.DataFrame({"content": rows["content"].to_numpy(np.int64)[of[new]], "lo": base + offset[new], "hi": base + offset[last],
+                             "first": first[new]})
 
     return run
 
 
-def _rewrite(kind: Alphabet):
+def _rewrite(kind: Alphabet, with_text: bool):
     """Digest of each text after its repeated windows are taken out."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for doc, text, spans in zip(b["doc_id"], b["text"], b["spans"]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in arrow_portions(batches, PORTION):
+            spans = b.column("spans")
+            lo, hi = (x.to_numpy() for x in spans.flatten().flatten())
+            stops = np.cumsum(pc.fill_null(spans.value_lengths(), 0).to_numpy()).tolist()
+            out, at = [], 0
+            for text, stop in zip(_texts(b), stops):
                 pieces = kind.pieces(text)
                 edge = np.zeros(len(pieces) + 1, np.int64)
-                if spans is not None and len(spans):
-                    np.add.at(edge, [x["lo"] for x in spans], 1)
-                    np.add.at(edge, [x["hi"] for x in spans], -1)
+                np.add.at(edge, lo[at:stop], 1)
+                np.add.at(edge, hi[at:stop], -1)
                 gone = np.cumsum(edge)[:-1] > 0
                 kept = kind.joined(pieces, ~gone)
                 cuts = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
-                out.append((doc, len(pieces), int(gone.sum()), cuts, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
-            yield pd.DataFrame(out, columns=["doc_id", "n_symbols", "n_removed", "n_spans", "kept_sha256", "kept"]).astype({"doc_id": "Int64"})
+                out.append((len(pieces), int(gone.sum()), cuts, hashlib.sha256(kept).hexdigest(), *[kept.decode("utf-8", "replace")] * with_text))
+                at = stop
+            names = ["n_symbols", "n_removed", "n_spans", "kept_sha256", *["kept"] * with_text]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), *map(pa.array, zip(*out))], ["doc_id", *names])
 
     return run
 
@@ -206,8 +266,8 @@ def remove_repeats(docs: DataFrame, kind: Alphabet, classes: Search, keep_first:
     """
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), text_or_empty("text").alias("text"))
-    runs = store(docs.select("row_key", "doc", "text").mapInPandas(
-        _find_runs(kind), "row_key long, doc long, start long, n long, anchor long, content long"), "window-runs")
+    runs = store(docs.select("row_key", "doc", "text").mapInArrow(
+        _find_runs(kind), "row_key long, doc long, start int, n int, anchor long, content long"), "window-runs")
     # Copies are counted before anchors are looked at, so a passage in a third of all texts is one row there.
     distinct = store(runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "row_key", "start", "n")).alias("at"))
                      .select("anchor", "content", "times", "at.*"), "distinct-runs")
@@ -215,25 +275,20 @@ def remove_repeats(docs: DataFrame, kind: Alphabet, classes: Search, keep_first:
     anchors = (distinct.groupBy("anchor").agg(F.sum("times").alias("k"), (F.count(F.lit(1)) > 1).alias("mixed"), symbols.alias("symbols"))
                .where("k > 1").select("anchor", "mixed", (F.col("mixed") & (F.col("symbols") > shard_symbols)).alias("crowded")))
     distinct = store(distinct.join(anchors, "anchor"), "repeated-anchors")
-    wanted = distinct.where("mixed and not crowded")
-    total = wanted.agg(F.coalesce(symbols, F.lit(0))).first()[0]
-
-    def texts_of(some: DataFrame) -> DataFrame:
-        by_doc = some.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "content", "times", "doc", "n", "start")).alias("wanted"))
-        return docs.select("row_key", "text").dropDuplicates(["row_key"]).join(by_doc, "row_key").select("text", "wanted")
-
-    cut = texts_of(wanted).mapInPandas(_cut_runs(kind), "anchor long, content long, times long, doc long, n long, symbols binary")
-    found = store(cut.groupBy(F.pmod("anchor", F.lit(total // shard_symbols + 1))).applyInPandas(
+    wanted = distinct.where("mixed").groupBy("row_key").agg(
+        F.collect_list(F.struct("crowded", "anchor", "content", "times", "doc", "n", "start")).alias("wanted"))
+    cut = store(docs.select("row_key", "text").dropDuplicates(["row_key"]).join(wanted, "row_key").select("text", "wanted")
+                .mapInArrow(_cut_runs(kind), "crowded boolean, " + _RUN), "cut-runs")
+    split, known = _split_crowded(cut.where("crowded").drop("crowded"), kind, shard_symbols)
+    search = reduce(DataFrame.unionByName, split, cut.where("not crowded").select("anchor", *_SEARCHED))
+    total = search.agg(F.coalesce(symbols, F.lit(0))).first()[0]
+    found = store(search.groupBy(F.pmod("anchor", F.lit(total // shard_symbols + 1))).applyInPandas(
         _search_shard(kind, classes), "content long, lo long, hi long, first long"), "repeated-windows")
-    crowded = distinct.where("crowded")
-    if not crowded.isEmpty():
-        found = found.unionByName(_count_windows(texts_of(crowded).mapInPandas(_hash_runs(kind), "content long, times long, doc long, windows array<long>")))
     # Runs that all have one content share no window with any other: each of their windows occurs as often as they do.
-    found = found.unionByName(distinct.where("not mixed").select("content", F.lit(0).cast("long").alias("lo"), (F.col("n") - 1).alias("hi"),
-                                                                 F.col("doc").alias("first")))
+    known.append(distinct.where("not mixed").select("content", F.lit(0).alias("lo"), (F.col("n") - 1).alias("hi"), F.col("doc").alias("first")))
+    found = reduce(DataFrame.unionByName, known, found)
     spans = (runs.join(found, "content").where(F.col("first") < F.col("doc") if keep_first else F.lit(True))
              .groupBy("row_key").agg(F.collect_set(F.struct(
                  (F.col("start") + F.col("lo")).alias("lo"), (F.col("start") + F.col("hi") + kind.window).alias("hi"))).alias("spans")))
-    out = docs.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInPandas(
-        _rewrite(kind), "doc_id long, n_symbols long, n_removed long, n_spans long, kept_sha256 string, kept string")
-    return out if with_text else out.drop("kept")
+    return docs.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
+        _rewrite(kind, with_text), "doc_id long, n_symbols long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * with_text)
