@@ -8,6 +8,7 @@ searching; the rows themselves are exchanged once, into their final places.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,8 +79,8 @@ def find_splitters(keyed: DataFrame, pieces: int, share: float, tolerance: float
         order = sorted(probes)
         under = np.cumsum(bytes_between(keyed, order)[0])  # under[k]: bytes of keys below order[k]
         for i in still:
-            k = min(max(int(np.searchsorted(under[:-1], goals[i], side="right")) - 1, order.index(lows[i])),
-                    order.index(highs[i]) - 1)
+            k = min(max(int(np.searchsorted(under[:-1], goals[i], side="right")) - 1, bisect_left(order, lows[i])),
+                    bisect_left(order, highs[i]) - 1)
             lows[i], highs[i], below[i], upto[i] = order[k], order[k + 1], int(under[k]), int(under[k + 1])
     return [lo if goal - b <= u - goal else hi for lo, hi, b, u, goal in zip(lows, highs, below, upto, goals)]
 
@@ -98,7 +99,7 @@ def shard_by_bytes(rows: DataFrame, text_hash: Column, ident: Column, size: Colu
     A shard is exchanged as several pieces of about ``rows_per_piece`` rows,
     so neither it nor a hot text is ever one task's work.
     """
-    key = fresh(rows, "_key")
+    key, piece, at, place = (fresh(rows, n) for n in ("_key", "_piece", "_at", "_place"))
     keyed = store(rows.select(sort_key(text_hash, ident).alias("key"), size.cast("bigint").alias("size")), "shard-keys")
     n, total = keyed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     share = total / shards
@@ -113,21 +114,21 @@ def shard_by_bytes(rows: DataFrame, text_hash: Column, ident: Column, size: Colu
     before = np.concatenate([[0], np.cumsum(counts)[:-1]])
     first = np.array([before[np.searchsorted(shard, s)] for s in shard])
     places = rows.sparkSession.createDataFrame(
-        [(int(p), int(s), int(b)) for p, (s, b) in enumerate(zip(shard, before - first))],
-        "_piece int, _shard int, _before long")
+        [(int(p), (int(s), int(b))) for p, (s, b) in enumerate(zip(shard, before - first))],
+        f"{piece} int, {place} struct<shard:int,before:long>")
     bounds = np.array(edges, np.int64)
 
     @F.pandas_udf("int")
     def piece_of(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, keys.to_numpy(), side="right").astype("int32"))
 
-    order = Window.partitionBy("_piece").orderBy(key, ident)
-    placed = (rows.withColumn(key, sort_key(text_hash, ident)).withColumn("_piece", piece_of(key))
-              .withColumn("_at", F.row_number().over(order)))
+    order = Window.partitionBy(piece).orderBy(key, ident)
+    placed = (rows.withColumn(key, sort_key(text_hash, ident)).withColumn(piece, piece_of(key))
+              .withColumn(at, F.row_number().over(order)))
     # places has one row for each piece: rows / rows_per_piece + shards in all.
-    return (placed.join(F.broadcast(places), "_piece")
-            .withColumns({"shard": F.col("_shard"), "slot": F.col("_before") + F.col("_at") - 1})
-            .drop(key, "_piece", "_at", "_shard", "_before"))
+    return (placed.join(F.broadcast(places), piece)
+            .withColumns({"shard": F.col(place)["shard"], "slot": F.col(place)["before"] + F.col(at) - 1})
+            .drop(key, piece, at, place))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

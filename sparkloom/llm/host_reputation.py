@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkloom.llm.common import ascii_lower
+from sparkloom.llm.common import ascii_lower, store
+from sparkloom.llm.html import html_lines
+from sparkloom.llm.quality_rules import judge_documents, text_stats
 from sparkloom.sources.tables import read_table
 
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -130,8 +132,23 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
                     "good_rate", "upper_bound"))
 
 
+def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(page_id, good)`` for every page: 1 where its own text passes the quality rules.
+
+    The rules are learned from the documents that ``labels`` names; without
+    any, only their fixed limits apply. A page without text is bad.
+    """
+    known = docs.join(labels.where("quality is not null").select("doc_id").distinct(), "doc_id", "left_semi")
+    text = F.array_join(html_lines("html"), "\n")
+    # A page has no document's id, so it is judged but teaches nothing.
+    measured = (known.select("doc_id", F.lit(None).cast("bigint").alias("page_id"), F.lit(False).alias("is_page"), text_stats("text").alias("stats"))
+                .unionByName(pages.select(F.lit(None).cast("bigint").alias("doc_id"), "page_id", F.lit(True).alias("is_page"),
+                                          text_stats(text).alias("stats"))))
+    judged = judge_documents(store(measured, "measured-pages"), labels)
+    return judged.where("is_page").select("page_id", F.col("kept").cast("int").alias("good"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's url; a page is good when its text is labelled good and not toxic."""
-    labels = read_table(spark, data_dir, "labels")
-    good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1).when(F.col("quality").isNotNull(), 0)
-    return judge_urls(read_table(spark, data_dir, "pages"), labels.select(F.col("doc_id").alias("page_id"), good.alias("good")))
+    """Allow or block every page's url by the rules, else by how good the texts of its host are."""
+    docs, labels, pages = (read_table(spark, data_dir, name) for name in ("documents", "labels", "pages"))
+    return judge_urls(pages, page_outcomes(pages, docs, labels))

@@ -229,8 +229,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 def keep_first(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest id stays."""
-    dropped = near_duplicates(docs, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_copy"), "left_anti")
+    dropped = near_duplicates(docs, percent).where("doc_id <> component_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

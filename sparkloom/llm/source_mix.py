@@ -131,26 +131,29 @@ def mix_sources(rows: DataFrame, source: Column, ident: Column, size: Column, we
              for i in range(len(names))]
     quotas = split_quotas([len(u) for u in units], shards, seed)
     rng = np.random.Generator(np.random.PCG64(seed + 1))
-    plan = []
+    dealt_blocks = []
     for i, s in enumerate(names):
         dealt = dict(zip([units[i][k] for k in rng.permutation(len(units[i]))], np.repeat(np.arange(shards), quotas[:, i]).tolist()))
-        plan += [(s, b, float(sizes[s]), float(goals[s]), ends[i], [dealt[t, b] for t in range(whole[i])], dealt.get((whole[i], b)))
-                 for b in range(BLOCKS)]
-    src, rk, blk = (fresh(rows, n) for n in ("_source", "_rank", "_block"))
-    table = spark.createDataFrame(plan, f"{src} string, {blk} int, _size double, _goal double, _end long, _turns array<int>, _part int")
-    out = rows.withColumns({rk: rank, src + "of": source}).withColumn(blk + "of", F.expr(f"cast({rk} div {width} as int)"))
+        dealt_blocks += [(s, b, (sizes[s], float(goals[s]), ends[i], [dealt[t, b] for t in range(whole[i])], dealt.get((whole[i], b))))
+                         for b in range(BLOCKS)]
+    of, rk, at, src, blk, plan = (fresh(rows, n) for n in ("_of", "_rank", "_at", "_source", "_block", "_plan"))
+    table = spark.createDataFrame(
+        dealt_blocks, f"{src} string, {blk} int, {plan} struct<size:long,goal:double,end:long,turns:array<int>,part:int>")
+    out = rows.withColumns({rk: rank, of: source}).withColumn(at, F.expr(f"cast({rk} div {width} as int)"))
     # The plan has 256 short rows for each source.
-    out = out.join(F.broadcast(table), out[src + "of"].eqNullSafe(table[src]) & (out[blk + "of"] == table[blk]))
-    copies = F.when(F.col(rk) < F.col("_end"), F.concat("_turns", F.array("_part"))).otherwise(F.col("_turns"))
-    return (out.withColumns({"source_size": F.col("_size").cast("bigint"), "target": F.col("_goal"), "mix_shards": copies})
-            .drop(rk, src, src + "of", blk, blk + "of", "_size", "_goal", "_end", "_turns", "_part"))
+    out = out.join(F.broadcast(table), out[of].eqNullSafe(table[src]) & (out[at] == table[blk]))
+    p = F.col(plan)
+    copies = F.when(F.col(rk) < p["end"], F.concat(p["turns"], F.array(p["part"]))).otherwise(p["turns"])
+    return (out.withColumns({"source_size": p["size"], "target": p["goal"], "mix_shards": copies})
+            .drop(of, rk, at, src, blk, plan))
 
 
 def draw(mixed: DataFrame, ident: Column, seed: int = 17) -> DataFrame:
     """One row for each copy the mix takes, with ``mix_shard`` and ``mix_order``, a random
     place inside the shard: sort by it when a shard is written."""
-    out = mixed.select("*", F.posexplode("mix_shards").alias("_turn", "mix_shard"))
-    return out.withColumn("mix_order", F.xxhash64(F.lit(seed + 2), "_turn", ident)).drop("_turn", "mix_shards")
+    turn = fresh(mixed, "_turn")
+    out = mixed.select("*", F.posexplode("mix_shards").alias(turn, "mix_shard"))
+    return out.withColumn("mix_order", F.xxhash64(F.lit(seed + 2), turn, ident)).drop(turn, "mix_shards")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -247,6 +247,45 @@ def test_site_lines_and_rules(spark):
     assert verdict[1] == ("a.example.org", "example.org/en/1", "block") and verdict[2][1:] == ("org/", "allow")
 
 
+def test_a_host_is_blocked_on_the_texts_of_its_pages(spark):
+    # Made-up pages: one host of good prose, one of symbols, one page of symbols on a host nobody knows.
+    rng = random.Random(9)
+    prose = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 8))) for _ in range(60))
+    junk = lambda: prose().replace(" ", " # ")
+    docs = spark.createDataFrame([(i, junk() if i % 2 else prose()) for i in range(80)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(80)] + [(3, None), (None, 0)], "doc_id long, quality int")
+    hosts = ["http://good.net/a"] * 20 + ["http://bad.info/a"] * 20 + ["http://new.dev/a", None]
+    pages = spark.createDataFrame([(i, url, f"<p>{junk() if 20 <= i else prose()}</p>") for i, url in enumerate(hosts)],
+                                  "page_id long, url string, html string")
+    outcomes = host_reputation.page_outcomes(pages, docs, labels)
+    assert {i: r[0] for i, r in rows(outcomes).items()} == {i: int(i < 20) for i in range(42)}
+    got = rows(host_reputation.judge_urls(pages, outcomes).select("page_id", "rule", "verdict"))
+    assert {got[i] for i in range(20)} == {(None, "allow")} and {got[i] for i in range(20, 40)} == {(None, "block")}
+    assert len(got) == 42
+
+
+def test_columns_with_clashing_names_stay(docs, texts):
+    names = ["_at", "_piece", "_place", "_key", "_size", "_part", "_plan", "_rank", "_block", "_turn", "_copy"]
+    wide = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
+    sharded = byte_shards.shard_by_bytes(wide, F.xxhash64("text"), F.col("doc_id"), size, shards=3)
+    mixed = source_mix.mix_sources(wide, F.col("source"), F.col("doc_id"), count_words("text"))
+    for out in (sharded, mixed, source_mix.draw(mixed, F.col("doc_id")), shingle_join.keep_first(wide)):
+        assert set(wide.columns) <= set(out.columns)
+        assert all(r[n] == f"{n}{r.doc_id}" for r in out.collect() for n in names)
+    assert sharded.count() == mixed.count() == len(texts)
+
+
+def test_mix_and_shards_come_near_their_targets(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, "aaab"), F.lit("c")), (F.col("id") % 5 + 1).cast("int"))
+                                    .alias("source"), (F.col("id") % 90 + 1).alias("size"))
+    mixed = source_mix.mix_sources(docs, F.col("source"), F.col("doc_id"), F.col("size"))
+    for r in mixed.groupBy("source").agg(F.sum(F.size("mix_shards") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 90  # one document
+    shards = byte_shards.shard_by_bytes(docs, F.xxhash64("doc_id"), F.col("doc_id"), F.col("size"), shards=4).groupBy("shard").agg(F.sum("size").alias("n"))
+    assert all(abs(r.n / (3000 * 45.4 / 4) - 1) < 0.02 for r in shards.collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert shingle_join.near_duplicates(none).count() == 0
