@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkloom.llm.common import ascii_lower, store
+from sparkloom.llm.common import ascii_lower, let, store
 from sparkloom.llm.html import html_lines
 from sparkloom.llm.quality_rules import judge_documents, text_stats
 from sparkloom.sources.tables import read_table
@@ -143,7 +143,7 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     # A page has no document's id, so it is judged but teaches nothing.
     measured = (known.select("doc_id", F.lit(None).cast("bigint").alias("page_id"), F.lit(False).alias("is_page"), text_stats("text").alias("stats"))
                 .unionByName(pages.select(F.lit(None).cast("bigint").alias("doc_id"), "page_id", F.lit(True).alias("is_page"),
-                                          text_stats(text).alias("stats"))))
+                                          let(text, text_stats).alias("stats"))))
     judged = judge_documents(store(measured, "measured-pages"), labels)
     return judged.where("is_page").select("page_id", F.col("kept").cast("int").alias("good"))
 
