@@ -98,6 +98,7 @@ def host_posteriors(outcomes: DataFrame, max_strength: float = 1000.0) -> DataFr
     """
     hosts = (outcomes.groupBy("host").agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("n"))
              .withColumns({"domain": domain_of("host"), "suffix": suffix_of("host")}))
+    hosts = store(hosts, "host-outcomes")  # every level above reads it several times
     domains = _level(hosts, "domain", "suffix")
     suffixes = _level(domains, "suffix", None)
     overall = suffixes.agg(F.coalesce((F.sum("good") + 0.5) / (F.sum("n") + 1), F.lit(0.5))).scalar()
