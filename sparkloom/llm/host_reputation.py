@@ -139,10 +139,10 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     The rules are learned from the documents that ``labels`` names; without
     any, only their fixed limits apply. A page without text is bad.
     """
-    known = docs.join(labels.where("quality is not null").select("doc_id").distinct(), "doc_id", "left_semi")
     text = F.array_join(html_lines("html"), "\n")
-    # A page has no document's id, so it is judged but teaches nothing.
-    measured = (known.select("doc_id", F.lit(None).cast("bigint").alias("page_id"), F.lit(False).alias("is_page"), text_stats("text").alias("stats"))
+    # A page has no document's id, so it is judged but teaches nothing. All documents are
+    # measured: picking the labelled ones first would shuffle whole texts instead of counts.
+    measured = (docs.select("doc_id", F.lit(None).cast("bigint").alias("page_id"), F.lit(False).alias("is_page"), text_stats("text").alias("stats"))
                 .unionByName(pages.select(F.lit(None).cast("bigint").alias("doc_id"), "page_id", F.lit(True).alias("is_page"),
                                           let(text, text_stats).alias("stats"))))
     judged = judge_documents(store(measured, "measured-pages"), labels)
