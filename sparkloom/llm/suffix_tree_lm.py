@@ -18,6 +18,7 @@ compared with that of a model of single words, which is given beside it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -62,8 +63,23 @@ def _joined(texts: list[list[bytes]]) -> tuple[bytes, np.ndarray]:
     return b"".join(streams), np.cumsum([len(s) for s in streams])
 
 
+class _Ids(dict):
+    """Each word's hash, reckoned when the word is first met."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
 def _word_ids(texts: list[list[bytes]]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for words in texts for w in words), np.uint64).astype(np.int64)
+    return np.fromiter(map(_Ids().__getitem__, chain.from_iterable(texts)), np.uint64)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once. Sorting beats ``np.unique`` here, which hashes them first."""
+    values, first = np.sort(values), np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
 
 
 def _low(letters: int) -> np.uint64:
@@ -159,9 +175,9 @@ def _ask(branches: int):
             texts, held_out = _split(b), b["held_out"].to_numpy(bool)
             stream, ends = _joined(texts)
             sides = []
-            for keys, sizes in ((contexts(stream, ends), np.diff(ends, prepend=0)), (_word_ids(texts).astype(np.uint64), np.array([len(w) for w in texts]))):
+            for keys, sizes in ((contexts(stream, ends), np.diff(ends, prepend=0)), (_word_ids(texts), np.array([len(w) for w in texts]))):
                 learned = np.unique(keys[np.repeat(~held_out, sizes)], return_counts=True)
-                every = np.unique(keys)
+                every = _distinct(keys)
                 n = np.zeros(len(every), np.uint32)
                 n[np.searchsorted(every, learned[0])] = learned[1]
                 order, cuts = _dealt(every, _branch(every, branches) if not sides else every % np.uint64(branches), branches)
@@ -220,7 +236,7 @@ def _score(branches: int, ends_learned: int):
         score = np.add.reduceat(each(contexts(stream, ends), "logs", np.float32).astype(float), starts)
         words = [stream[a:b - 1].split() for a, b in zip(starts, ends)]
         sizes = np.array([len(w) for w in words])
-        n, owner = each(_word_ids(words).astype(np.uint64), "counts", np.int64), np.repeat(np.arange(len(words)), sizes)
+        n, owner = each(_word_ids(words), "counts", np.int64), np.repeat(np.arange(len(words)), sizes)
         total, kinds = int(answers["total"].sum()) + ends_learned, int(answers["distinct"].sum()) + (ends_learned > 0)
         base = np.bincount(owner, np.log10(n + 0.1), len(words)) + np.log10(ends_learned + 0.1) - (sizes + 1) * np.log10(total + 0.1 * (kinds + 1))
         return pd.DataFrame({"doc_id": texts["doc_ids"], "held_out": np.frombuffer(texts["held_out"], bool), "n_tokens": sizes + 1,
