@@ -156,8 +156,29 @@ def _count_trunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": keys.astype(np.int64), "n": n})
 
 
+def _near_first(keys: np.ndarray) -> np.ndarray:
+    """Keys with the branch's letters in front: in this order neighbours differ little, so their steps pack well."""
+    far = np.uint64(8 * (NEAR + 1))
+    return (((keys >> np.uint64(8)) & _low(NEAR)) << np.uint64(8 * (DEPTH - NEAR + 1))) | ((keys >> far) << np.uint64(8)) | (keys & _low(1))
+
+
+def _near_last(keys: np.ndarray) -> np.ndarray:
+    """Undo ``_near_first``."""
+    near = np.uint64(8 * (DEPTH - NEAR + 1))
+    return (((keys >> np.uint64(8)) & _low(DEPTH - NEAR)) << np.uint64(8 * (NEAR + 1))) | ((keys >> near) << np.uint64(8)) | (keys & _low(1))
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    return np.diff(keys, prepend=np.uint64(0))
+
+
+def _from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _branch(keys: np.ndarray, branches: int) -> np.ndarray:
-    near = (keys >> np.uint64(8)) & _low(NEAR)
+    """The branch of each key that ``_near_first`` gave."""
+    near = keys >> np.uint64(8 * (DEPTH - NEAR + 1))
     return ((near * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(branches)
 
 
@@ -175,7 +196,7 @@ def _ask(branches: int):
             texts, held_out = _split(b), b["held_out"].to_numpy(bool)
             stream, ends = _joined(texts)
             sides = []
-            for keys, sizes in ((contexts(stream, ends), np.diff(ends, prepend=0)), (_word_ids(texts), np.array([len(w) for w in texts]))):
+            for keys, sizes in ((_near_first(contexts(stream, ends)), np.diff(ends, prepend=0)), (_word_ids(texts), np.array([len(w) for w in texts]))):
                 learned = np.unique(keys[np.repeat(~held_out, sizes)], return_counts=True)
                 every = _distinct(keys)
                 n = np.zeros(len(every), np.uint32)
@@ -183,7 +204,7 @@ def _ask(branches: int):
                 order, cuts = _dealt(every, _branch(every, branches) if not sides else every % np.uint64(branches), branches)
                 sides.append((every[order], n[order], cuts))
             portion = xxhash.xxh3_64_intdigest(np.array([TaskContext.get().partitionId(), i]).tobytes()) >> 1  # spreads the texts over the branches
-            rows = [(k, portion, *[_packed(x[cuts[k]:cuts[k + 1]]) for keys, n, cuts in sides for x in (keys, n)], None, None, None, None) for k in range(branches)]
+            rows = [(k, portion, *[_packed(x) for keys, n, cuts in sides for x in (_steps(keys[cuts[k]:cuts[k + 1]]), n[cuts[k]:cuts[k + 1]])], None, None, None, None) for k in range(branches)]
             rows.append((portion % branches, portion, None, None, None, None, _packed(np.frombuffer(stream, np.uint8)), _packed(ends.astype(np.int64)),
                          b["doc_id"].tolist(), held_out.tobytes()))
             yield pd.DataFrame(rows, columns=["branch", "portion", "keys", "n", "words", "word_n", "stream", "ends", "doc_ids", "held_out"])
@@ -203,11 +224,11 @@ def _answer(trunk):
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         asked, texts = rows[rows["keys"].notna()], rows[rows["keys"].isna()]
-        parts = [_unpacked(x, np.uint64) for x in asked["keys"]]
+        parts = [_near_last(_from_steps(x)) for x in asked["keys"]]
         keys, n, at = summed(parts, [_unpacked(x, np.uint32) for x in asked["n"]])
         logs = predict(grow(trunk.value, keys[n > 0], n[n > 0], range(NEAR, DEPTH + 1)), keys).astype(np.float32)[at]
         logs = np.split(logs, np.cumsum([len(x) for x in parts])[:-1])
-        parts = [_unpacked(x, np.uint64) for x in asked["words"]]
+        parts = [_from_steps(x) for x in asked["words"]]
         words, n, at = summed(parts, [_unpacked(x, np.uint32) for x in asked["word_n"]])
         counts = np.split(n.astype(np.int64)[at], np.cumsum([len(x) for x in parts])[:-1])
         distinct, total = int(np.count_nonzero(n)), int(n.sum())
@@ -233,7 +254,7 @@ def _score(branches: int, ends_learned: int):
             found[order] = np.concatenate([_unpacked(x, kind) for x in answers[column]])
             return found[at]
 
-        score = np.add.reduceat(each(contexts(stream, ends), "logs", np.float32).astype(float), starts)
+        score = np.add.reduceat(each(_near_first(contexts(stream, ends)), "logs", np.float32).astype(float), starts)
         words = [stream[a:b - 1].split() for a, b in zip(starts, ends)]
         sizes = np.array([len(w) for w in words])
         n, owner = each(_word_ids(words), "counts", np.int64), np.repeat(np.arange(len(words)), sizes)
