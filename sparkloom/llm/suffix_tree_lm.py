@@ -86,10 +86,10 @@ def _low(letters: int) -> np.uint64:
     return np.uint64((1 << (8 * letters)) - 1)
 
 
-def _packed(numbers: np.ndarray) -> bytes:
+def _packed(numbers: np.ndarray, level: int = 1) -> bytes:
     """Numbers as compressed bytes, the first byte of each, then the second and so on."""
     planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return len(planes).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(planes, asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -205,7 +205,7 @@ def _ask(branches: int):
                 sides.append((every[order], n[order], cuts))
             portion = xxhash.xxh3_64_intdigest(np.array([TaskContext.get().partitionId(), i]).tobytes()) >> 1  # spreads the texts over the branches
             rows = [(k, portion, *[_packed(x) for keys, n, cuts in sides for x in (_steps(keys[cuts[k]:cuts[k + 1]]), n[cuts[k]:cuts[k + 1]])], None, None, None, None) for k in range(branches)]
-            rows.append((portion % branches, portion, None, None, None, None, _packed(np.frombuffer(stream, np.uint8)), _packed(ends.astype(np.int64)),
+            rows.append((portion % branches, portion, None, None, None, None, _packed(np.frombuffer(stream, np.uint8), 9), _packed(ends.astype(np.int64)),
                          b["doc_id"].tolist(), held_out.tobytes()))
             yield pd.DataFrame(rows, columns=["branch", "portion", "keys", "n", "words", "word_n", "stream", "ends", "doc_ids", "held_out"])
 
