@@ -97,6 +97,11 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _rounded(logs: np.ndarray) -> np.ndarray:
+    """Logarithms to 16 binary digits, a relative error under 1e-5: the digits beyond are noise that doesn't pack."""
+    return ((logs.astype(np.float32).view(np.uint32) + np.uint32(128)) & np.uint32(0xFFFFFF00)).view(np.float32)
+
+
 def grow(levels: Levels, keys: np.ndarray, n: np.ndarray, lengths: range, min_count: int = 2, min_bits: float = 0.25, backing: float = 4.0) -> Levels:
     """``levels`` and those of ``lengths``: sorted keys (context, next letter) and their log10 probabilities.
 
@@ -226,7 +231,7 @@ def _answer(trunk):
         asked, texts = rows[rows["keys"].notna()], rows[rows["keys"].isna()]
         parts = [_near_last(_from_steps(x)) for x in asked["keys"]]
         keys, n, at = summed(parts, [_unpacked(x, np.uint32) for x in asked["n"]])
-        logs = predict(grow(trunk.value, keys[n > 0], n[n > 0], range(NEAR, DEPTH + 1)), keys).astype(np.float32)[at]
+        logs = _rounded(predict(grow(trunk.value, keys[n > 0], n[n > 0], range(NEAR, DEPTH + 1)), keys))[at]
         logs = np.split(logs, np.cumsum([len(x) for x in parts])[:-1])
         parts = [_from_steps(x) for x in asked["words"]]
         words, n, at = summed(parts, [_unpacked(x, np.uint32) for x in asked["word_n"]])
@@ -274,6 +279,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` is log10 of the text's probability by single tokens, with
     0.1 added to each count. A NULL text is empty: it has only its end.
     Repeated rows are scored and learned from each; an empty table stays empty.
+    Each letter's logarithm is rounded to 16 binary digits before they are added up.
     """
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        text_or_empty("text").alias("text"))
