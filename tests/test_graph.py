@@ -37,6 +37,23 @@ def test_two_hop_hand_cases(spark):
     assert {r.citer for r in graph.two_hop_citers(chain).where("node = 4").collect()} == {2, 3}
 
 
+def _shuffles_after_pairs(pairs):
+    """Whether pairs are moved, or stored, after they are made from the walked lists."""
+    return "Generate explode(nodes" not in pairs._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+
+
+def _hub(spark):
+    """400 nodes cite node 0, which cites 100 others; each of those cites one more."""
+    return graph.directed_edges(_edges(spark, [(i, 0) for i in range(1000, 1400)] + [(0, i) for i in range(1, 101)]
+                                       + [(i, i + 200) for i in range(1, 101)]))
+
+
+def test_reach_through_a_hub_is_not_shuffled(spark):
+    reach = graph.reach_within(_hub(spark), 3)
+    assert {r.hops: r["count"] for r in reach.groupBy("hops").count().collect()} == {1: 600, 2: 400 * 100 + 100, 3: 400 * 100}
+    assert not _shuffles_after_pairs(reach)
+
+
 def test_triangles_and_coefficient_hand_case(spark):
     und = graph.undirected_edges(_edges(spark, [(1, 2), (2, 3), (3, 1), (3, 4), (2, 1), (4, 4)]))
     r = graph.clustering_coefficient(und).first()
