@@ -67,11 +67,7 @@ def direct_citers(directed: DataFrame) -> DataFrame:
 
 def two_hop_citers(directed: DataFrame) -> DataFrame:
     """``(node, citer)``: distinct nodes reaching ``node`` in one or two edges, itself excluded."""
-    e1, e2 = directed.alias("e1"), directed.alias("e2")
-    two = (e1.join(e2, F.col("e1.dst") == F.col("e2.src"))
-           .select(F.col("e2.dst").alias("node"), F.col("e1.src").alias("citer"))
-           .where(F.col("node") != F.col("citer")))
-    return direct_citers(directed).unionByName(two).distinct()
+    return reach_within(directed, 2).select("node", "citer")
 
 
 def significance(citers: DataFrame) -> DataFrame:

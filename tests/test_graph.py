@@ -54,6 +54,11 @@ def test_reach_through_a_hub_is_not_shuffled(spark):
     assert not _shuffles_after_pairs(reach)
 
 
+def test_two_hop_citers_through_a_hub_are_not_shuffled(spark):
+    citers = graph.two_hop_citers(_hub(spark))
+    assert citers.count() == 600 + 400 * 100 + 100 and not _shuffles_after_pairs(citers)
+
+
 def test_triangles_and_coefficient_hand_case(spark):
     und = graph.undirected_edges(_edges(spark, [(1, 2), (2, 3), (3, 1), (3, 4), (2, 1), (4, 4)]))
     r = graph.clustering_coefficient(und).first()
