@@ -59,6 +59,13 @@ def test_two_hop_citers_through_a_hub_are_not_shuffled(spark):
     assert citers.count() == 600 + 400 * 100 + 100 and not _shuffles_after_pairs(citers)
 
 
+def test_significance_counts_pairs_where_they_are_made(spark):
+    counts = graph.significance(graph.two_hop_citers(_hub(spark)))
+    assert {r.significance for r in counts.where("node between 1 and 100").collect()} == {401}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_count") < plan.index("Generate explode(nodes") and plan[:plan.index("Generate explode(nodes")].count("Exchange") == 1
+
+
 def test_triangles_and_coefficient_hand_case(spark):
     und = graph.undirected_edges(_edges(spark, [(1, 2), (2, 3), (3, 1), (3, 4), (2, 1), (4, 4)]))
     r = graph.clustering_coefficient(und).first()
