@@ -65,9 +65,16 @@ def direct_citers(directed: DataFrame) -> DataFrame:
     return directed.select(F.col("dst").alias("node"), F.col("src").alias("citer"))
 
 
-def two_hop_citers(directed: DataFrame) -> DataFrame:
-    """``(node, citer)``: distinct nodes reaching ``node`` in one or two edges, itself excluded."""
-    return reach_within(directed, 2).select("node", "citer")
+def two_hop_citers(directed: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """``(node, citer)``: distinct nodes reaching ``node`` in one or two edges, itself excluded.
+
+    With ``nodes`` (a column ``node`` of distinct values) only their citers are sought.
+    """
+    if nodes is None:
+        return reach_within(directed, 2).select("node", "citer")
+    near = direct_citers(directed).join(nodes, "node", "left_semi")
+    far = near.join(direct_citers(directed).toDF("citer", "second"), "citer").select("node", F.col("second").alias("citer"))
+    return near.unionByName(far).where(F.col("node") != F.col("citer")).distinct()
 
 
 def significance(citers: DataFrame) -> DataFrame:
@@ -75,6 +82,31 @@ def significance(citers: DataFrame) -> DataFrame:
     return citers.groupBy("node").agg(F.count(F.lit(1)).alias("significance"))
 
 
+def most_significant(directed: DataFrame, k: int = 10) -> DataFrame:
+    """``(node, significance)``: the ``k`` nodes with the most two-hop citers, ties by smaller id.
+
+    All pairs grow with the square of the edges where hubs cite each other, so
+    only nodes that can be among the first ``k`` have their citers listed. A
+    node has at most as many as its citers and theirs add up to. The ``k``
+    nodes with the greatest such sums are counted first; after that, only
+    nodes whose sum comes before the last of these are left to count.
+    """
+    edges = directed.where(F.col("src") != F.col("dst"))
+    cited = edges.groupBy(F.col("dst").alias("src")).agg(F.count(F.lit(1)).alias("n"))
+    most = (edges.join(cited, "src", "left").groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(1 + F.coalesce("n", F.lit(0))).alias("most")))
+    work_dir(directed.sparkSession)
+    most = most.checkpoint()
+    order = [F.col("significance").desc(), F.col("node")]
+    likely = most.orderBy(F.col("most").desc(), "node").limit(k).select("node")
+    found = significance(two_hop_citers(directed, likely)).orderBy(*order).collect()
+    if found:
+        last = found[-1]
+        likely = most.where((F.col("most") > last["significance"])
+                            | ((F.col("most") == last["significance"]) & (F.col("node") <= F.lit(last["node"])))).select("node")
+    return significance(two_hop_citers(directed, likely)).orderBy(*order).limit(k)
+
+
 def reach_within(directed: DataFrame, k: int = 3, citers_per_part: int = 10_000) -> DataFrame:
     """``(node, citer, hops)``: every citer with a path of 1..k edges to
     ``node`` (itself excluded), with the shortest such length.

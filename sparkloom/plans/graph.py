@@ -46,8 +46,7 @@ def two_hop_citers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_significant(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` patents with the most citers within two hops, ties by smaller id."""
-    sig = graph.significance(two_hop_citers(spark, data_dir))
-    return sig.orderBy(F.col("significance").desc(), F.col("node").asc()).limit(k)
+    return graph.most_significant(_directed(spark, data_dir), k)
 
 
 def reach_within_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

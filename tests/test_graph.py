@@ -66,6 +66,24 @@ def test_significance_counts_pairs_where_they_are_made(spark):
     assert plan.index("partial_count") < plan.index("Generate explode(nodes") and plan[:plan.index("Generate explode(nodes")].count("Exchange") == 1
 
 
+def test_ranking_lists_citers_of_likely_nodes_only(spark, monkeypatch):
+    # 300 nodes cite node 1, which cites 100 others: 30,000 pairs. Node 150 has one more citer; the rest tie.
+    e = _edges(spark, [(1000 + i, 1) for i in range(300)] + [(1, 100 + i) for i in range(100)] + [(5000, 150)])
+    want = [(150, 302)] + [(100 + i, 301) for i in range(4)]
+    listed, list_citers = [], graph.two_hop_citers
+
+    def spy(*args):
+        pairs = list_citers(*args)
+        listed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(graph, "two_hop_citers", spy)
+    assert [tuple(r) for r in graph.most_significant(e, 5).collect()] == want
+    assert sum(listed) < 5_000
+    assert graph.most_significant(e.limit(0)).count() == 0
+    assert [tuple(r) for r in graph.most_significant(_edges(spark, [(1, 1), (2, 1), (1, 2), (None, 2), (3, None)])).collect()] == [(1, 1), (2, 1)]
+
+
 def test_triangles_and_coefficient_hand_case(spark):
     und = graph.undirected_edges(_edges(spark, [(1, 2), (2, 3), (3, 1), (3, 4), (2, 1), (4, 4)]))
     r = graph.clustering_coefficient(und).first()
