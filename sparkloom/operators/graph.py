@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -336,38 +337,90 @@ def cited_together(directed: DataFrame, k: int = 10) -> DataFrame:
             .where(F.col("place") <= k).drop("place"))
 
 
-def core_numbers(und: DataFrame, rounds_per_job: int = 4) -> DataFrame:
+def core_numbers(und: DataFrame, links_per_part: int = 1_000_000, rounds_per_job: int = 8) -> DataFrame:
     """``(node, core)``: the greatest k such that the node is in a set whose members each have k neighbours in it.
 
     Starts from the degrees and gives every node the h-index of its neighbours'
     values until nothing changes (Lu et al., "The H-index of a network node",
     2016). Values only fall, so an unchanged total means the end.
+
+    Nodes are dealt into parts, each of which keeps its links as a few arrays. In
+    a round, a part tells every other the values of the nodes that have
+    neighbours there: once a node, however many these are, and without ids,
+    since both know which nodes they are and in what order. A task holds four
+    bytes for each link of its part, so a hub's links stay together.
     """
-    work_dir(und.sparkSession)
-    links = both_directions(und).checkpoint()
-    cores = links.groupBy("node").agg(F.count(F.lit(1)).alias("core"))
+    spark = und.sparkSession
+    work_dir(spark)
+    parts = max(2 * spark.sparkContext.defaultParallelism, 2 * und.count() // links_per_part + 1)
+    links = both_directions(und)
+    links = links.select(*(F.pmod(F.xxhash64(c), F.lit(parts)).cast("int").alias(p) for c, p in (("node", "part"), ("nbr", "other"))), "node", "nbr")
+    numbers = ArrayType(IntegerType())
+    pieces = links.groupBy("part").applyInArrow(_piece, StructType(
+        [links.schema["part"], StructField("nodes", ArrayType(und.schema["a"].dataType)),
+         *(StructField(c, numbers) for c in ("degrees", "heard", "others", "told", "ends"))])).repartition(parts, "part").checkpoint()
+    values = spark.createDataFrame([], "part int, other int, cores array<int>")
     total = None
     while True:
         for _ in range(rounds_per_job):
-            cores = _neighbour_h_index(links, cores)
-        cores = cores.checkpoint()
-        now = cores.agg(F.sum("core")).first()[0]
+            values = pieces.groupBy("part").cogroup(values.groupBy("part")).applyInArrow(_h_indexes, values.schema)
+        values = values.checkpoint()
+        own = values.where("other is null")
+        now = own.select(F.explode("cores").alias("core")).agg(F.sum("core")).first()[0]
         if now == total:
-            return cores
+            return (pieces.select("part", "nodes").join(own.hint("merge"), "part").select(F.explode(F.arrays_zip("nodes", "cores")).alias("n"))
+                    .select(F.col("n.nodes").alias("node"), F.col("n.cores").cast("bigint").alias("core")))
         total = now
 
 
-def _neighbour_h_index(links: DataFrame, cores: DataFrame) -> DataFrame:
-    """The greatest h for which a node has h neighbours with values of h or more.
+def _numbered(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in order, and each row's place among them."""
+    coded = pa.concat_arrays(column.chunks).dictionary_encode()
+    order = pc.sort_indices(coded.dictionary)
+    place = np.empty(len(order), np.int64)
+    place[order.to_numpy()] = np.arange(len(order))
+    return coded.dictionary.take(order), place[coded.indices.to_numpy()]
+
+
+def _piece(links: pa.Table) -> pa.Table:
+    """One part's nodes with what they hear from other parts and tell them.
 
-    Neighbours are first counted by value, so a hub has one row per distinct
-    value and not one per neighbour.
+    ``heard`` has, node by node, each neighbour's place among all values that
+    arrive, which are in the order of part and id. ``told`` has the places of
+    the nodes whose values go to each of ``others``, up to its ``ends``.
     """
-    values = (links.join(cores.toDF("nbr", "value"), "nbr").groupBy("node", "value")
-              .agg(F.count(F.lit(1)).alias("n")))
-    down = Window.partitionBy("node").orderBy(F.col("value").desc())
-    return (values.withColumn("reached", F.sum("n").over(down)).groupBy("node")
-            .agg(F.max(F.least("value", "reached")).alias("core")))
+    other = links["other"].to_numpy().astype(np.int64)
+    (nodes, node), (nbrs, nbr) = _numbered(links["node"]), _numbered(links["nbr"])
+    heard = np.unique(other * len(nbrs) + nbr, return_inverse=True)[1][np.argsort(node, kind="stable")]
+    to, told = np.divmod(np.unique(other * len(nodes) + node), len(nodes))
+    others, sizes = np.unique(to, return_counts=True)
+    columns = (pa.array(c, pa.int32()) for c in (np.bincount(node), heard, others, told, np.cumsum(sizes)))
+    return pa.table([links["part"][:1], *(pa.ListArray.from_arrays([0, len(c)], c) for c in (nodes, *columns))],
+                    ["part", "nodes", "degrees", "heard", "others", "told", "ends"])
+
+
+def _h_indexes(piece: pa.Table, values: pa.Table) -> pa.Table:
+    """For each node of a part the greatest h for which h neighbours have values of h or more.
+
+    Returns them for each part that has neighbours, and all of them with no ``other``.
+    """
+    degrees, heard, others, told, ends = (piece[c].chunk(0).flatten().to_numpy().astype(np.int64)
+                                          for c in ("degrees", "heard", "others", "told", "ends"))
+    own, highest = np.repeat(np.arange(len(degrees)), degrees), np.repeat(degrees, degrees)
+    if values.num_rows:
+        arrived = values.filter(pc.is_valid(values["other"])).sort_by("other")["cores"].combine_chunks().flatten().to_numpy()
+        neighbours = np.minimum(arrived[heard], highest)
+    else:
+        neighbours = highest
+    # A node has a place for every value from its degree down to 0. Adding up from the left counts neighbours of that value or more.
+    before = np.cumsum(degrees) - degrees
+    start = before + np.arange(len(degrees))
+    level = np.repeat(start + degrees, degrees + 1) - np.arange(len(own) + len(degrees))
+    reached = np.cumsum(np.bincount((start + degrees)[own] - neighbours, minlength=len(level))) - np.repeat(before, degrees + 1)
+    cores = np.maximum.reduceat(np.minimum(level, reached), start).astype(np.int32)
+    part = piece["part"][0].as_py()
+    sent = pa.ListArray.from_arrays(np.array([0, *ends, len(told) + len(cores)], np.int32), np.concatenate([cores[told], cores]))
+    return pa.table({"part": pa.array([*others, part], pa.int32()), "other": pa.array([part] * len(others) + [None], pa.int32()), "cores": sent})
 
 
 # Connected components --------------------------------------------------------

@@ -44,6 +44,20 @@ def test_cores_equal_peeling(spark, small_dir, odd_dir):
         assert got == peeled(set(rows.itertuples(index=False, name=None)))
 
 
+def test_core_rounds_send_values_and_not_links(spark, monkeypatch):
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: stored.append(df) or checkpoint(df, *args))
+    # Five nodes that are all linked, a ring around them, a node linked to everything and a long tail.
+    pairs = ([(i, j) for i in range(5) for j in range(i + 1, 5)] + [(i, 10 + i) for i in range(5)] + [(10 + i, 10 + (i + 1) % 20) for i in range(20)]
+             + [(i, 99) for i in [*range(5), *range(10, 30)]] + [(99 + i, 100 + i) for i in range(40)])
+    und = graph_ops.undirected_edges(spark.createDataFrame(pairs, "src long, dst long"))
+    got = {r.node: r.core for r in graph_ops.core_numbers(und, links_per_part=4).collect()}
+    assert got == {**{i: 5 for i in range(5)}, **{i: 3 for i in range(10, 30)}, 99: 5, **{100 + i: 1 for i in range(40)}}
+    rounds = [df._jdf.queryExecution().analyzed().toString() for df in stored[1:]]
+    assert rounds and not any("nbr" in plan for plan in rounds)
+
+
 def test_cores_of_no_edges(spark):
     assert graph_ops.core_numbers(spark.createDataFrame([], "a long, b long")).count() == 0
 
