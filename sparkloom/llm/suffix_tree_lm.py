@@ -162,7 +162,7 @@ def _count_trunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _near_first(keys: np.ndarray) -> np.ndarray:
-    """Keys with the branch's letters in front: in this order neighbours differ little, so their steps pack well."""
+    """Keys with the branch's letters in front: in this order neighbours share their first bytes, so they pack well."""
     far = np.uint64(8 * (NEAR + 1))
     return (((keys >> np.uint64(8)) & _low(NEAR)) << np.uint64(8 * (DEPTH - NEAR + 1))) | ((keys >> far) << np.uint64(8)) | (keys & _low(1))
 
@@ -193,31 +193,43 @@ def _dealt(keys: np.ndarray, branch: np.ndarray, branches: int) -> tuple[np.ndar
     return order, np.searchsorted(branch[order], np.arange(branches + 1, dtype=np.uint64))
 
 
-def _ask(branches: int):
-    """Send each portion's distinct keys and words to their branches, with their counts in training texts, and its texts along."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for i, b in enumerate(portions(batches, PORTION)):
-            texts, held_out = _split(b), b["held_out"].to_numpy(bool)
-            stream, ends = _joined(texts)
-            sides = []
-            for keys, sizes in ((_near_first(contexts(stream, ends)), np.diff(ends, prepend=0)), (_word_ids(texts), np.array([len(w) for w in texts]))):
-                learned = np.unique(keys[np.repeat(~held_out, sizes)], return_counts=True)
-                every = _distinct(keys)
-                n = np.zeros(len(every), np.uint32)
-                n[np.searchsorted(every, learned[0])] = learned[1]
-                order, cuts = _dealt(every, _branch(every, branches) if not sides else every % np.uint64(branches), branches)
-                sides.append((every[order], n[order], cuts))
-            portion = xxhash.xxh3_64_intdigest(np.array([TaskContext.get().partitionId(), i]).tobytes()) >> 1  # spreads the texts over the branches
-            rows = [(k, portion, *[_packed(x) for keys, n, cuts in sides for x in (_steps(keys[cuts[k]:cuts[k + 1]]), n[cuts[k]:cuts[k + 1]])], None, None, None, None) for k in range(branches)]
-            rows.append((portion % branches, portion, None, None, None, None, _packed(np.frombuffer(stream, np.uint8), 9), _packed(ends.astype(np.int64)),
-                         b["doc_id"].tolist(), held_out.tobytes()))
-            yield pd.DataFrame(rows, columns=["branch", "portion", "keys", "n", "words", "word_n", "stream", "ends", "doc_ids", "held_out"])
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each portion of the texts, named by its place and content."""
+    for i, b in enumerate(portions(batches, PORTION)):
+        stream, ends = _joined(_split(b))
+        name = xxhash.xxh3_64_intdigest(np.array([TaskContext.get().partitionId(), i, xxhash.xxh3_64_intdigest(stream)], np.uint64).tobytes()) >> 1
+        yield pd.DataFrame({"portion": [name], "stream": [_packed(np.frombuffer(stream, np.uint8), 9)], "ends": [_packed(ends.astype(np.int64))],
+                            "doc_ids": [b["doc_id"].tolist()], "held_out": [b["held_out"].to_numpy(bool).tobytes()]})
 
-    return run
 
+def _opened(portion: pd.Series) -> tuple[bytes, np.ndarray, list[list[bytes]], np.ndarray]:
+    """A portion's letters, where its texts end, their words, and which are held out."""
+    stream, ends = _unpacked(portion["stream"], np.uint8).tobytes(), _unpacked(portion["ends"], np.int64)
+    words = [stream[a:b - 1].split() for a, b in zip([0, *ends[:-1]], ends)]
+    return stream, ends, words, np.frombuffer(portion["held_out"], bool)
+
+
+def _ask(branches: int):
+    """Send a portion's distinct keys and words to their branches, with their counts in training texts."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        stream, ends, words, held_out = _opened(rows.iloc[0])
+        sides = []
+        for keys, sizes in ((_near_first(contexts(stream, ends)), np.diff(ends, prepend=0)), (_word_ids(words), np.array([len(w) for w in words]))):
+            learned = np.unique(keys[np.repeat(~held_out, sizes)], return_counts=True)
+            every = _distinct(keys)
+            n = np.zeros(len(every), np.uint32)
+            n[np.searchsorted(every, learned[0])] = learned[1]
+            order, cuts = _dealt(every, _branch(every, branches) if not sides else every % np.uint64(branches), branches)
+            sides.append((every[order], n[order], cuts))
+        (keys, n, cuts), (ids, word_n, word_cuts) = sides
+        asked = []
+        for k in range(branches):
+            at, word_at = slice(*cuts[k:k + 2]), slice(*word_cuts[k:k + 2])
+            asked.append((k, rows["portion"].iloc[0], _packed(keys[at]), _packed(n[at]), _packed(_steps(ids[word_at])), _packed(word_n[word_at])))
+        return pd.DataFrame(asked, columns=["branch", "portion", "keys", "n", "words", "word_n"])
 
-_TEXTS = "stream binary, ends binary, doc_ids array<string>, held_out binary"
+    return run
 
 
 def _answer(trunk):
@@ -227,9 +239,8 @@ def _answer(trunk):
         keys, at = np.unique(np.concatenate(parts), return_inverse=True)
         return keys, np.bincount(at, np.concatenate(counts), len(keys)), at
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        asked, texts = rows[rows["keys"].notna()], rows[rows["keys"].isna()]
-        parts = [_near_last(_from_steps(x)) for x in asked["keys"]]
+    def run(asked: pd.DataFrame) -> pd.DataFrame:
+        parts = [_near_last(_unpacked(x, np.uint64)) for x in asked["keys"]]
         keys, n, at = summed(parts, [_unpacked(x, np.uint32) for x in asked["n"]])
         logs = _rounded(predict(grow(trunk.value, keys[n > 0], n[n > 0], range(NEAR, DEPTH + 1)), keys))[at]
         logs = np.split(logs, np.cumsum([len(x) for x in parts])[:-1])
@@ -237,9 +248,8 @@ def _answer(trunk):
         words, n, at = summed(parts, [_unpacked(x, np.uint32) for x in asked["word_n"]])
         counts = np.split(n.astype(np.int64)[at], np.cumsum([len(x) for x in parts])[:-1])
         distinct, total = int(np.count_nonzero(n)), int(n.sum())
-        answers = [(*x, _packed(p), _packed(c), distinct, total, None, None, None, None) for *x, p, c in zip(asked["branch"], asked["portion"], logs, counts)]
-        along = [(k, portion, None, None, 0, 0, *x) for k, portion, *x in texts[["branch", "portion", "stream", "ends", "doc_ids", "held_out"]].itertuples(index=False)]
-        return pd.DataFrame(answers + along, columns=["branch", "portion", "logs", "counts", "distinct", "total", "stream", "ends", "doc_ids", "held_out"])
+        return pd.DataFrame({"branch": asked["branch"], "portion": asked["portion"], "logs": [_packed(p) for p in logs], "counts": [_packed(c) for c in counts],
+                             "distinct": distinct, "total": total})
 
     return run
 
@@ -247,9 +257,11 @@ def _answer(trunk):
 def _score(branches: int, ends_learned: int):
     """Put the answers of all branches together and add them up for each text of a portion."""
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        texts, answers = rows[rows["logs"].isna()].iloc[0], rows[rows["logs"].notna()].sort_values("branch")
-        stream, ends = _unpacked(texts["stream"], np.uint8).tobytes(), _unpacked(texts["ends"], np.int64)
+    def run(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        if texts.empty or answers.empty:
+            raise ValueError("the texts came in another order when they were read again; store them before they are scored")
+        answers = answers.sort_values("branch")
+        stream, ends, words, held_out = _opened(texts.iloc[0])
         starts = np.concatenate([[0], ends[:-1]])
 
         def each(keys: np.ndarray, column: str, kind: type) -> np.ndarray:
@@ -260,12 +272,11 @@ def _score(branches: int, ends_learned: int):
             return found[at]
 
         score = np.add.reduceat(each(_near_first(contexts(stream, ends)), "logs", np.float32).astype(float), starts)
-        words = [stream[a:b - 1].split() for a, b in zip(starts, ends)]
         sizes = np.array([len(w) for w in words])
         n, owner = each(_word_ids(words), "counts", np.int64), np.repeat(np.arange(len(words)), sizes)
         total, kinds = int(answers["total"].sum()) + ends_learned, int(answers["distinct"].sum()) + (ends_learned > 0)
         base = np.bincount(owner, np.log10(n + 0.1), len(words)) + np.log10(ends_learned + 0.1) - (sizes + 1) * np.log10(total + 0.1 * (kinds + 1))
-        return pd.DataFrame({"doc_id": texts["doc_ids"], "held_out": np.frombuffer(texts["held_out"], bool), "n_tokens": sizes + 1,
+        return pd.DataFrame({"doc_id": texts["doc_ids"].iloc[0], "held_out": held_out, "n_tokens": sizes + 1,
                              "n_known": np.bincount(owner[n > 0], minlength=len(words)) + (ends_learned > 0), "train_tokens": total, "base_score": base, "score": score})
 
     return run
@@ -288,10 +299,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     short = training.select("text").mapInPandas(_count_trunk, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     trunk = grow([], short["key"].to_numpy().astype(np.uint64), short["n"].to_numpy().astype(float), range(NEAR))
     branches = max(256, 4 * shuffle_partitions(docs.sparkSession))
-    asked = rows.mapInPandas(_ask(branches), f"branch long, portion long, keys binary, n binary, words binary, word_n binary, {_TEXTS}")
+    # Both uses of the packed texts read the same shuffle, so the texts travel once.
+    texts = rows.mapInPandas(_pack, "portion long, stream binary, ends binary, doc_ids array<string>, held_out binary").groupBy("portion")
+    asked = texts.applyInPandas(_ask(branches), "branch long, portion long, keys binary, n binary, words binary, word_n binary")
     answers = asked.groupBy("branch").applyInPandas(
-        _answer(docs.sparkSession.sparkContext.broadcast(trunk)), f"branch long, portion long, logs binary, counts binary, distinct long, total long, {_TEXTS}")
-    scored = answers.groupBy("portion").applyInPandas(
+        _answer(docs.sparkSession.sparkContext.broadcast(trunk)), "branch long, portion long, logs binary, counts binary, distinct long, total long")
+    scored = texts.cogroup(answers.groupBy("portion")).applyInPandas(
         _score(branches, training.count()),
         "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

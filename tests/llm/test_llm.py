@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -228,6 +229,14 @@ def test_branches_answer_what_the_whole_tree_predicts(docs, texts):
     assert np.allclose([got[i][5] for i in range(len(keys))], [suffix_tree_lm.predict(tree, k).sum() for k in keys], rtol=1e-5)
 
 
+def test_scoring_shuffles_the_texts_once(docs):
+    scored = suffix_tree_lm.score_documents(docs, F.lit(False))
+    assert len(scored.collect()) == 14
+    plan = scored._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"ReusedExchange \[[^]]*\bstream#", plan)  # read again, not sent again
+    assert len(re.findall(r"\bMapInPandas", plan)) == 1
+
+
 def test_a_context_stays_however_many_other_texts_there_are(spark):
     rare = "qzxj vkwq jxzk"
     some = spark.createDataFrame([(i, rare) for i in range(9)], "doc_id long, text string")
